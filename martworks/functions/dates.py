@@ -69,7 +69,7 @@ def parse_local_date(c) -> Column:
     month = F.try_element_at(month_map, F.lower(F.get(parts, 1)))
     text = F.concat_ws("-", F.get(parts, 2), month.cast("string"), F.get(parts, 0))
     ok = (F.size(parts) == 3) & (s != EM_DASH) & month.isNotNull() & text.rlike(r"^\d{1,4}-\d{1,2}-\d{1,2}$")
-    return F.when(ok, F.try_to_date(text, F.lit("y-M-d")))
+    return F.when(ok, F.try_to_date(text, "y-M-d"))
 
 
 def month_key(c) -> Column:

@@ -27,4 +27,4 @@ def case_number_from_path(path) -> Column:
 def period_from_path(path) -> Column:
     """First day of the ``yyyy-MM`` folder the file sits in."""
     ym = F.regexp_extract(_col(path), r"(\d{4}-\d{2})/[^/]*$", 1)
-    return F.when(ym != "", F.try_to_date(F.concat(ym, F.lit("-01")), F.lit("yyyy-MM-dd")))
+    return F.when(ym != "", F.try_to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd"))

@@ -45,3 +45,149 @@ def contains_marker(text: Column, markers: list[str]) -> Column:
     for m in reversed(markers):
         expr = F.when(low.contains(m), F.lit(m)) if expr is None else F.when(low.contains(m), F.lit(m)).otherwise(expr)
     return expr
+
+
+# ---------------------------------------------------------------- HTML parsing inside tasks
+
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
+         "track", "wbr"}
+
+
+class _Element:
+    __slots__ = ("tag", "attrs", "children", "parent")
+
+    def __init__(self, tag, attrs, parent):
+        self.tag = tag
+        self.attrs = attrs
+        self.children = []
+        self.parent = parent
+
+    def classes(self):
+        return (self.attrs.get("class") or "").split()
+
+    def text(self):
+        """Text nodes below this element, each stripped, joined with no separator."""
+        parts = []
+        stack = [self]
+        out = []
+        while stack:
+            node = stack.pop()
+            if isinstance(node, str):
+                out.append(node)
+            else:
+                stack.extend(reversed(node.children))
+        for t in out:
+            s = t.strip()
+            if s:
+                parts.append(s)
+        return "".join(parts)
+
+
+def parse_html(html: str) -> _Element:
+    """Build an element tree with the standard library's parser.
+
+    An end tag closes the nearest open element of that name (and everything
+    opened inside it); an end tag with no open element is ignored. Comments are
+    dropped; script and style bodies stay text. Entities are decoded.
+    """
+    from html.parser import HTMLParser
+
+    root = _Element("#root", {}, None)
+
+    class _Builder(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=True)
+            self.cur = root
+
+        def handle_starttag(self, tag, attrs):
+            el = _Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
+            self.cur.children.append(el)
+            if tag not in _VOID:
+                self.cur = el
+
+        def handle_startendtag(self, tag, attrs):
+            el = _Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
+            self.cur.children.append(el)
+
+        def handle_endtag(self, tag):
+            node = self.cur
+            while node is not None and node.tag != tag:
+                node = node.parent
+            if node is not None and node.parent is not None:
+                self.cur = node.parent
+
+        def handle_data(self, data):
+            self.cur.children.append(data)
+
+    b = _Builder()
+    b.feed(html or "")
+    b.close()
+    return root
+
+
+def iter_elements(root: _Element):
+    """Elements in document order."""
+    stack = [root]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, _Element):
+            if node.tag != "#root":
+                yield node
+            stack.extend(reversed(node.children))
+
+
+def _ancestors(el: _Element):
+    p = el.parent
+    while p is not None:
+        yield p
+        p = p.parent
+
+
+def _matches_chain(el: _Element, chain) -> bool:
+    """Whether ``el``'s ancestors match ``chain`` (outermost first) as a descendant selector."""
+    need = list(chain)
+    for anc in _ancestors(el):
+        if not need:
+            break
+        if need[-1](anc):
+            need.pop()
+    return not need
+
+
+def selector_links(html: str, chain) -> list[str]:
+    """href of every ``a`` whose ancestors match ``chain``, in document order."""
+    out = []
+    for el in iter_elements(parse_html(html)):
+        if el.tag == "a" and "href" in el.attrs and _matches_chain(el, chain):
+            out.append(el.attrs["href"])
+    return out
+
+
+def labelled_rows(root: _Element, label_class: str = "text-right"):
+    """(label, value) of every table row: the first cell of ``label_class`` and its next cell."""
+    pairs = []
+    for el in iter_elements(root):
+        if el.tag != "tr":
+            continue
+        cells = [c for c in el.children if isinstance(c, _Element) and c.tag == "td"]
+        for i, c in enumerate(cells):
+            if label_class in c.classes():
+                value = cells[i + 1].text() if i + 1 < len(cells) else None
+                pairs.append((c.text(), value))
+                break
+    return pairs
+
+
+def first_link(root: _Element, *needles: str):
+    """First href (document order) containing every needle, ignoring case; None if none."""
+    for el in iter_elements(root):
+        if el.tag == "a" and "href" in el.attrs:
+            h = el.attrs["href"]
+            low = h.lower()
+            if all(n in low for n in needles):
+                return h
+    return None
+
+
+def has_element(root: _Element, tag: str, element_id: str) -> bool:
+    return any(el.tag == tag and el.attrs.get("id") == element_id for el in iter_elements(root))

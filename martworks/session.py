@@ -65,3 +65,25 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python inside tasks (``mapInPandas``) call this; the package is
+    zipped on the driver and distributed with ``addPyFile``.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="martworks-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "martworks"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
