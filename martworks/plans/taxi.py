@@ -95,9 +95,14 @@ def require_not_null(df: DataFrame, columns) -> DataFrame:
     return df.withColumns(checks)
 
 
-def taxi_month_load(clean: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Rows of the raw trip table: the cleaned rows stamped with the load date."""
-    return require_not_null(clean.withColumn("run_date", F.lit(str(run_date)).cast("date")), REQUIRED_RAW)
+def taxi_month_load(clean: DataFrame, run_date=DEFAULT_RUN_DATE, enforce_required: bool = True) -> DataFrame:
+    """Rows of the raw trip table: the cleaned rows stamped with the load date.
+
+    With ``enforce_required`` a NULL in a required column fails the load as the
+    rows are written. Analyses that only read cleaned trips skip the check.
+    """
+    raw = clean.withColumn("run_date", F.lit(str(run_date)).cast("date"))
+    return require_not_null(raw, REQUIRED_RAW) if enforce_required else raw
 
 
 def prep_trips(raw: DataFrame, data_period=None) -> DataFrame:
@@ -122,7 +127,7 @@ def trips_fact(trips: DataFrame, run_date=DEFAULT_RUN_DATE, data_period=None) ->
     """Clean, load and prepare in one narrow pipeline: the trip fact of every (or one) period."""
     clean = taxi_month_clean(trips if data_period is None else
                              trips.where(F.col("file_month") == F.date_format(_period(data_period), "yyyy-MM")))
-    return fct_trips(prep_trips(taxi_month_load(clean, run_date), data_period))
+    return fct_trips(prep_trips(taxi_month_load(clean, run_date, enforce_required=False), data_period))
 
 
 # ---------------------------------------------------------------- marts
@@ -406,7 +411,8 @@ def run_taxi_month_load(spark, data_dir, run_date=DEFAULT_RUN_DATE):
 
 
 def run_prep_trips(spark, data_dir, run_date=DEFAULT_RUN_DATE):
-    return prep_trips(run_taxi_month_load(spark, data_dir, run_date))
+    return prep_trips(taxi_month_load(taxi_month_clean(read_table(spark, data_dir, "trips")), run_date,
+                                      enforce_required=False))
 
 
 def run_fct_trips(spark, data_dir):
