@@ -55,9 +55,9 @@ def change_upsert_backfill(batches: DataFrame, key: str) -> DataFrame:
 
 def batch_null_report(batches: DataFrame, required: list[str]) -> DataFrame:
     """Per run_date batch, the NULL count of each required column (one pass, one row per batch and column)."""
-    counts = batches.groupBy("run_date").agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+    counts = batches.groupBy("run_date").agg(*[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c in required])
     return counts.select("run_date", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("nulls")) for c in required
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_n_{c}").cast("bigint").alias("nulls")) for c in required
     ])).alias("r")).select("run_date", "r.column_name", "r.nulls")
 
 
@@ -230,7 +230,7 @@ def operational_db_load(spark: SparkSession, customers: DataFrame, transactions:
 
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "",
-    "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8", "lineSep": "\n",
 }
@@ -239,12 +239,25 @@ CSV_OPTIONS = {
 def write_batches_csv(batches: DataFrame, path: str) -> None:
     """One CSV folder per run_date (``run_date=<date>``), replacing that date on rerun."""
     (batches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+     .option("emptyValue", '""')
      .partitionBy("run_date").csv(path))
 
 
+# Marker the reader gives a quoted empty field, so that it can be told apart from NULL (an unquoted one).
+_EMPTY_MARK = "\u0001empty\u0001"
+
+
 def read_batches_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read the exported batches back under the declared schema, columns in declared order."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path).select(*schema.fieldNames())
+    """Read the exported batches back under the declared schema, columns in declared order.
+
+    Spark's reader maps both an empty unquoted field and a quoted empty string
+    to NULL when they share a representation; a marker for the quoted case
+    keeps empty strings empty.
+    """
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    fix = {f.name: F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+           for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(fix).select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- layered build with checks
@@ -388,3 +401,10 @@ def run_change_batch_csv_export(spark, data_dir):
 def run_commerce_build_with_checks(spark, data_dir):
     return commerce_build_with_checks(spark, *[read_table(spark, data_dir, t) for t in (
         "customers", "transactions", "payments", "products")], new_run_dir(spark, "shop-warehouse"))
+
+
+def run_change_batch_null_report(spark, data_dir):
+    """Per table and run_date batch, the NULL count of each column the raw schema requires."""
+    return reduce(DataFrame.unionByName, [
+        batch_null_report(read_table(spark, data_dir, name), required).select(F.lit(name).alias("table_name"), "*")
+        for name, (_, required) in CHANGE_TABLES.items()])

@@ -468,3 +468,10 @@ def run_case_ruling_join(spark, data_dir):
 def run_court_rejects(spark, data_dir):
     parsed = parse_case_pages(read_table(spark, data_dir, "case_pages"))
     return court_rejects(parsed, case_detail_fields(parsed), read_table(spark, data_dir, "rulings"))
+
+
+def run_pdf_detail_duplicates(spark, data_dir):
+    """Decision numbers that occur on more than one prepared ruling row (a ruling filed under two months)."""
+    from martworks.operators.quality import check_unique
+
+    return check_unique(prep_pdf_details(_texts(spark, data_dir)), "prep_pdf_details", "nomor_putusan")

@@ -114,3 +114,8 @@ def run_prep_lending_statistics(spark, data_dir, cut=DEFAULT_CUT):
 
 def run_lending_daily_deltas(spark, data_dir):
     return lending_daily_deltas(_flat(spark, data_dir))
+
+
+def run_lending_rejects(spark, data_dir):
+    """Landed responses that give no statistics row, with the reason."""
+    return lending_rejects(read_table(spark, data_dir, "lending_responses"))

@@ -196,3 +196,13 @@ def run_status_failure_reasons_daily(spark, data_dir):
 
 def run_payment_status_enriched(spark, data_dir):
     return payment_status_enriched(_accepted(spark, data_dir), fct_payments(read_table(spark, data_dir, "payments")))
+
+
+def run_unknown_payment_messages(spark, data_dir):
+    """Number of accepted status messages that name a payment missing from the payment fact."""
+    return unknown_payment_messages(_accepted(spark, data_dir), fct_payments(read_table(spark, data_dir, "payments")))
+
+
+def run_unaccepted_payment_statuses(spark, data_dir):
+    """Status values outside SUCCESS, PENDING, FAILED among accepted events, with row counts."""
+    return unaccepted_statuses(prep_payment_status(status_rows(_accepted(spark, data_dir))))

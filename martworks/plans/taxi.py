@@ -487,3 +487,14 @@ def run_taxi_monthly_run(spark, data_dir, run_date=dt.date(2025, 4, 10), warehou
     warehouse = warehouse or new_run_dir(spark, "taxi-warehouse")
     return taxi_monthly_run(spark, read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "taxi_zones"),
                             read_table(spark, data_dir, "dataset_index"), run_date, warehouse)
+
+
+def run_dataset_month_rejects(spark, data_dir):
+    """Months asked for on each index snapshot that have no green-file link."""
+    index = read_table(spark, data_dir, "dataset_index")
+    return missing_dataset_months(index, dataset_month_link(index))
+
+
+def run_unnamed_vendor_trips(spark, data_dir):
+    """Trips per period whose vendor code has no name, which the vendor mart leaves out."""
+    return unnamed_vendor_trips(_fact(spark, data_dir), dim_vendors(spark))

@@ -28,8 +28,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by or cluster_by:
         out = out.sortWithinPartitions(*partition_by, *cluster_by)
     writer = (out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Explicit either way, so a session default cannot turn a full rewrite into a partial one.
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
