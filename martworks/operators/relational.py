@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def _sort_key(df: DataFrame, name: str, direction: str) -> Column:
+def sort_key_of(df: DataFrame, name: str, direction: str) -> Column:
     """An expression whose ascending order is the requested order of ``name``.
 
     Descending keys are negated (timestamps and dates through their epoch
@@ -45,15 +45,12 @@ def _sort_key(df: DataFrame, name: str, direction: str) -> Column:
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
     """Keep one row per ``keys``: the first in ``order`` (a list of ``(column, 'asc'|'desc')``).
 
-    Rows equal in every order column are expected to be identical; remaining
-    columns are used as a final tie-break so the result is deterministic.
+    Rows equal in every order column are expected to be identical (as for
+    copies of a change row); among such ties the pick is arbitrary. Pass every
+    deciding column in ``order`` when ties can differ.
     """
     keys = list(keys)
-    order_cols = [c for c, _ in order]
-    rest = [c for c in df.columns if c not in keys and c not in order_cols]
-    sort_struct = F.struct(*[_sort_key(df, c, d).alias(f"o{i}") for i, (c, d) in enumerate(order)],
-                           *[F.col(c).alias(f"r{i}") for i, c in enumerate(rest)
-                             if not isinstance(df.schema[c].dataType, (T.MapType,))])
+    sort_struct = F.struct(*[sort_key_of(df, c, d).alias(f"o{i}") for i, (c, d) in enumerate(order)])
     payload = F.struct(*[F.col(c) for c in df.columns if c not in keys])
     picked = df.groupBy(*keys).agg(F.min_by(payload, sort_struct).alias("_row"))
     return picked.select(*keys, "_row.*").select(*df.columns)
@@ -99,3 +96,27 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 def literal_table(spark, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A small code table from literal rows (its size is fixed by the code)."""
     return F.broadcast(spark.createDataFrame(list(rows), schema))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work when the input has fewer partitions.
+
+    A large input already has at least as many partitions as cores, so this is
+    then a no-op; a small file read as one partition is split round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def select_where(df: DataFrame, condition: Column, columns) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``, without a Filter operator.
+
+    Catalyst pushes a filter below the projection that computes its inputs and
+    substitutes the expressions, so an expensive parse (JSON, regular
+    expressions, dates) is evaluated again for the filter, outside generated
+    code. Emitting each row as a zero- or one-element array keeps the parse a
+    single projection with shared subexpressions.
+    """
+    row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns])
+    row_type = df.select(row.alias("r")).schema["r"].dataType
+    return df.select(F.inline(F.when(condition, F.array(row)).otherwise(F.array().cast(T.ArrayType(row_type)))))

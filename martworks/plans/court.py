@@ -25,7 +25,7 @@ from martworks.operators.documents import (
     contains_marker, first_link, has_element, labelled_rows, parse_html, selector_links,
 )
 from martworks.operators.incremental import merge_since
-from martworks.operators.relational import first_per_key
+from martworks.operators.relational import first_per_key, select_where, spread
 from martworks.session import ship_package
 from martworks.sources.store import completed, write_table
 from martworks.tables import read_table
@@ -109,7 +109,7 @@ def listing_case_links(listing: DataFrame) -> DataFrame:
     ship_package(listing.sparkSession)
     latest = first_per_key(listing.select("page", "saved_at", "html"), ["page"], [("saved_at", "desc")])
     valid = latest.where(contains_marker(F.col("html"), BLOCK_MARKERS).isNull())
-    return valid.select("page", "html").mapInPandas(_listing_links, "page bigint, position int, link string")
+    return spread(valid.select("page", "html")).mapInPandas(_listing_links, "page bigint, position int, link string")
 
 
 def pending_listing_pages(listing: DataFrame, base: str = DEFAULT_LISTING_BASE, n: int = 0) -> DataFrame:
@@ -145,7 +145,7 @@ def _case_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def parse_case_pages(case_pages: DataFrame) -> DataFrame:
     """Parse every page once: ``titled``, its label/value pairs and its first PDF link."""
     ship_package(case_pages.sparkSession)
-    return case_pages.select("url", "fetched_at", "html").mapInPandas(
+    return spread(case_pages.select("url", "fetched_at", "html")).mapInPandas(
         _case_rows, f"url string, fetched_at timestamp_ntz, titled boolean, pairs {_PAIRS}, pdf_link string")
 
 
@@ -180,7 +180,7 @@ def _missing_required() -> Column:
 def case_details_by_month(fields: DataFrame, ingestion_time: Column | None = None) -> DataFrame:
     """Stored case rows: those with every required field, stamped with the load time."""
     stamp = ingestion_time if ingestion_time is not None else F.current_timestamp()
-    return fields.where(~_missing_required()).withColumn("ingestion_timestamp", stamp)
+    return select_where(fields, ~_missing_required(), [*fields.columns, stamp.alias("ingestion_timestamp")])
 
 
 CASE_ORDER = [("ingestion_timestamp", "desc"), ("scrape_timestamp", "desc"), ("url", "asc")]

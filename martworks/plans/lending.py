@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions import business_date, snake_case, snake_case_expr
-from martworks.operators.relational import first_per_key, high_watermark
+from martworks.operators.relational import first_per_key, high_watermark, select_where
 from martworks.tables import read_table
 
 # The ten counters of a response's ``content`` object, as the API names them.
@@ -58,15 +58,16 @@ def lending_snapshot_flatten(responses: DataFrame, tz: str = BUSINESS_TZ) -> Dat
 
     Fractions are truncated toward zero; values beyond 2^31 are kept (bigint).
     """
-    parsed = parse_snapshots(responses).where(F.col("reject_reason").isNull())
+    parsed = parse_snapshots(responses)
     typed = [F.trim(F.col(f"_{c}")).cast("decimal(38,6)").cast("bigint").alias(c) for c in COUNTERS]
-    return parsed.select(*typed, "fetch_time", business_date("fetch_time", tz).alias("data_period"))
+    return select_where(parsed, F.col("reject_reason").isNull(),
+                        [*typed, "fetch_time", business_date("fetch_time", tz).alias("data_period")])
 
 
 def lending_rejects(responses: DataFrame) -> DataFrame:
     """Responses that do not yield a row, with their fetch time and the reason."""
-    return (parse_snapshots(responses).where(F.col("reject_reason").isNotNull())
-            .select("fetch_time", "status_code", F.col("reject_reason").alias("reason")))
+    return select_where(parse_snapshots(responses), F.col("reject_reason").isNotNull(),
+                        ["fetch_time", "status_code", F.col("reject_reason").alias("reason")])
 
 
 def prep_lending_statistics(flat: DataFrame, cut=DEFAULT_CUT) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.operators.quality import check_accepted
-from martworks.operators.relational import first_per_key
+from martworks.operators.relational import select_where, sort_key_of, spread
 from martworks.plans.commerce import fct_payments
 from martworks.tables import read_table
 
@@ -23,30 +23,30 @@ REQUIRED_FIELDS = ["event_id", "event_time", "payment_id", "trx_id", "status"]
 EVENT_SCHEMA = "event_id string, event_time string, payment_id string, trx_id string, status string, reason string"
 EVENT_COLUMNS = ["event_id", "event_time", "payment_id", "trx_id", "status", "reason"]
 
-# ISO-8601 local date-time with an optional fraction and an optional zone offset.
-_ISO = (r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)"
-        r"(Z|[+-]\d{2}:?\d{2})?$")
+# ISO-8601 date-time: local part (optional fraction) and an optional zone offset.
+_ISO = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:?\d{2})?$"
 
 
 def parse_event_time(text: Column) -> Column:
     """ISO-8601 date-time text to a UTC wall-clock timestamp (without zone).
 
     Text without an offset is taken as UTC; an offset is subtracted. Invalid
-    dates and times give NULL. Independent of the session time zone.
+    dates and times give NULL. Independent of the session time zone. Two
+    regular-expression matches per value; the fields are then cut by position.
     """
-    def part(i):
-        return F.regexp_extract(text, _ISO, i)
+    local = F.regexp_extract(text, _ISO, 1)
+    off = F.regexp_extract(text, _ISO, 2)
 
-    ok = text.rlike(_ISO)
-    local = F.try_make_timestamp_ntz(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-                                     part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(16,6)"))
-    off = part(7)
+    def num(start, length):
+        return F.substring(local, start, length).cast("int")
+
+    stamp = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2),
+                                     F.substring(local, 18, 9).cast("decimal(16,6)"))
     digits = F.regexp_replace(off, ":", "")
     sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     minutes = F.when((off == "") | (off == "Z"), F.lit(0)).otherwise(
         sign * (F.substring(digits, 2, 2).cast("int") * 60 + F.substring(digits, 4, 2).cast("int")))
-    shifted = local - F.make_dt_interval(F.lit(0), F.lit(0), minutes)
-    return F.when(ok, shifted)
+    return F.when(local != "", stamp - F.make_dt_interval(F.lit(0), F.lit(0), minutes))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -77,14 +77,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def accepted_messages(messages: DataFrame) -> DataFrame:
     """Accepted messages: the message columns plus the six event fields."""
-    keep = [c for c in messages.columns] + EVENT_COLUMNS
-    return decode_messages(messages).where(F.col("reject_reason").isNull()).select(*keep)
+    return select_where(decode_messages(messages), F.col("reject_reason").isNull(),
+                        list(messages.columns) + EVENT_COLUMNS)
 
 
 def payment_status_rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded or lack required fields, with the raw text and a reason."""
-    return (decode_messages(messages).where(F.col("reject_reason").isNotNull())
-            .select("message_id", "publish_time", "raw", F.col("reject_reason").alias("reason")))
+    rejected = select_where(decode_messages(messages), F.col("reject_reason").isNotNull(),
+                            ["message_id", "publish_time", "raw", "reject_reason"])
+    return rejected.withColumnRenamed("reject_reason", "reason")
 
 
 def status_rows(accepted: DataFrame, ingestion_time: Column | None = None) -> DataFrame:
@@ -130,11 +131,12 @@ def duplicate_status_events(accepted: DataFrame) -> DataFrame:
 
 def payment_status_latest(accepted: DataFrame) -> DataFrame:
     """Latest status of each payment, with the number of distinct events naming it."""
-    latest = first_per_key(accepted.select("payment_id", "status", "reason", "event_time", "publish_time",
-                                           "message_id"),
-                           ["payment_id"], [("event_time", "desc"), ("publish_time", "desc"), ("message_id", "asc")])
-    events = accepted.groupBy("payment_id").agg(F.count_distinct("event_id").alias("events"))
-    return latest.join(events, "payment_id").select("payment_id", "status", "reason", "event_time", "events")
+    order = [("event_time", "desc"), ("publish_time", "desc"), ("message_id", "asc")]
+    sort_key = F.struct(*[sort_key_of(accepted, c, d) for c, d in order])
+    picked = accepted.groupBy("payment_id").agg(
+        F.min_by(F.struct("status", "reason", "event_time"), sort_key).alias("_latest"),
+        F.count_distinct("event_id").alias("events"))
+    return picked.select("payment_id", "_latest.status", "_latest.reason", "_latest.event_time", "events")
 
 
 def status_failure_reasons_daily(accepted: DataFrame) -> DataFrame:
@@ -166,12 +168,16 @@ def status_counts(accepted: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a data folder
 
+def _messages(spark, data_dir):
+    return spread(read_table(spark, data_dir, "status_messages"))
+
+
 def _accepted(spark, data_dir):
-    return accepted_messages(read_table(spark, data_dir, "status_messages"))
+    return accepted_messages(_messages(spark, data_dir))
 
 
 def run_payment_status_rejects(spark, data_dir):
-    return payment_status_rejects(read_table(spark, data_dir, "status_messages"))
+    return payment_status_rejects(_messages(spark, data_dir))
 
 
 def run_encode_payment_events(spark, data_dir):
