@@ -74,14 +74,34 @@ def prep_products(products: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- core layer
 
-def current_rows(batches: DataFrame, key: str) -> DataFrame:
-    """The current row per key of a change extract: greatest run_date, then greatest updated_at."""
+def current_rows(batches: DataFrame, key: str, keep: list[str] | None = None) -> DataFrame:
+    """The current row per key of a change extract: greatest run_date, then greatest updated_at.
+
+    ``keep`` narrows the carried columns before the shuffle. The current-row
+    selection is an aggregate, which Catalyst cannot prune through, so callers
+    that need a few columns pass them here.
+    """
+    if keep is not None:
+        batches = batches.select(*dict.fromkeys([key, "run_date", "updated_at", *keep]))
     return latest_per_key_across_batches(batches, [key], "run_date", "updated_at")
 
 
-def dim_customers(customers: DataFrame) -> DataFrame:
-    """Type-1 customer dimension: one current row per customer."""
-    return prep_customers(current_rows(customers, "customer_id")).select(*CUSTOMER_COLUMNS, processed_at())
+# Raw names of renamed model columns.
+_RAW_NAMES = {"customer_name": "name", "birth_date": "birthday", "transaction_id": "trx_id"}
+
+
+def _raw(columns) -> list[str]:
+    return [_RAW_NAMES.get(c, c) for c in columns]
+
+
+def dim_customers(customers: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Type-1 customer dimension: one current row per customer (``columns`` narrows it)."""
+    if columns is None:
+        return prep_customers(current_rows(customers, "customer_id")).select(*CUSTOMER_COLUMNS, processed_at())
+    cur = current_rows(customers, "customer_id", _raw(columns))
+    named = {"customer_id": F.col("customer_id"), "customer_name": F.col("name"), "birth_date": F.col("birthday"),
+             "phone_number": normalize_phone("phone_number")}
+    return cur.select(*[named.get(c, F.col(c)).alias(c) for c in dict.fromkeys(["customer_id", *columns])])
 
 
 def dim_products(products: DataFrame) -> DataFrame:
@@ -97,16 +117,24 @@ def dim_category(products: DataFrame) -> DataFrame:
             .select("category_id", "category_name", processed_at()))
 
 
-def fct_transactions(transactions: DataFrame) -> DataFrame:
-    """One current row per transaction."""
-    return (prep_transactions(current_rows(transactions, "trx_id"))
-            .select(*TRANSACTION_COLUMNS, processed_at()))
+def fct_transactions(transactions: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One current row per transaction (``columns`` narrows it)."""
+    if columns is None:
+        return (prep_transactions(current_rows(transactions, "trx_id"))
+                .select(*TRANSACTION_COLUMNS, processed_at()))
+    cur = current_rows(transactions, "trx_id", _raw(columns))
+    return cur.select(*[(F.col("trx_id") if c == "transaction_id" else F.col(c)).alias(c)
+                        for c in dict.fromkeys(["transaction_id", *columns])])
 
 
-def fct_payments(payments: DataFrame) -> DataFrame:
-    """One current row per payment, method lower-cased (not trimmed)."""
-    cur = prep_payments(current_rows(payments, "payment_id"))
-    return cur.withColumn("payment_method", F.lower("payment_method")).select(*PAYMENT_COLUMNS, processed_at())
+def fct_payments(payments: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One current row per payment, method lower-cased, not trimmed (``columns`` narrows it)."""
+    if columns is None:
+        cur = prep_payments(current_rows(payments, "payment_id"))
+        return cur.withColumn("payment_method", F.lower("payment_method")).select(*PAYMENT_COLUMNS, processed_at())
+    cur = current_rows(payments, "payment_id", _raw(columns))
+    named = {"transaction_id": F.col("trx_id"), "payment_method": F.lower("payment_method")}
+    return cur.select(*[named.get(c, F.col(c)).alias(c) for c in dict.fromkeys(["payment_id", *columns])])
 
 
 def fct_transactions_incremental(transactions: DataFrame, cut=DEFAULT_CUT) -> DataFrame:
@@ -409,20 +437,23 @@ def run_customer_segmentation(spark, data_dir, as_of=DEFAULT_AS_OF):
 def run_category_performance_per_age_group(spark, data_dir, as_of=DEFAULT_AS_OF):
     products = _t(spark, data_dir, "products")
     return category_performance_per_age_group(
-        fct_transactions(_t(spark, data_dir, "transactions")), dim_products(products),
-        dim_category(products), dim_customers(_t(spark, data_dir, "customers")), as_of)
+        fct_transactions(_t(spark, data_dir, "transactions"), ["customer_id", "product_id", "total_amount"]),
+        dim_products(products), dim_category(products),
+        dim_customers(_t(spark, data_dir, "customers"), ["birth_date"]), as_of)
 
 
 def run_payment_behavior_per_age_segment(spark, data_dir, as_of=DEFAULT_AS_OF):
     return payment_behavior_per_age_segment(
-        fct_payments(_t(spark, data_dir, "payments")), fct_transactions(_t(spark, data_dir, "transactions")),
-        dim_customers(_t(spark, data_dir, "customers")), as_of)
+        fct_payments(_t(spark, data_dir, "payments"), ["transaction_id", "payment_method", "amount"]),
+        fct_transactions(_t(spark, data_dir, "transactions"), ["customer_id"]),
+        dim_customers(_t(spark, data_dir, "customers"), ["birth_date", "join_date"]), as_of)
 
 
 def run_top_selling_products_daily(spark, data_dir):
     products = _t(spark, data_dir, "products")
-    return top_selling_products_daily(fct_transactions(_t(spark, data_dir, "transactions")),
-                                      dim_products(products), dim_category(products))
+    return top_selling_products_daily(
+        fct_transactions(_t(spark, data_dir, "transactions"), ["product_id", "created_at", "total_amount"]),
+        dim_products(products), dim_category(products))
 
 
 def run_top_selling_products_daily_append(spark, data_dir, cut=DEFAULT_CUT):
@@ -431,23 +462,26 @@ def run_top_selling_products_daily_append(spark, data_dir, cut=DEFAULT_CUT):
 
 
 def run_customer_lifetime_value(spark, data_dir):
-    return customer_lifetime_value(dim_customers(_t(spark, data_dir, "customers")),
-                                   fct_transactions(_t(spark, data_dir, "transactions")))
+    return customer_lifetime_value(
+        dim_customers(_t(spark, data_dir, "customers"), []),
+        fct_transactions(_t(spark, data_dir, "transactions"), ["customer_id", "total_amount", "created_at"]))
 
 
 def run_approx_distinct_payers_daily(spark, data_dir):
-    return approx_distinct_payers_daily(fct_payments(_t(spark, data_dir, "payments")),
-                                        fct_transactions(_t(spark, data_dir, "transactions")))
+    return approx_distinct_payers_daily(
+        fct_payments(_t(spark, data_dir, "payments"), ["transaction_id", "created_at"]),
+        fct_transactions(_t(spark, data_dir, "transactions"), ["customer_id"]))
 
 
 def run_priced_order_lines(spark, data_dir):
-    return priced_order_lines(fct_transactions(_t(spark, data_dir, "transactions")),
-                              _t(spark, data_dir, "products"))
+    return priced_order_lines(
+        fct_transactions(_t(spark, data_dir, "transactions"), ["product_id", "quantity", "total_amount", "created_at"]),
+        _t(spark, data_dir, "products"))
 
 
 def run_payment_reconciliation(spark, data_dir):
-    return payment_reconciliation(fct_transactions(_t(spark, data_dir, "transactions")),
-                                  fct_payments(_t(spark, data_dir, "payments")))
+    return payment_reconciliation(fct_transactions(_t(spark, data_dir, "transactions"), ["total_amount"]),
+                                  fct_payments(_t(spark, data_dir, "payments"), ["transaction_id", "amount"]))
 
 
 def _shop(spark, data_dir):

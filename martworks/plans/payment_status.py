@@ -201,12 +201,13 @@ def run_status_failure_reasons_daily(spark, data_dir):
 
 
 def run_payment_status_enriched(spark, data_dir):
-    return payment_status_enriched(_accepted(spark, data_dir), fct_payments(read_table(spark, data_dir, "payments")))
+    return payment_status_enriched(_accepted(spark, data_dir), fct_payments(
+        read_table(spark, data_dir, "payments"), ["transaction_id", "amount", "payment_method"]))
 
 
 def run_unknown_payment_messages(spark, data_dir):
     """Number of accepted status messages that name a payment missing from the payment fact."""
-    return unknown_payment_messages(_accepted(spark, data_dir), fct_payments(read_table(spark, data_dir, "payments")))
+    return unknown_payment_messages(_accepted(spark, data_dir), fct_payments(read_table(spark, data_dir, "payments"), []))
 
 
 def run_unaccepted_payment_statuses(spark, data_dir):
