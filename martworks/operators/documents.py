@@ -8,7 +8,7 @@ inside ``mapInPandas``, one Arrow batch of pages at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Regions an HTML parser does not read as markup.
@@ -191,3 +191,34 @@ def first_link(root: _Element, *needles: str):
 
 def has_element(root: _Element, tag: str, element_id: str) -> bool:
     return any(el.tag == tag and el.attrs.get("id") == element_id for el in iter_elements(root))
+
+
+# ---------------------------------------------------------------- document decoding
+
+def decode_documents(docs: DataFrame, decoder) -> DataFrame:
+    """Decode document bytes into pages: ``path, page`` (from 1) ``, text``.
+
+    ``decoder`` maps a file's bytes to its page texts and runs inside tasks
+    (``mapInPandas``), one Arrow batch of files at a time. A file whose decoding
+    raises, or yields no page, gives one row with NULL text, which the ruling
+    assembly treats as a failed file and the reject report lists.
+    """
+    def run(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            paths, pages, texts = [], [], []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    decoded = list(decoder(bytes(content)))
+                except Exception:  # a broken file becomes a reject, not a failed job
+                    decoded = []
+                if not decoded:
+                    decoded = [None]
+                for i, text in enumerate(decoded, start=1):
+                    paths.append(path)
+                    pages.append(i)
+                    texts.append(text)
+            yield pd.DataFrame({"path": paths, "page": pd.Series(pages, dtype="int32"), "text": texts})
+
+    return docs.select("path", "content").mapInPandas(run, "path string, page int, text string")
