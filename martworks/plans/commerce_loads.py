@@ -19,9 +19,10 @@ from martworks.operators.incremental import latest_per_key_across_batches, upser
 from martworks.operators.quality import check_accepted, check_not_null, check_unique, union_reports
 from martworks.operators.relational import first_per_key
 from martworks.plans import commerce as shop
+from martworks.plans.layouts import LAYOUTS, store_model
 from martworks.session import new_run_dir
 from martworks.sources.jdbc import jdbc_load, type_by_suffix_rows
-from martworks.sources.store import completed, write_table
+from martworks.sources.store import completed, latest_version, remove_tree, write_table
 from martworks.tables import read_table
 
 # Raw change tables: key column and the columns the schema declares required.
@@ -78,31 +79,10 @@ def merge_change_batch(spark: SparkSession, batch: DataFrame, key: str, table_ro
     merged = upsert(target, source, [key]) if target is not None else source
     out = f"{table_root}/version={run_date}"
     write_table(merged, out, ["run_date"], [key])
-    _remove(spark, stage)
+    remove_tree(spark, stage)
     return out
 
 
-def latest_version(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the newest complete version of a versioned table, if any."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("version="))
-    for name in reversed(names):
-        if completed(spark, f"{table_root}/{name}"):
-            return f"{table_root}/{name}"
-    return None
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job created."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def replay_customer_batches(spark: SparkSession, customers: DataFrame, root: str, dates: list) -> DataFrame:
     """Replay daily batches literally: raw upsert, then the watermark merge into the dimension.
 
@@ -293,8 +273,12 @@ def commerce_build_with_checks(spark: SparkSession, customers, transactions, pay
 
     def build(layer, models):
         for name, df in models.items():
-            write_table(df, f"{warehouse}/{layer}/{name}")
-        return {name: spark.read.parquet(f"{warehouse}/{layer}/{name}") for name in models}
+            if name in LAYOUTS:
+                store_model(df, name, f"{warehouse}/{layer}/{name}")
+            else:
+                write_table(df, f"{warehouse}/{layer}/{name}")
+        return {name: spark.read.parquet(f"{warehouse}/{layer}/{name}").select(*models[name].columns)
+                for name in models}
 
     reports = []
 

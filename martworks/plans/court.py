@@ -475,3 +475,57 @@ def run_pdf_detail_duplicates(spark, data_dir):
     from martworks.operators.quality import check_unique
 
     return check_unique(prep_pdf_details(_texts(spark, data_dir)), "prep_pdf_details", "nomor_putusan")
+
+
+# ---------------------------------------------------------------- the persisted court flow
+
+def court_flow(spark: SparkSession, case_pages: DataFrame, rulings: DataFrame, warehouse: str,
+               load_time=None) -> dict:
+    """Run the court flow into ``warehouse`` and return the paths of its tables.
+
+    1. Parse decision pages; store the case rows one folder per decision month
+       (a month is replaced on rerun) and append them to the raw case table,
+       partitioned by month of the decision date.
+    2. Merge the rows at or after the stored decision-date watermark into the
+       prepared case table (newest ingestion per number wins).
+    3. Assemble and clean ruling texts, extract their fields and merge the files
+       of months after the stored one into the prepared ruling table.
+    4. Append everything that gave no record to the reject table.
+
+    Prepared tables are versioned folders (``version=<n>``): a merge reads the
+    current version while writing the next, and a failed run leaves the
+    current version in place.
+    """
+    from martworks.plans.layouts import store_model
+    from martworks.sources.files import write_by_month
+    from martworks.sources.store import latest_version
+
+    stamp = F.lit(load_time).cast("timestamp") if load_time is not None else F.current_timestamp()
+    parsed = parse_case_pages(case_pages)
+    fields = case_detail_fields(parsed)
+    stored = case_details_by_month(fields, stamp)
+    paths = {name: f"{warehouse}/{name}" for name in
+             ("case_details_by_month", "raw_case_details", "prep_case_details", "prep_pdf_details", "rejects")}
+    write_by_month(stored, paths["case_details_by_month"])
+    months = spark.read.parquet(paths["case_details_by_month"])
+    store_model(months.select(*stored.columns), "case_details", paths["raw_case_details"], dynamic=False)
+
+    def next_version(root):
+        cur = latest_version(spark, root)
+        n = 0 if cur is None else int(cur.rsplit("=", 1)[1]) + 1
+        return cur, f"{root}/version={n:06d}"
+
+    cur, nxt = next_version(paths["prep_case_details"])
+    target = spark.read.parquet(cur).select(*CASE_COLUMNS, "url", "ingestion_timestamp") if cur else None
+    fresh = clean_case_fields(months.select(*CASE_COLUMNS, "url", "ingestion_timestamp"))
+    merged = merge_since(target, fresh, ["nomor_putusan"], "tanggal_dibacakan", inclusive=True, order=CASE_ORDER)
+    store_model(merged.withColumn("processed_at", F.current_timestamp()), "prep_case_details", nxt)
+
+    cur, nxt = next_version(paths["prep_pdf_details"])
+    pdf = prep_pdf_details(ruling_text(rulings), stamp)
+    target = spark.read.parquet(cur).select(*pdf.columns) if cur else None
+    store_model(merge_pdf_details(target, pdf), "prep_pdf_details", nxt)
+
+    write_table(court_rejects(parsed, fields, rulings).withColumn("recorded_at", F.current_timestamp()),
+                paths["rejects"], mode="append")
+    return paths

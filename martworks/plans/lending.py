@@ -120,3 +120,27 @@ def run_lending_daily_deltas(spark, data_dir):
 def run_lending_rejects(spark, data_dir):
     """Landed responses that give no statistics row, with the reason."""
     return lending_rejects(read_table(spark, data_dir, "lending_responses"))
+
+
+# ---------------------------------------------------------------- the persisted lending flow
+
+def lending_flow(spark, responses: DataFrame, warehouse: str) -> dict:
+    """Flatten landed responses into ``warehouse`` and extend the prepared daily series.
+
+    The raw table gets every accepted response, partitioned by business day;
+    rejects go to their own table. The prepared table receives whole new days
+    after its last stored day (dynamic partition overwrite, so stored days are
+    never rewritten).
+    """
+    from martworks.sources.files import write_new_periods
+    from martworks.sources.store import path_exists, write_table
+
+    paths = {n: f"{warehouse}/{n}" for n in ("raw_lending_statistics", "lending_rejects", "prep_lending_statistics")}
+    flat = lending_snapshot_flatten(responses)
+    write_table(flat, paths["raw_lending_statistics"], ["data_period"], mode="append")
+    write_table(lending_rejects(responses), paths["lending_rejects"], mode="append")
+    prep_path = paths["prep_lending_statistics"]
+    last = high_watermark(spark.read.parquet(prep_path), "data_period") if path_exists(spark, prep_path) else None
+    new = flat if last is None else flat.where(F.col("data_period") > F.lit(last))
+    write_new_periods(new.withColumn("processed_at", F.current_timestamp()), prep_path, "data_period")
+    return paths

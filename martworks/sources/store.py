@@ -61,3 +61,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def completed(spark: SparkSession, path: str) -> bool:
     """Whether a table folder was fully written (its commit marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def latest_version(spark: SparkSession, table_root: str) -> str | None:
+    """Path of the newest complete version of a versioned table, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("version="))
+    for name in reversed(names):
+        if completed(spark, f"{table_root}/{name}"):
+            return f"{table_root}/{name}"
+    return None
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created in this run (staging data)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -176,3 +176,20 @@ def test_court_monthly_run_equals_month_by_month_job(spark, sf001, tmp_path):
     one_pass = sorted(tuple(r) for r in court.court_monthly_run(stored).select(*cols).collect())
     job = sorted(tuple(r) for r in court.court_monthly_job(spark, stored, str(tmp_path / "t")).select(*cols).collect())
     assert one_pass == job
+
+
+def test_court_flow_is_rerunnable(spark, sf001, tmp_path):
+    pages, rulings = read_table(spark, sf001, "case_pages"), read_table(spark, sf001, "rulings")
+    wh = str(tmp_path / "wh")
+    first = court.court_flow(spark, pages, rulings, wh, dt.datetime(2026, 1, 1))
+    from martworks.sources.store import latest_version
+    prep1 = spark.read.parquet(latest_version(spark, first["prep_case_details"]))
+    court.court_flow(spark, pages, rulings, wh, dt.datetime(2026, 1, 2))
+    prep2 = spark.read.parquet(latest_version(spark, first["prep_case_details"]))
+    assert prep1.count() == prep2.count() == prep1.select("nomor_putusan").distinct().count()
+    assert prep2.count() == court.prep_case_details(court.case_details_by_month(court.case_detail_fields(
+        court.parse_case_pages(pages)))).count()
+    months = spark.read.parquet(first["case_details_by_month"])
+    assert months.count() == court.case_details_by_month(court.case_detail_fields(court.parse_case_pages(pages))).count()
+    pdf = spark.read.parquet(latest_version(spark, first["prep_pdf_details"]))
+    assert pdf.count() == court.ruling_text(rulings).count()

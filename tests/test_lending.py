@@ -52,3 +52,15 @@ def test_incremental_days_and_deltas(spark):
     assert deltas[d[0]]["prev_period"] is None
     assert deltas[d[1]]["disburse_delta"] == deltas[d[1]]["disburse_amount_total"] - deltas[d[0]]["disburse_amount_total"]
     assert all(deltas[x]["days_gap"] == (x - deltas[x]["prev_period"]).days for x in d[1:])
+
+
+def test_lending_flow_appends_only_new_days(spark, tmp_path):
+    rows = [(dt.datetime(2025, 1, d, 17), 200, json.dumps({"content": {k: d for k in CAMEL}})) for d in (1, 2, 3)]
+    df = spark.createDataFrame(rows, "fetch_time timestamp_ntz, status_code int, body string")
+    wh = str(tmp_path / "wh")
+    paths = lending.lending_flow(spark, df.where("fetch_time < '2025-01-02 12:00'"), wh)
+    late = [(dt.datetime(2025, 1, 1, 18), 200, json.dumps({"content": {k: 99 for k in CAMEL}}))]
+    lending.lending_flow(spark, df.union(spark.createDataFrame(late, df.schema)), wh)
+    prep = spark.read.parquet(paths["prep_lending_statistics"])
+    got = sorted((r["data_period"], r["disburse_amount_total"]) for r in prep.collect())
+    assert got == [(dt.date(2025, 1, 2), 1), (dt.date(2025, 1, 3), 2), (dt.date(2025, 1, 4), 3)]

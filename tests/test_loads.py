@@ -94,3 +94,12 @@ def test_build_stops_at_first_failing_layer(spark, sf001, tmp_path):
     layers = {r["layer"] for r in report}
     failing = [r for r in report if r["failures"] > 0]
     assert failing and layers == {failing[0]["layer"]}
+
+
+def test_daily_run_extracts_and_builds(spark, sf001, tmp_path):
+    ops = {n: read_table(spark, sf001, n) for n in ("customers", "transactions", "payments")}
+    report = loads.commerce_daily_run(spark, ops, read_table(spark, sf001, "products"),
+                                      dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 2), str(tmp_path / "wh")).collect()
+    assert report and {r["layer"] for r in report} <= {"preparation", "core", "mart"}
+    raw = spark.read.parquet(loads.latest_version(spark, str(tmp_path / "wh" / "raw" / "customers")))
+    assert raw.where("run_date <> '2025-06-02'").count() == 0
