@@ -392,3 +392,29 @@ def run_change_batch_null_report(spark, data_dir):
     return reduce(DataFrame.unionByName, [
         batch_null_report(read_table(spark, data_dir, name), required).select(F.lit(name).alias("table_name"), "*")
         for name, (_, required) in CHANGE_TABLES.items()])
+
+
+# ---------------------------------------------------------------- the daily shop run
+
+def commerce_daily_run(spark: SparkSession, operational: dict, products: DataFrame, start, end,
+                       warehouse: str) -> DataFrame:
+    """One day of the shop flow: extract the change window, upsert the raw tables, build and check the models.
+
+    ``operational`` maps customers, transactions and payments to DataFrames of
+    the operational tables (a JDBC source in production). Each table's rows
+    with ``start <= updated_at < end`` become the batch of run date ``end``;
+    the raw tables are versioned folders under ``warehouse/raw``. Returns the
+    check report of the layered build.
+    """
+    from martworks.sources.files import extract_changes
+
+    raw = {}
+    for name, (key, _) in CHANGE_TABLES.items():
+        src = operational[name]
+        columns = [c for c in src.columns if c != "run_date"]
+        batch = extract_changes(src, columns, start, end)
+        root = f"{warehouse}/raw/{name}"
+        merge_change_batch(spark, batch, key, root, end.date().isoformat())
+        raw[name] = spark.read.parquet(latest_version(spark, root)).select(*columns, "run_date")
+    return commerce_build_with_checks(spark, raw["customers"], raw["transactions"], raw["payments"], products,
+                                      f"{warehouse}/models")
