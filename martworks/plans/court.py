@@ -154,10 +154,10 @@ def _label_value(label: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["value"]
 
 
-def case_detail_fields(parsed: DataFrame) -> DataFrame:
-    """Fifteen typed fields and the PDF link of every titled page."""
-    titled = parsed.where(F.col("titled"))
-    raw = titled.select("url", "fetched_at", "pdf_link",
+def case_detail_fields(parsed: DataFrame, titled_only: bool = True) -> DataFrame:
+    """Fifteen typed fields and the PDF link of every titled page (of every page, flagged, if not ``titled_only``)."""
+    titled = parsed.where(F.col("titled")) if titled_only else parsed
+    raw = titled.select("url", "fetched_at", "pdf_link", "titled",
                         *[_label_value(lbl).alias(col) for lbl, col in CASE_LABELS.items()])
     tahun = F.when(F.col("tahun").rlike(r"^\d+$"), F.col("tahun").try_cast("bigint"))
     typed = raw.withColumns({
@@ -167,7 +167,8 @@ def case_detail_fields(parsed: DataFrame) -> DataFrame:
     return typed.select(
         "url", *[c for c in CASE_COLUMNS if c not in ("pdf_link", "scrape_timestamp", "putusan_ym")],
         F.coalesce("pdf_link", F.lit(NO_PDF)).alias("pdf_link"), F.col("fetched_at").alias("scrape_timestamp"),
-        F.date_format("tanggal_dibacakan", "yyyy-MM").alias("putusan_ym"))
+        F.date_format("tanggal_dibacakan", "yyyy-MM").alias("putusan_ym"),
+        *([] if titled_only else ["titled"]))
 
 
 def _missing_required() -> Column:
@@ -381,18 +382,25 @@ def case_ruling_join(prep_cases: DataFrame, pdf_details: DataFrame) -> DataFrame
         (F.col("putusan_ym") == F.trunc("tanggal_dibacakan", "month")).alias("month_matches"))
 
 
-def court_rejects(parsed: DataFrame, fields: DataFrame, rulings: DataFrame) -> DataFrame:
-    """Everything the court flows could not turn into records, with a reason (duplicates kept)."""
-    no_record = parsed.where(~F.col("titled")).select(F.lit("case_page").alias("source"), F.col("url").alias("item"),
-                                                      F.lit("no_record").alias("reason"))
-    no_pdf = fields.where(F.col("pdf_link") == NO_PDF).select(F.lit("case_page").alias("source"),
-                                                              F.col("url").alias("item"), F.lit("no_pdf").alias("reason"))
-    missing = fields.where(_missing_required()).select(F.lit("case_page").alias("source"), F.col("url").alias("item"),
-                                                       F.lit("missing_required").alias("reason"))
+def court_rejects(parsed: DataFrame, rulings: DataFrame) -> DataFrame:
+    """Everything the court flows could not turn into records, with a reason (duplicates kept).
+
+    Page reasons come from one projection over the parsed pages, so the HTML is
+    parsed once: ``no_record`` (no title), ``no_pdf`` and ``missing_required``
+    (a page may give both). Ruling files with an undecoded page give
+    ``decode_failed`` once per file.
+    """
+    fields = case_detail_fields(parsed, titled_only=False)
+    reasons = F.filter(F.array(
+        F.when(~F.col("titled"), F.lit("no_record")),
+        F.when(F.col("titled") & (F.col("pdf_link") == NO_PDF), F.lit("no_pdf")),
+        F.when(F.col("titled") & _missing_required(), F.lit("missing_required"))), lambda r: r.isNotNull())
+    pages = fields.select(F.lit("case_page").alias("source"), F.col("url").alias("item"),
+                          F.explode(reasons).alias("reason"))
     failed = (rulings.where(F.col("text").isNull()).select("path").distinct()
               .select(F.lit("ruling").alias("source"), F.col("path").alias("item"),
                       F.lit("decode_failed").alias("reason")))
-    return no_record.unionByName(no_pdf).unionByName(missing).unionByName(failed)
+    return pages.unionByName(failed)
 
 
 # ---------------------------------------------------------------- jobs over a data folder
@@ -466,8 +474,8 @@ def run_case_ruling_join(spark, data_dir):
 
 
 def run_court_rejects(spark, data_dir):
-    parsed = parse_case_pages(read_table(spark, data_dir, "case_pages"))
-    return court_rejects(parsed, case_detail_fields(parsed), read_table(spark, data_dir, "rulings"))
+    return court_rejects(parse_case_pages(read_table(spark, data_dir, "case_pages")),
+                         read_table(spark, data_dir, "rulings"))
 
 
 def run_pdf_detail_duplicates(spark, data_dir):
@@ -526,6 +534,6 @@ def court_flow(spark: SparkSession, case_pages: DataFrame, rulings: DataFrame, w
     target = spark.read.parquet(cur).select(*pdf.columns) if cur else None
     store_model(merge_pdf_details(target, pdf), "prep_pdf_details", nxt)
 
-    write_table(court_rejects(parsed, fields, rulings).withColumn("recorded_at", F.current_timestamp()),
+    write_table(court_rejects(parsed, rulings).withColumn("recorded_at", F.current_timestamp()),
                 paths["rejects"], mode="append")
     return paths

@@ -314,7 +314,7 @@ def dataset_month_link(index: DataFrame, first_month: str = "2019-01", last_mont
     links = index.select("fetched_at", F.posexplode(href_values(F.col("html"))).alias("pos", "raw"))
     links = links.select("fetched_at", "pos", F.trim(F.col("raw")).alias("link"))
     # Spark's trim drops only spaces; strip all surrounding white space like a parser would.
-    links = links.withColumn("link", F.regexp_replace("link", r"^\s+|\s+$", ""))
+    links = links.withColumn("link", F.regexp_replace("link", r"(?U)^\s+|\s+$", ""))
     cand = links.where(F.col("link").contains(kind) & F.col("link").endswith(".parquet"))
     months = cand.select("fetched_at", "pos", "link",
                          F.explode(F.array_distinct(F.regexp_extract_all("link", F.lit(r"(?=(\d{4}-\d{2}))"), 1)))

@@ -142,7 +142,7 @@ def test_case_detail_fields_from_planted_page(spark):
     assert r["putusan_ym"] == "2025-11"
     assert r["panitera"] is None
     assert r["pdf_link"] == "/direktori/DOWNLOAD_FILE/1/PDF/9"
-    rejects = court.court_rejects(parsed, court.case_detail_fields(parsed), spark.createDataFrame(
+    rejects = court.court_rejects(parsed, spark.createDataFrame(
         [("a.pdf", 1, None), ("a.pdf", 2, None)], "path string, page int, text string")).collect()
     assert sorted((r["item"], r["reason"]) for r in rejects) == [("a.pdf", "decode_failed"), ("u2", "no_record")]
 
