@@ -8,6 +8,7 @@ file's month); every model can take one period or all of them.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -275,13 +276,15 @@ def trip_data_quality_by_month(trips: DataFrame) -> DataFrame:
 
 
 def zone_demand_forecast(fct: DataFrame, target_month=dt.date(2025, 12, 1), zones: int = 265,
-                         history_days: int = 91) -> DataFrame:
+                         history_days: int = 91, point: str = "median") -> DataFrame:
     """Daily pickups per zone for ``target_month`` from the periods before it.
 
     Level: the zone's pickups over the ``history_days`` before the month, per day.
     Shape: a weekday factor shared by all zones (pickups on that weekday over the
     same window relative to the weekday average), which keeps sparse zones from
     being over-fitted. Every zone 1..``zones`` and day of the month gets a row.
+    The point forecast is the Poisson median of that rate (``point="median"``),
+    which minimises absolute error on sparse daily counts, or the rate itself.
     """
     start = F.lit(str(target_month)).cast("date")
     end = F.date_sub(F.add_months(start, 1), 1)
@@ -298,8 +301,19 @@ def zone_demand_forecast(fct: DataFrame, target_month=dt.date(2025, 12, 1), zone
     shaped = (calendar.withColumn("dow", F.dayofweek("day"))
               .join(F.broadcast(weekday_factor), "dow", "left")
               .join(level, "pickup_location_id", "left"))
-    pred = F.coalesce("level", F.lit(0.0)) * F.coalesce("g", F.lit(1.0))
-    return shaped.select("pickup_location_id", "day", F.greatest(pred, F.lit(0.0)).alias("predicted_trips"))
+    rate = F.greatest(F.coalesce("level", F.lit(0.0)) * F.coalesce("g", F.lit(1.0)), F.lit(0.0))
+    pred = poisson_median(rate) if point == "median" else rate
+    return shaped.select("pickup_location_id", "day", pred.cast("double").alias("predicted_trips"))
+
+
+def poisson_median(rate: Column) -> Column:
+    """Median of a Poisson count with mean ``rate``: the point forecast with the least absolute error.
+
+    0 up to ln 2, 1 below 1, else floor(rate + 1/3 - 0.02 / rate), which is exact
+    for the median of a Poisson law at these rates.
+    """
+    return (F.when(rate <= math.log(2), F.lit(0.0)).when(rate < 1, F.lit(1.0))
+            .otherwise(F.floor(rate + F.lit(1 / 3) - F.lit(0.02) / rate)))
 
 
 # ---------------------------------------------------------------- dataset index
