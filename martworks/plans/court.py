@@ -250,6 +250,32 @@ def court_monthly_job(spark: SparkSession, stored: DataFrame, target_dir: str) -
     return target.select(*CASE_COLUMNS, "ingestion_timestamp", processed_at())
 
 
+def case_page_refetch_changes(fields: DataFrame) -> DataFrame:
+    """Decision pages fetched more than once whose extracted fields differ between fetches.
+
+    ``fields`` is :func:`case_detail_fields` output, one row per titled fetch.
+    A field changed when its fetches disagree: two different values, or a
+    value on some fetches and NULL on others. This is one aggregate per URL of
+    minima, maxima and counts, which Spark combines map-side, so a page fetched
+    very often reaches the reducer as a handful of partial rows.
+    """
+    tracked = [c for c in CASE_COLUMNS if c not in ("scrape_timestamp", "putusan_ym")]
+    aggs = [F.count(F.lit(1)).alias("fetches"), F.min("scrape_timestamp").alias("first_fetched_at"),
+            F.max("scrape_timestamp").alias("last_fetched_at"),
+            F.max_by("nomor_putusan", "scrape_timestamp").alias("nomor_putusan")]
+    for c in tracked:
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
+    per_url = fields.groupBy("url").agg(*aggs)
+    changed = F.filter(F.array(*[
+        F.when((F.col(f"_min_{c}") != F.col(f"_max_{c}"))
+               | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("fetches"))), F.lit(c))
+        for c in tracked]), lambda x: x.isNotNull())
+    out = per_url.where(F.col("fetches") > 1).select(
+        "url", "nomor_putusan", F.col("fetches").cast("bigint").alias("fetches"), "first_fetched_at",
+        "last_fetched_at", changed.alias("changed_fields"))
+    return out.where(F.size("changed_fields") > 0)
+
+
 def court_decision_monthly_counts(prep: DataFrame) -> DataFrame:
     """Decisions, and those with a PDF, per month, court type and classification."""
     return prep.groupBy("putusan_ym", "jenis_lembaga_peradilan", "klasifikasi").agg(
@@ -478,6 +504,11 @@ def run_court_rejects(spark, data_dir):
                          read_table(spark, data_dir, "rulings"))
 
 
+def run_case_page_refetch_changes(spark, data_dir):
+    """Decision pages fetched more than once whose extracted fields changed."""
+    return case_page_refetch_changes(_fields(spark, data_dir))
+
+
 def run_pdf_detail_duplicates(spark, data_dir):
     """Decision numbers that occur on more than one prepared ruling row (a ruling filed under two months)."""
     from martworks.operators.quality import check_unique

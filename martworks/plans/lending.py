@@ -84,10 +84,11 @@ def prep_lending_statistics(flat: DataFrame, cut=DEFAULT_CUT) -> DataFrame:
 def lending_daily_deltas(flat: DataFrame) -> DataFrame:
     """Day-over-day change of total disbursement and borrowers, from each day's latest fetch.
 
+    Two responses fetched at the same instant are told apart by their
+    cumulative counters: these only grow, so the larger state is the later one.
     The window runs over one row per day, a table bounded by the calendar.
     """
-    daily = first_per_key(flat.select("data_period", "fetch_time", "disburse_amount_total", "borrower_count_total"),
-                          ["data_period"], [("fetch_time", "desc")])
+    daily = latest_per_day(flat, ["disburse_amount_total", "borrower_count_total"])
     w = Window.orderBy("data_period")
     prev = daily.select("*", F.lag("data_period").over(w).alias("prev_period"),
                         F.lag("disburse_amount_total").over(w).alias("_pd"),
@@ -99,6 +100,37 @@ def lending_daily_deltas(flat: DataFrame) -> DataFrame:
         (F.col("borrower_count_total") - F.col("_pb")).alias("borrower_delta"))
 
 
+# Counters that count since the platform began, so a later day never holds less.
+CUMULATIVE_COUNTERS = ["disburse_amount_total", "borrower_count_total", "lender_count_total"]
+
+
+def latest_per_day(flat: DataFrame, columns) -> DataFrame:
+    """The latest fetch of each business day, ties broken by the larger cumulative state."""
+    keep = list(dict.fromkeys(["data_period", "fetch_time", *CUMULATIVE_COUNTERS, *columns]))
+    order = [("fetch_time", "desc")] + [(c, "desc") for c in CUMULATIVE_COUNTERS]
+    return first_per_key(flat.select(*keep), ["data_period"], order)
+
+
+def lending_counter_anomalies(flat: DataFrame, counters=CUMULATIVE_COUNTERS) -> DataFrame:
+    """Days on which a cumulative counter is lower than on the previous stored day.
+
+    Each day is represented by its latest fetch. A decrease means the source
+    restated or mis-served its totals; such days need a look before their deltas
+    are trusted. One row per (day, counter) that fell.
+    """
+    daily = latest_per_day(flat, counters)
+    w = Window.orderBy("data_period")
+    lagged = daily.select("data_period", F.lag("data_period").over(w).alias("prev_period"),
+                          *[F.col(c).alias(f"v_{c}") for c in counters],
+                          *[F.lag(c).over(w).alias(f"p_{c}") for c in counters])
+    pairs = F.array(*[F.struct(F.lit(c).alias("counter"), F.col(f"v_{c}").alias("value"),
+                               F.col(f"p_{c}").alias("prev_value")) for c in counters])
+    fell = F.filter(pairs, lambda p: p["value"] < p["prev_value"])
+    out = lagged.select("data_period", "prev_period", F.inline(fell))
+    return out.select("data_period", "prev_period", "counter", "value", "prev_value",
+                      (F.col("prev_value") - F.col("value")).alias("decrease"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _flat(spark, data_dir):
@@ -117,6 +149,11 @@ def run_lending_daily_deltas(spark, data_dir):
     return lending_daily_deltas(_flat(spark, data_dir))
 
 
+def run_lending_counter_anomalies(spark, data_dir):
+    """Days whose cumulative counters fell against the previous stored day."""
+    return lending_counter_anomalies(_flat(spark, data_dir))
+
+
 def run_lending_rejects(spark, data_dir):
     """Landed responses that give no statistics row, with the reason."""
     return lending_rejects(read_table(spark, data_dir, "lending_responses"))

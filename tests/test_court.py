@@ -193,3 +193,48 @@ def test_court_flow_is_rerunnable(spark, sf001, tmp_path):
     assert months.count() == court.case_details_by_month(court.case_detail_fields(court.parse_case_pages(pages))).count()
     pdf = spark.read.parquet(latest_version(spark, first["prep_pdf_details"]))
     assert pdf.count() == court.ruling_text(rulings).count()
+
+
+def py_refetch_changes(records: list[dict]) -> dict:
+    """Brute force: per URL with several fetches, the fields whose fetched values are not all equal."""
+    tracked = [c for c in court.CASE_COLUMNS if c not in ("scrape_timestamp", "putusan_ym")]
+    by_url: dict = {}
+    for r in records:
+        by_url.setdefault(r["url"], []).append(r)
+    out = {}
+    for url, rows in by_url.items():
+        if len(rows) < 2:
+            continue
+        changed = [c for c in tracked if len({repr(r[c]) for r in rows}) > 1]
+        if changed:
+            out[url] = (len(rows), changed)
+    return out
+
+
+def test_refetch_changes_small_rows(spark, sf001):
+    fields = court.case_detail_fields(court.parse_case_pages(read_table(spark, sf001, "case_pages")))
+    t = dt.datetime(2025, 2, 1, 8)
+    base = {c: None for c in fields.columns}
+    rows = []
+    for url, n, change in (("u1", 3, {}), ("u2", 2, {"amar": "Tolak"}), ("u3", 1, {"panitera": "X"}),
+                           ("u4", 2, {"pdf_link": "Unavailable"}), ("u5", 4, {"tahun": 2024})):
+        for i in range(n):  # made up for the test: repeated fetches of one page
+            r = dict(base, url=url, nomor_putusan=f"{url}/2025", amar="Kabul", tahun=2025, pdf_link="a.pdf",
+                     scrape_timestamp=t + dt.timedelta(hours=i))
+            if i == n - 1:
+                r.update(change)
+            rows.append(r)
+    rows.append(dict(rows[-1], scrape_timestamp=t + dt.timedelta(days=9)))  # an exact repeat of the last fetch
+    df = spark.createDataFrame(rows, fields.schema)
+    got = {r["url"]: (r["fetches"], list(r["changed_fields"])) for r in court.case_page_refetch_changes(df).collect()}
+    assert got == py_refetch_changes(rows)
+    assert set(got) == {"u2", "u4", "u5"}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_refetch_changes_match_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    fields = court.case_detail_fields(court.parse_case_pages(read_table(spark, data_dir, "case_pages")))
+    records = [r.asDict() for r in fields.collect()]
+    got = {r["url"]: (r["fetches"], list(r["changed_fields"])) for r in court.case_page_refetch_changes(fields).collect()}
+    assert got == py_refetch_changes(records)

@@ -64,3 +64,21 @@ def test_lending_flow_appends_only_new_days(spark, tmp_path):
     prep = spark.read.parquet(paths["prep_lending_statistics"])
     got = sorted((r["data_period"], r["disburse_amount_total"]) for r in prep.collect())
     assert got == [(dt.date(2025, 1, 2), 1), (dt.date(2025, 1, 3), 2), (dt.date(2025, 1, 4), 3)]
+
+
+def test_counter_anomalies_report_each_fallen_counter(spark):
+    totals = {1: (100, 50, 9), 2: (90, 60, 9), 3: (95, 55, 8), 5: (95, 55, 8)}
+    rows = []
+    for day, (disb, borr, lend) in totals.items():
+        content = {k: 1 for k in CAMEL}
+        content.update(disburseAmountTotal=disb, borrowerCountTotal=borr, lenderCountTotal=lend)
+        rows.append((dt.datetime(2025, 1, day, 1), 200, json.dumps({"content": content})))
+    # made up for the test: a second response at the same instant with a smaller state, which must lose the tie
+    tie = {k: 1 for k in CAMEL}
+    tie.update(disburseAmountTotal=10, borrowerCountTotal=10, lenderCountTotal=1)
+    rows.append((dt.datetime(2025, 1, 5, 1), 200, json.dumps({"content": tie})))
+    df = spark.createDataFrame(rows, "fetch_time timestamp_ntz, status_code int, body string")
+    got = sorted((r["data_period"].day, r["counter"], r["value"], r["prev_value"], r["decrease"])
+                 for r in lending.lending_counter_anomalies(lending.lending_snapshot_flatten(df)).collect())
+    assert got == [(2, "disburse_amount_total", 90, 100, 10), (3, "borrower_count_total", 55, 60, 5),
+                   (3, "lender_count_total", 8, 9, 1)]
