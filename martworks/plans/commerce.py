@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.functions import age_group, normalize_phone, tenure_status
@@ -337,20 +337,22 @@ def primary_key_violations(batches: DataFrame, table_name: str, key: str) -> Dat
     """Keys of each run_date batch that a primary key would refuse.
 
     Reasons: ``null`` (key NULL), ``repeated`` (on two or more rows of the batch)
-    and ``stored`` (present in an earlier batch). Rows are first counted per
-    (key, batch), so later steps see one row per key and batch.
+    and ``stored`` (present in an earlier batch); a key can have both of the
+    last two. Rows are first counted per (key, batch) with a map-side combine,
+    so a hot key reaches the later steps as one row per batch. The earliest
+    batch of each key then comes from a window over those rows, so the table
+    is scanned once and shuffled twice.
     """
     counted = batches.groupBy("run_date", F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
-    nulls = counted.where(F.col("key_value").isNull()).select("run_date", "key_value",
-                                                              F.lit("null").alias("reason"), "rows")
-    keyed = counted.where(F.col("key_value").isNotNull())
-    repeated = keyed.where(F.col("rows") > 1).select("run_date", "key_value", F.lit("repeated").alias("reason"), "rows")
-    first_seen = keyed.groupBy("key_value").agg(F.min("run_date").alias("first_run"))
-    stored = (keyed.join(first_seen, "key_value").where(F.col("run_date") > F.col("first_run"))
-              .select("run_date", "key_value", F.lit("stored").alias("reason"), "rows"))
-    out = nulls.unionByName(repeated).unionByName(stored)
+    first_run = F.min("run_date").over(Window.partitionBy("key_value"))
+    keyed = F.col("key_value").isNotNull()
+    reasons = F.filter(F.array(
+        F.when(~keyed, F.lit("null")),
+        F.when(keyed & (F.col("rows") > 1), F.lit("repeated")),
+        F.when(keyed & (F.col("run_date") > F.col("first_run")), F.lit("stored"))), lambda r: r.isNotNull())
+    out = counted.select("run_date", "key_value", "rows", first_run.alias("first_run"))
     return out.select(F.lit(table_name).alias("table_name"), "run_date",
-                      F.col("key_value").cast("string").alias("key_value"), "reason",
+                      F.col("key_value").cast("string").alias("key_value"), F.explode(reasons).alias("reason"),
                       F.col("rows").cast("bigint").alias("rows"))
 
 
@@ -375,7 +377,6 @@ def customers_daily_replay(customers: DataFrame) -> DataFrame:
     """
     per_batch = first_per_key(customers, ["customer_id", "run_date"], [("updated_at", "desc")])
     daily_max = customers.groupBy("run_date").agg(F.max("updated_at").alias("day_max"))
-    from pyspark.sql import Window
     w = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     marks = daily_max.select("run_date", F.max("day_max").over(w).alias("mark"))
     passed = (per_batch.join(F.broadcast(marks), "run_date")
