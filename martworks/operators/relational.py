@@ -83,13 +83,16 @@ def after_watermark(df: DataFrame, column: str, watermark, inclusive: bool = Tru
     return df.where(F.col(column) >= value) if inclusive else df.where(F.col(column) > value)
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      measure: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast of ``dim`` only after checking it holds at most ``max_rows`` rows.
 
-    Larger inputs are returned unhinted, leaving the choice to adaptive execution,
-    which can still switch to a broadcast from measured shuffle sizes.
+    ``measure`` is counted instead of ``dim`` when the rows of ``dim`` nest
+    others (a grouped array per key): then the nested rows are what must fit.
+    Larger inputs are returned unhinted, leaving the choice to adaptive
+    execution, which can still switch to a broadcast from measured shuffle sizes.
     """
-    n = dim.limit(max_rows + 1).count()
+    n = (dim if measure is None else measure).limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 
 

@@ -249,14 +249,16 @@ def priced_order_lines(fct_tx: DataFrame, products: DataFrame) -> DataFrame:
 
     The list price is that of the latest product version not after the
     transaction's creation, else of the earliest version. Versions are gathered
-    per product into a sorted array and broadcast, so pricing is a map-side join
-    followed by array lookups; transactions are not shuffled again.
+    per product into a sorted array and broadcast once the number of versions
+    is checked, so pricing is a map-side join followed by array lookups and
+    transactions are not shuffled again.
     """
-    versions = (prep_products(products).groupBy("product_id")
+    listed = prep_products(products).select("product_id", "updated_at", "price")
+    versions = (listed.groupBy("product_id")
                 .agg(F.array_sort(F.collect_list(F.struct("updated_at", "price"))).alias("versions")))
     tx = fct_tx.select(F.col("transaction_id").alias("trx_id"), "product_id", "quantity",
                        "total_amount", "created_at")
-    joined = tx.join(bounded_broadcast(versions), "product_id", "left")
+    joined = tx.join(bounded_broadcast(versions, measure=listed), "product_id", "left")
     eligible = F.filter("versions", lambda v: v["updated_at"] <= F.col("created_at"))
     price = F.when(F.size(eligible) > 0, F.element_at(eligible, -1)["price"]).otherwise(
         F.get("versions", 0)["price"])
