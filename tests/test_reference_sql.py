@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from martworks.plans import commerce, commerce_loads, court, lending, taxi
+from martworks.plans import commerce, commerce_loads, court, lending, payment_status, taxi
 from martworks.plans.sql import reference_sql
 from tests.conftest import duckdb_rows, spark_rows
 
 JOBS = {
     name: getattr(mod, f"run_{name}")
-    for mod in (commerce, commerce_loads, court, lending, taxi)
+    for mod in (commerce, commerce_loads, court, lending, payment_status, taxi)
     for name in reference_sql()
     if hasattr(mod, f"run_{name}")
 }
