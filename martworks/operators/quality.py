@@ -6,6 +6,7 @@ Report shapes:
 * unique:    ``model, column_name, value, occurrences`` (non-NULL values on two or more rows)
 * accepted:  ``model, column_name, value, rows`` (values outside the list; NULL passes)
 * foreign key: ``child, parent, key_value, rows``
+* declared checks of a model: ``model, column_name, check_name, failures`` (one row per check)
 """
 
 from __future__ import annotations
@@ -68,3 +69,27 @@ def failing(report: DataFrame, count_col: str) -> bool:
 
 def union_reports(frames: list[DataFrame]) -> DataFrame:
     return _union(frames)
+
+
+def declared_checks(df: DataFrame, model: str, not_null: Sequence[str], unique: Sequence[str] = (),
+                    accepted: dict | None = None) -> DataFrame:
+    """Failure counts of one model's declared checks, one row per (column, check), zero included.
+
+    ``not_null`` failures are NULL rows, ``unique`` failures are values on two or
+    more rows, ``accepted_values`` failures are rows holding a value outside the
+    list (NULL passes).
+    """
+    spark = df.sparkSession
+    zero = "model string, column_name string, check_name string, failures bigint"
+    frames = [check_not_null(df, model, not_null)]
+    for c in unique:
+        frames.append(check_unique(df, model, c).groupBy("model", "column_name").agg(
+            F.lit("unique").alias("check_name"), F.count(F.lit(1)).alias("failures")))
+        frames.append(spark.createDataFrame([(model, c, "unique", 0)], zero))
+    for c, values in (accepted or {}).items():
+        frames.append(check_accepted(df, model, c, values).groupBy("model", "column_name").agg(
+            F.lit("accepted_values").alias("check_name"), F.sum("rows").alias("failures")))
+        frames.append(spark.createDataFrame([(model, c, "accepted_values", 0)], zero))
+    rep = union_reports([f.select("model", "column_name", "check_name", F.col("failures").cast("bigint"))
+                         for f in frames])
+    return rep.groupBy("model", "column_name", "check_name").agg(F.sum("failures").cast("bigint").alias("failures"))

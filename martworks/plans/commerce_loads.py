@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martworks.operators.incremental import latest_per_key_across_batches, upsert
-from martworks.operators.quality import check_accepted, check_not_null, check_unique, union_reports
+from martworks.operators.quality import declared_checks, union_reports
 from martworks.operators.relational import first_per_key
 from martworks.plans import commerce as shop
 from martworks.plans.layouts import LAYOUTS, store_model
@@ -244,21 +244,7 @@ def read_batches_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 def _checks(model: str, df: DataFrame, not_null: list[str], unique: list[str] = (),
             accepted: dict | None = None) -> DataFrame:
-    """Failure counts of one model's declared checks, one row per (column, check)."""
-    frames = [check_not_null(df, model, not_null)]
-    for c in unique:
-        frames.append(check_unique(df, model, c).groupBy("model", "column_name").agg(
-            F.lit("unique").alias("check_name"), F.count(F.lit(1)).alias("failures")))
-        frames.append(df.sparkSession.createDataFrame([(model, c, "unique", 0)],
-                                                      "model string, column_name string, check_name string, failures bigint"))
-    for c, values in (accepted or {}).items():
-        frames.append(check_accepted(df, model, c, values).groupBy("model", "column_name").agg(
-            F.lit("accepted_values").alias("check_name"), F.sum("rows").alias("failures")))
-        frames.append(df.sparkSession.createDataFrame([(model, c, "accepted_values", 0)],
-                                                      "model string, column_name string, check_name string, failures bigint"))
-    rep = union_reports([f.select("model", "column_name", "check_name", F.col("failures").cast("bigint"))
-                         for f in frames])
-    return rep.groupBy("model", "column_name", "check_name").agg(F.sum("failures").cast("bigint").alias("failures"))
+    return declared_checks(df, model, not_null, unique, accepted)
 
 
 def commerce_build_with_checks(spark: SparkSession, customers, transactions, payments, products,

@@ -25,6 +25,7 @@ from martworks.operators.documents import (
     contains_marker, first_link, has_element, labelled_rows, parse_html, selector_links,
 )
 from martworks.operators.incremental import merge_since
+from martworks.operators.quality import declared_checks, union_reports
 from martworks.operators.relational import first_per_key, select_where, spread
 from martworks.session import ship_package
 from martworks.sources.store import completed, write_table
@@ -276,6 +277,18 @@ def case_page_refetch_changes(fields: DataFrame) -> DataFrame:
     return out.where(F.size("changed_fields") > 0)
 
 
+def court_checks_report(prep_cases: DataFrame, pdf_details: DataFrame) -> DataFrame:
+    """Declared checks of the two prepared court tables, one row per (model, column, check)."""
+    return union_reports([
+        declared_checks(prep_cases, "prep_case_details",
+                        ["nomor_putusan", "tingkat_proses", "tahun", "lembaga_peradilan", "jenis_lembaga_peradilan",
+                         "tanggal_musyawarah", "tanggal_dibacakan", "pdf_link", "scrape_timestamp", "putusan_ym",
+                         "ingestion_timestamp", "processed_at"], ["nomor_putusan"]),
+        declared_checks(pdf_details, "prep_pdf_details",
+                        ["nomor_putusan", "putusan_ym", "ingestion_timestamp", "processed_at"], ["nomor_putusan"]),
+    ])
+
+
 def court_decision_monthly_counts(prep: DataFrame) -> DataFrame:
     """Decisions, and those with a PDF, per month, court type and classification."""
     return prep.groupBy("putusan_ym", "jenis_lembaga_peradilan", "klasifikasi").agg(
@@ -509,6 +522,11 @@ def run_case_page_refetch_changes(spark, data_dir):
     return case_page_refetch_changes(_fields(spark, data_dir))
 
 
+def run_court_checks_report(spark, data_dir):
+    """Declared not-null and unique checks of the prepared case and ruling tables."""
+    return court_checks_report(prep_case_details(_stored(spark, data_dir)), prep_pdf_details(_texts(spark, data_dir)))
+
+
 def run_pdf_detail_duplicates(spark, data_dir):
     """Decision numbers that occur on more than one prepared ruling row (a ruling filed under two months)."""
     from martworks.operators.quality import check_unique

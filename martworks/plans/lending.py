@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions import business_date, snake_case, snake_case_expr
+from martworks.operators.quality import check_not_null
 from martworks.operators.relational import first_per_key, high_watermark, select_where
 from martworks.tables import read_table
 
@@ -131,6 +132,11 @@ def lending_counter_anomalies(flat: DataFrame, counters=CUMULATIVE_COUNTERS) ->
                       (F.col("prev_value") - F.col("value")).alias("decrease"))
 
 
+def lending_checks_report(prep: DataFrame) -> DataFrame:
+    """Declared not-null checks of the prepared statistics: every counter, the fetch time, day and build time."""
+    return check_not_null(prep, "prep_lending_statistics", COUNTERS + ["fetch_time", "data_period", "processed_at"])
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _flat(spark, data_dir):
@@ -154,6 +160,11 @@ def run_lending_counter_anomalies(spark, data_dir):
     return lending_counter_anomalies(_flat(spark, data_dir))
 
 
+def run_lending_checks_report(spark, data_dir, cut=DEFAULT_CUT):
+    """Declared not-null checks of the prepared daily statistics."""
+    return lending_checks_report(prep_lending_statistics(_flat(spark, data_dir), cut))
+
+
 def run_lending_rejects(spark, data_dir):
     """Landed responses that give no statistics row, with the reason."""
     return lending_rejects(read_table(spark, data_dir, "lending_responses"))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from martworks.functions import previous_period
 from martworks.operators.cleaning import POSITIVE_COLUMNS, clean_trip_file
 from martworks.operators.documents import href_values
-from martworks.operators.quality import check_accepted, check_not_null, check_unique, failing, union_reports
+from martworks.operators.quality import (
+    check_accepted, check_not_null, check_unique, declared_checks, failing, union_reports,
+)
 from martworks.operators.relational import bounded_broadcast, literal_table, top_k_per_group
 from martworks.session import new_run_dir
 from martworks.sources.store import write_table
@@ -316,6 +318,46 @@ def poisson_median(rate: Column) -> Column:
             .otherwise(F.floor(rate + F.lit(1 / 3) - F.lit(0.02) / rate)))
 
 
+# ---------------------------------------------------------------- declared checks
+
+# Columns the prepared trips declare not-null; the fact adds its build time.
+PREP_TRIPS_NOT_NULL = ["vendor_id", "lpep_pickup_datetime", "lpep_dropoff_datetime", "ratecode_id",
+                       "pickup_location_id", "trip_distance", "fare_amount", "total_amount", "payment_id", "trip_id",
+                       "data_period", "run_date"]
+
+
+def taxi_checks_report(fct: DataFrame, zones: DataFrame, spark: SparkSession) -> DataFrame:
+    """Declared checks of every cab-trip model, built over all periods of ``fct``.
+
+    One row per (model, column, check) with its failure count, zero included.
+    The prepared trips are the fact without its build time, so their NULL
+    counts come from the same single aggregate over the fact. The marts are
+    aggregates of the fact; the code tables and zones are small.
+    """
+    fct_nn = check_not_null(fct, "fct_trips", PREP_TRIPS_NOT_NULL + ["processed_at"])
+    prep_nn = fct_nn.where(F.col("column_name") != "processed_at").withColumn("model", F.lit("prep_trips"))
+    vendors = dim_vendors(spark)
+    names = {"dim_vendors": [n for _, n in VENDORS], "dim_ratecode": [n for _, n in RATECODES],
+             "dim_payment_type": [n for _, n in PAYMENT_TYPES], "dim_trip_type": [n for _, n in TRIP_TYPES]}
+    codes = {"dim_vendors": (vendors, "vendor_id", "vendor_name"),
+             "dim_ratecode": (dim_ratecode(spark), "ratecode_id", "ratecode_type"),
+             "dim_payment_type": (dim_payment_type(spark), "payment_id", "payment_type"),
+             "dim_trip_type": (dim_trip_type(spark), "trip_id", "trip_type")}
+    frames = [fct_nn, prep_nn]
+    frames += [declared_checks(df, m, [key], accepted={label: names[m]}) for m, (df, key, label) in codes.items()]
+    frames += [declared_checks(zones, m, ["location_id", "borough"], ["location_id"])
+               for m in ("prep_taxi_zone", "dim_taxi_zone")]
+    frames.append(declared_checks(
+        vendor_performance_monthly(fct, vendors), "vendor_performance_monthly",
+        ["vendor_id", "avg_fare", "total_distance", "trip_count", "total_revenue", "data_period", "processed_at"],
+        accepted={"vendor_name": names["dim_vendors"]}))
+    frames.append(declared_checks(
+        top_3_zone_performance(fct, zones), "top_3_zone_performance",
+        ["pickup_location_id", "borough", "trip_count", "total_revenue", "total_distance", "avg_fare", "data_period",
+         "zone_rank", "processed_at"]))
+    return union_reports(frames)
+
+
 # ---------------------------------------------------------------- dataset index
 
 def dataset_month_link(index: DataFrame, first_month: str = "2019-01", last_month: str = "2025-12",
@@ -461,6 +503,11 @@ def run_top_3_zone_performance(spark, data_dir):
     return top_3_zone_performance(_fact(spark, data_dir), _zones(spark, data_dir))
 
 
+def run_taxi_checks_report(spark, data_dir):
+    """Declared not-null, unique and accepted-value checks of every cab-trip model, all periods."""
+    return taxi_checks_report(_fact(spark, data_dir), _zones(spark, data_dir), spark)
+
+
 def run_zone_pair_flows(spark, data_dir):
     return zone_pair_flows(_fact(spark, data_dir), _zones(spark, data_dir))
 

@@ -238,3 +238,20 @@ def test_refetch_changes_match_brute_force(spark, request, folder):
     records = [r.asDict() for r in fields.collect()]
     got = {r["url"]: (r["fetches"], list(r["changed_fields"])) for r in court.case_page_refetch_changes(fields).collect()}
     assert got == py_refetch_changes(records)
+
+
+def test_checks_report_counts_planted_faults(spark, sf001):
+    cases = court.prep_case_details(court.case_details_by_month(
+        court.case_detail_fields(court.parse_case_pages(read_table(spark, sf001, "case_pages")))))
+    pdf = court.prep_pdf_details(court.ruling_text(read_table(spark, sf001, "rulings")))
+    one = cases.limit(1).collect()[0].asDict()
+    # made up for the test: a repeated decision number and a row without a court
+    extra = spark.createDataFrame([one, one | {"nomor_putusan": "X/1", "lembaga_peradilan": None}], cases.schema)
+    rep = {(r["model"], r["column_name"], r["check_name"]): r["failures"]
+           for r in court.court_checks_report(cases.unionByName(extra), pdf).collect()}
+    assert rep[("prep_case_details", "nomor_putusan", "unique")] == 1
+    assert rep[("prep_case_details", "lembaga_peradilan", "not_null")] == 1
+    assert rep[("prep_case_details", "tahun", "not_null")] == 0
+    want_dupes = pdf.groupBy("nomor_putusan").count().where("count > 1 AND nomor_putusan IS NOT NULL").count()
+    assert rep[("prep_pdf_details", "nomor_putusan", "unique")] == want_dupes
+    assert len(rep) == 12 + 1 + 4 + 1

@@ -123,3 +123,26 @@ def test_monthly_run_replaces_only_its_period(spark, sf001, tmp_path):
     none = taxi.run_taxi_monthly_run(spark, sf001, dt.date(2026, 1, 5), wh)
     assert none.count() == 0
     assert spark.read.parquet(f"{wh}/rejects/taxi_links").where("month = '2025-12'").count() == 1
+
+
+def test_checks_report_counts_planted_faults(spark, sf001):
+    fct = taxi.trips_fact(read_table(spark, sf001, "trips"))
+    first = fct.limit(3).collect()
+    # made up for the test: copies of real trips with declared-not-null columns emptied
+    planted = [r.asDict() | {"vendor_id": None} for r in first[:2]] + [first[2].asDict() | {"trip_id": None}]
+    faulty = fct.unionByName(spark.createDataFrame(planted, fct.schema))
+    zones = taxi._zones(spark, sf001)
+    z0 = zones.limit(1).collect()[0].asDict()
+    zones = zones.unionByName(spark.createDataFrame([z0, z0 | {"location_id": 99999, "borough": None}], zones.schema))
+    rep = {(r["model"], r["column_name"], r["check_name"]): r["failures"]
+           for r in taxi.taxi_checks_report(faulty, zones, spark).collect()}
+    assert rep[("fct_trips", "vendor_id", "not_null")] == 2
+    assert rep[("prep_trips", "vendor_id", "not_null")] == 2
+    assert rep[("fct_trips", "trip_id", "not_null")] == 1
+    assert rep[("fct_trips", "fare_amount", "not_null")] == 0
+    assert rep[("dim_taxi_zone", "location_id", "unique")] == 1
+    assert rep[("dim_taxi_zone", "borough", "not_null")] == 1
+    assert rep[("vendor_performance_monthly", "vendor_name", "accepted_values")] == 0
+    assert rep[("dim_vendors", "vendor_name", "accepted_values")] == 0
+    assert ("prep_trips", "processed_at", "not_null") not in rep
+    assert len(rep) == 13 + 12 + 4 * 2 + 2 * 3 + 8 + 9
