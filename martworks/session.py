@@ -8,8 +8,11 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC clock (all stored times are UTC wall clock),
-# adaptive execution for join strategy and skew splitting, and no web UI.
+# adaptive execution for join strategy and skew splitting, streaming state in
+# RocksDB (off the JVM heap, so deduplication state can grow), and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

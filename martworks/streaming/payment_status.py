@@ -78,7 +78,8 @@ def start_status_counts(messages: DataFrame, messages_path: str, events_path: st
     (event_id, event_day, status) before counting, so state holds one entry per
     event rather than a set per group. No watermark is set: late events update
     their own day however old, so dedup state grows with the number of events
-    (a RocksDB state store keeps it off-heap). The small result tables (one row
+    (sessions from :func:`martworks.session.build_session` keep it in RocksDB,
+    off the JVM heap). The small result tables (one row
     per day and status) are rewritten in full by each micro-batch.
     """
     accepted = (decode_messages(messages).where(F.col("reject_reason").isNull())
