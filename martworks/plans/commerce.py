@@ -147,10 +147,13 @@ def fct_transactions_incremental(transactions: DataFrame, cut=DEFAULT_CUT) -> Da
 # ---------------------------------------------------------------- marts
 
 def _product_categories(dim_prod: DataFrame, dim_cat: DataFrame) -> DataFrame:
-    """Products joined to every name of their category (a bounded lookup, broadcast when small)."""
+    """Products joined to every name of their category (a bounded lookup, broadcast when small).
+
+    One size check covers the joined lookup; the join of the two dimensions is
+    left to the planner, since both sides are small whenever the result is.
+    """
     cats = dim_cat.select("category_id", "category_name")
-    return bounded_broadcast(dim_prod.select("product_id", "product_name", "category_id")
-                             .join(bounded_broadcast(cats), "category_id"))
+    return bounded_broadcast(dim_prod.select("product_id", "product_name", "category_id").join(cats, "category_id"))
 
 
 def customer_segmentation(dim_cust: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
