@@ -6,11 +6,12 @@ import pytest
 
 from martworks.plans import commerce, commerce_loads, court, lending, payment_status, taxi
 from martworks.plans.sql import reference_sql
+from martworks.streaming import payment_status as status_stream
 from tests.conftest import duckdb_rows, spark_rows
 
 JOBS = {
     name: getattr(mod, f"run_{name}")
-    for mod in (commerce, commerce_loads, court, lending, payment_status, taxi)
+    for mod in (commerce, commerce_loads, court, lending, payment_status, status_stream, taxi)
     for name in reference_sql()
     if hasattr(mod, f"run_{name}")
 }
