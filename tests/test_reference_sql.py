@@ -24,8 +24,8 @@ def test_every_reference_sql_has_a_query():
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_query_matches_reference_sql(spark, request, folder, name):
-    if (name, folder) == ("taxi_month_load", "odd"):
-        pytest.skip("the odd trips hold NULLs in required columns, which the load refuses (test_taxi covers it)")
+    if (name, folder) in {("taxi_month_load", "odd"), ("products_catalog_load", "odd")}:
+        pytest.skip("the odd tables hold NULLs in required columns, which the load refuses (tested apart)")
     data_dir = request.getfixturevalue(folder)
     cols, got = spark_rows(JOBS[name](spark, data_dir))
     want = duckdb_rows(reference_sql()[name], data_dir, cols)
