@@ -45,6 +45,10 @@ def with_partition(df: DataFrame, model: str) -> tuple[DataFrame, list[str], lis
 
 
 def store_model(df: DataFrame, model: str, path: str, dynamic: bool = False) -> None:
-    """Write a model's table in its declared layout (whole table, or only the partitions in ``df``)."""
+    """Write a model's table in its declared layout (whole table, or only the partitions in ``df``).
+
+    A whole-table write spans many days or months, so its rows are regrouped by
+    partition value first to keep the file count near one per value.
+    """
     out, parts, cluster = with_partition(df, model)
-    write_table(out, path, parts, cluster, dynamic=dynamic)
+    write_table(out, path, parts, cluster, dynamic=dynamic, rebalance=not dynamic)

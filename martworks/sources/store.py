@@ -18,13 +18,19 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 cluster_by: Sequence[str] = (), mode: str = "overwrite",
-                dynamic: bool = False) -> None:
+                dynamic: bool = False, rebalance: bool = False) -> None:
     """Write ``df`` to ``path`` partitioned by ``partition_by`` and sorted by ``cluster_by``.
 
     With ``dynamic`` only the partitions present in ``df`` are replaced; an empty
-    ``df`` then leaves the table as it was.
+    ``df`` then leaves the table as it was. With ``rebalance`` the rows are first
+    regrouped by the partition columns (adaptive execution splits a large
+    partition value over several tasks and merges small ones), so a table with
+    many partition values gets a few files per value instead of one per value
+    and input task; this costs a shuffle, so it is for full rebuilds.
     """
     out = df
+    if rebalance and partition_by:
+        out = out.hint("rebalance", *partition_by)
     if partition_by or cluster_by:
         out = out.sortWithinPartitions(*partition_by, *cluster_by)
     writer = (out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))

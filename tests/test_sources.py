@@ -72,3 +72,19 @@ def test_declared_table_append_and_refresh(spark, tmp_path):
     assert view.count() == 1
     table = refresh(spark.table(spec.name), f"m_{uuid.uuid4().hex[:6]}", "table", str(tmp_path / "m"))
     assert table.count() == 2
+
+
+def test_whole_table_write_keeps_one_file_per_partition_value(spark, sf001, tmp_path):
+    import glob
+
+    from martworks.plans import commerce
+    from martworks.plans.layouts import store_model
+    from martworks.tables import read_table
+
+    dim = commerce.dim_customers(read_table(spark, sf001, "customers")).repartition(6)
+    path = str(tmp_path / "dim_customers")
+    store_model(dim, "dim_customers", path)
+    days = glob.glob(f"{path}/updated_at_day=*")
+    files = glob.glob(f"{path}/updated_at_day=*/*.parquet")
+    assert len(files) <= len(days) + 2
+    assert spark.read.parquet(path).count() == dim.count()
