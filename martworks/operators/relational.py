@@ -18,14 +18,15 @@ from pyspark.sql import types as T
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def sort_key_of(df: DataFrame, name: str, direction: str) -> Column:
+def sort_key_of(df: DataFrame, name: str, direction: str, schema: T.StructType | None = None) -> Column:
     """An expression whose ascending order is the requested order of ``name``.
 
     Descending keys are negated (timestamps and dates through their epoch
     numbers), so one ``min`` over a struct of keys realises mixed orders. NULLs
-    sort last either way.
+    sort last either way. Pass ``schema`` (``df.schema``) when calling this for
+    several columns, so the plan is analysed once.
     """
-    dtype = df.schema[name].dataType
+    dtype = (schema or df.schema)[name].dataType
     c = F.col(name)
     if direction == "asc":
         key = c
@@ -50,10 +51,11 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str,
     deciding column in ``order`` when ties can differ.
     """
     keys = list(keys)
-    sort_struct = F.struct(*[sort_key_of(df, c, d).alias(f"o{i}") for i, (c, d) in enumerate(order)])
-    payload = F.struct(*[F.col(c) for c in df.columns if c not in keys])
+    schema = df.schema
+    sort_struct = F.struct(*[sort_key_of(df, c, d, schema).alias(f"o{i}") for i, (c, d) in enumerate(order)])
+    payload = F.struct(*[F.col(c) for c in schema.names if c not in keys])
     picked = df.groupBy(*keys).agg(F.min_by(payload, sort_struct).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*df.columns)
+    return picked.select(*keys, "_row.*").select(*schema.names)
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

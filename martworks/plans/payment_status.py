@@ -132,7 +132,8 @@ def duplicate_status_events(accepted: DataFrame) -> DataFrame:
 def payment_status_latest(accepted: DataFrame) -> DataFrame:
     """Latest status of each payment, with the number of distinct events naming it."""
     order = [("event_time", "desc"), ("publish_time", "desc"), ("message_id", "asc")]
-    sort_key = F.struct(*[sort_key_of(accepted, c, d) for c, d in order])
+    schema = accepted.schema
+    sort_key = F.struct(*[sort_key_of(accepted, c, d, schema) for c, d in order])
     picked = accepted.groupBy("payment_id").agg(
         F.min_by(F.struct("status", "reason", "event_time"), sort_key).alias("_latest"),
         F.count_distinct("event_id").alias("events"))
