@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Upper bound on rows of a dimension that may be broadcast to every task.
+# Upper bounds on a dimension that may be broadcast to every task: rows, and bytes
+# of its rows written as JSON text (close to, and usually above, their size in memory).
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def sort_key_of(df: DataFrame, name: str, direction: str, schema: T.StructType | None = None) -> Column:
@@ -86,16 +88,38 @@ def after_watermark(df: DataFrame, column: str, watermark, inclusive: bool = Tru
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                      measure: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast of ``dim`` only after checking it holds at most ``max_rows`` rows.
-
-    ``measure`` is counted instead of ``dim`` when the rows of ``dim`` nest
-    others (a grouped array per key): then the nested rows are what must fit.
-    Larger inputs are returned unhinted, leaving the choice to adaptive
-    execution, which can still switch to a broadcast from measured shuffle sizes.
+                      measure: DataFrame | None = None, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``dim`` only after checking its size: at most ``max_rows`` rows
+    and ``max_bytes`` bytes.
+
+    One job reads at most ``max_rows + 1`` rows of ``dim`` and measures them.
+    ``measure`` is counted instead when the rows of ``dim`` nest others (a
+    grouped array per key): then the nested rows are what must fit. Larger
+    inputs are returned unhinted, leaving the choice to adaptive execution,
+    which can still switch to a broadcast from measured shuffle sizes.
     """
-    n = (dim if measure is None else measure).limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    probe = (dim if measure is None else measure).limit(max_rows + 1)
+    size = probe.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes(probe)).alias("b")).first()
+    fits = size["n"] <= max_rows and (size["b"] or 0) <= max_bytes
+    return F.broadcast(dim) if fits else dim
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """Estimated bytes of a row: text and binary by their length, nested values by their JSON
+    text, other values 8 bytes each."""
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return total
 
 
 def literal_table(spark, rows: Iterable[tuple], schema: str) -> DataFrame:

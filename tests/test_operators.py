@@ -141,3 +141,23 @@ def test_replay_watermark_keeps_late_older_rows_out(spark):
     df = spark.createDataFrame(rows, schema)
     got = {r["customer_id"]: r["customer_name"] for r in commerce.customers_daily_replay(df).collect()}
     assert got == {"c1": "new", "c2": "b", "c3": "at mark"}
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark, capsys):
+    from martworks.operators.relational import bounded_broadcast
+
+    fact = spark.range(200).select((F.col("id") % 10).alias("k"))
+    dim = spark.range(10).select(F.col("id").alias("k"), F.repeat(F.lit("x"), 100).alias("name"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = {}
+        for label, side in (("fits", bounded_broadcast(dim)), ("too_many_rows", bounded_broadcast(dim, max_rows=9)),
+                            ("too_many_bytes", bounded_broadcast(dim, max_bytes=1000))):
+            fact.join(side, "k").explain()
+            plans[label] = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastExchange" in plans["fits"]
+    assert "BroadcastExchange" not in plans["too_many_rows"]
+    assert "BroadcastExchange" not in plans["too_many_bytes"]
