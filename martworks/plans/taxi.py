@@ -254,27 +254,30 @@ def payment_mix_monthly(fct: DataFrame, payment_types: DataFrame) -> DataFrame:
 def trip_data_quality_by_month(trips: DataFrame) -> DataFrame:
     """Per file month: rows, rows kept by cleaning, and counts of each defect.
 
-    Duplicates are counted by grouping on every column (Spark groups NULL with
-    NULL and NaN with NaN), one shuffle; the other counts come from one pass.
+    One scan and one large shuffle: rows are first grouped on every column
+    (Spark groups NULL with NULL and NaN with NaN), which both counts copies
+    and, since every defect is a function of the row, lets each count be a sum
+    of group sizes. Repeated rows are combined map-side, so a hot row is not skew.
     """
     def bad(c):
         return F.col(c).isNull() | F.isnan(F.col(c)) | (F.col(c) <= 0)
 
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0))
+
     kept = ~bad(POSITIVE_COLUMNS[0]) & ~bad(POSITIVE_COLUMNS[1]) & ~bad(POSITIVE_COLUMNS[2])
-    counts = trips.groupBy("file_month").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(kept).alias("kept"),
-        F.count_if(bad("trip_distance")).alias("bad_distance"),
-        F.count_if(bad("fare_amount") | bad("total_amount")).alias("bad_amount"),
-        F.count_if(F.col("RatecodeID").isNull()).alias("missing_codes"),
-        F.count_if(F.date_format("lpep_pickup_datetime", "yyyy-MM") != F.col("file_month")).alias("outside_month"),
-        F.count_if(F.col("lpep_dropoff_datetime") < F.col("lpep_pickup_datetime")).alias("dropoff_before_pickup"))
-    dups = (trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("file_month").agg(F.sum(F.col("n") - 1).alias("duplicate_rows")))
-    return counts.join(dups, "file_month", "left").select(
-        "file_month", *[F.col(c).cast("bigint") for c in ["rows", "kept", "bad_distance", "bad_amount",
-                                                          "missing_codes", "outside_month",
-                                                          "dropoff_before_pickup"]],
-        F.coalesce("duplicate_rows", F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    distinct_rows = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_n"))
+    counts = distinct_rows.groupBy("file_month").agg(
+        F.sum("_n").alias("rows"), rows_where(kept).alias("kept"),
+        rows_where(bad("trip_distance")).alias("bad_distance"),
+        rows_where(bad("fare_amount") | bad("total_amount")).alias("bad_amount"),
+        rows_where(F.col("RatecodeID").isNull()).alias("missing_codes"),
+        rows_where(F.date_format("lpep_pickup_datetime", "yyyy-MM") != F.col("file_month")).alias("outside_month"),
+        rows_where(F.col("lpep_dropoff_datetime") < F.col("lpep_pickup_datetime")).alias("dropoff_before_pickup"),
+        F.sum(F.col("_n") - 1).alias("duplicate_rows"))
+    return counts.select("file_month", *[F.col(c).cast("bigint") for c in [
+        "rows", "kept", "bad_distance", "bad_amount", "missing_codes", "outside_month", "dropoff_before_pickup",
+        "duplicate_rows"]])
 
 
 def zone_demand_forecast(fct: DataFrame, target_month=dt.date(2025, 12, 1), zones: int = 265,
