@@ -298,8 +298,10 @@ def zone_demand_forecast(fct: DataFrame, target_month=dt.date(2025, 12, 1), zone
     recent = (fct.where(F.col("data_period") < start)
               .select(F.col("pickup_location_id"), days.alias("day"))
               .where((F.col("day") >= hist_start) & (F.col("day") < start)))
-    level = recent.groupBy("pickup_location_id").agg((F.count(F.lit(1)) / F.lit(history_days)).alias("level"))
-    per_dow = recent.groupBy(F.dayofweek("day").alias("dow")).agg(F.count(F.lit(1)).alias("n"))
+    # One pass over the trips: pickups per (zone, weekday); level and shape are sums of it.
+    zone_dow = recent.groupBy("pickup_location_id", F.dayofweek("day").alias("dow")).agg(F.count(F.lit(1)).alias("n"))
+    level = zone_dow.groupBy("pickup_location_id").agg((F.sum("n") / F.lit(history_days)).alias("level"))
+    per_dow = zone_dow.groupBy("dow").agg(F.sum("n").alias("n"))
     weekday_factor = per_dow.select("dow", (F.col("n") / (F.sum("n").over(Window.partitionBy()) / 7.0)).alias("g"))
     calendar = (fct.sparkSession.range(1, zones + 1).select(F.col("id").alias("pickup_location_id"))
                 .withColumn("day", F.explode(F.sequence(start, end))))
