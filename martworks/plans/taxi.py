@@ -229,11 +229,15 @@ def borough_daily_summary(fct: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def vendor_month_over_month(vendor_perf: DataFrame) -> DataFrame:
-    """Revenue and trips per vendor and period with the change from the calendar month before."""
-    cur = vendor_perf.select("vendor_id", "data_period", "total_revenue", "trip_count")
-    prev = vendor_perf.select("vendor_id", F.add_months("data_period", 1).alias("data_period"),
-                              F.col("total_revenue").alias("prev_revenue"))
-    out = cur.join(prev, ["vendor_id", "data_period"], "left")
+    """Revenue and trips per vendor and period with the change from the calendar month before.
+
+    The window runs over the monthly mart, one row per vendor and month; a
+    month whose previous row is not the calendar month before has no change.
+    """
+    w = Window.partitionBy("vendor_id").orderBy("data_period")
+    follows = F.add_months(F.lag("data_period").over(w), 1) == F.col("data_period")
+    out = vendor_perf.select("vendor_id", "data_period", "total_revenue", "trip_count",
+                             F.when(follows, F.lag("total_revenue").over(w)).alias("prev_revenue"))
     change = F.when(F.col("prev_revenue") != 0, F.col("total_revenue") / F.col("prev_revenue") - 1)
     return out.select("vendor_id", "data_period", "total_revenue", "trip_count", "prev_revenue",
                       change.alias("revenue_change"))
