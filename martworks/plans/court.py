@@ -27,7 +27,7 @@ from martworks.operators.documents import (
 from martworks.operators.incremental import merge_since
 from martworks.operators.quality import declared_checks, union_reports
 from martworks.operators.relational import first_per_key, select_where, spread
-from martworks.session import ship_package
+from martworks.session import materialize, ship_package
 from martworks.sources.store import completed, write_table
 from martworks.tables import read_table
 
@@ -220,7 +220,8 @@ def court_monthly_run(stored: DataFrame) -> DataFrame:
     in two months keeps its later month's row. Computed in one pass with
     :func:`passed_watermarks`; :func:`court_monthly_job` runs it month by month.
     """
-    passed = passed_watermarks(stored, "putusan_ym", "tanggal_dibacakan")
+    # The watermarks and the filter both read the case rows; parse the pages once.
+    passed = passed_watermarks(materialize(stored), "putusan_ym", "tanggal_dibacakan")
     passed = passed.withColumn("_month", F.to_date(F.concat("putusan_ym", F.lit("-01"))))
     best = first_per_key(passed, ["nomor_putusan"], [("_month", "desc")] + CASE_ORDER)
     return clean_case_fields(best).select(*CASE_COLUMNS, "ingestion_timestamp", processed_at())

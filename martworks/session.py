@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clock (all stored times are UTC wall clock),
 # adaptive execution for join strategy and skew splitting, streaming state in
@@ -92,3 +92,14 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return it read from there.
+
+    For an expensive intermediate (parsed documents) that a plan reads twice:
+    both readers then scan the checkpoint files, and a lost executor does not
+    send the work back to the parser.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
