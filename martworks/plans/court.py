@@ -524,8 +524,13 @@ def run_case_page_refetch_changes(spark, data_dir):
 
 
 def run_court_checks_report(spark, data_dir):
-    """Declared not-null and unique checks of the prepared case and ruling tables."""
-    return court_checks_report(prep_case_details(_stored(spark, data_dir)), prep_pdf_details(_texts(spark, data_dir)))
+    """Declared not-null and unique checks of the prepared case and ruling tables.
+
+    Each table is read by several checks, so it is computed once (pages parsed,
+    texts cleaned) into the checkpoint folder first.
+    """
+    return court_checks_report(materialize(prep_case_details(_stored(spark, data_dir))),
+                               materialize(prep_pdf_details(_texts(spark, data_dir))))
 
 
 def run_pdf_detail_duplicates(spark, data_dir):
