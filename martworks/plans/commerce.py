@@ -381,7 +381,9 @@ def customers_daily_replay(customers: DataFrame) -> DataFrame:
     give the watermarks, which are joined to the per-batch rows.
     """
     per_batch = first_per_key(customers, ["customer_id", "run_date"], [("updated_at", "desc")])
-    daily_max = customers.groupBy("run_date").agg(F.max("updated_at").alias("day_max"))
+    # A batch's newest row per customer holds the batch's greatest updated_at, so the
+    # batch maxima come from the reduced rows, not from a second scan of the input.
+    daily_max = per_batch.groupBy("run_date").agg(F.max("updated_at").alias("day_max"))
     w = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     marks = daily_max.select("run_date", F.max("day_max").over(w).alias("mark"))
     passed = (per_batch.join(F.broadcast(marks), "run_date")
