@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.functions import age_group, normalize_phone, tenure_status
-from martworks.operators.incremental import latest_per_key_across_batches, merge_since, upsert
+from martworks.operators.incremental import latest_per_key_across_batches, merge_since
 from martworks.operators.quality import (
     check_accepted, check_foreign_key, check_not_null, check_unique, union_reports,
 )
