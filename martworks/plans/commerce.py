@@ -205,8 +205,12 @@ def payment_behavior_per_age_segment(fct_pay: DataFrame, fct_tx: DataFrame, dim_
 
 def top_selling_products_daily(fct_tx: DataFrame, dim_prod: DataFrame, dim_cat: DataFrame) -> DataFrame:
     """Daily revenue per product with its name and category (no ranking)."""
+    return _daily_product_revenue(fct_tx, _product_categories(dim_prod, dim_cat))
+
+
+def _daily_product_revenue(fct_tx: DataFrame, lookup: DataFrame) -> DataFrame:
     lines = fct_tx.select("product_id", F.to_date("created_at").alias("snapshot_date"), "total_amount")
-    return (lines.join(_product_categories(dim_prod, dim_cat), "product_id")
+    return (lines.join(lookup, "product_id")
             .groupBy("product_id", "product_name", "category_name", "snapshot_date")
             .agg(F.sum("total_amount").alias("total_revenue"))
             .select("product_id", "product_name", "category_name", "snapshot_date", "total_revenue",
@@ -216,10 +220,10 @@ def top_selling_products_daily(fct_tx: DataFrame, dim_prod: DataFrame, dim_cat:
 def top_selling_products_daily_append(transactions: DataFrame, products: DataFrame,
                                       cut=DEFAULT_CUT) -> DataFrame:
     """A first build from batches before ``cut``, then only days after its last stored day."""
-    dp, dc = dim_products(products), dim_category(products)
-    stored = top_selling_products_daily(fct_transactions(transactions.where(F.col("run_date") < F.lit(cut))), dp, dc)
+    lookup = _product_categories(dim_products(products), dim_category(products))
+    stored = _daily_product_revenue(fct_transactions(transactions.where(F.col("run_date") < F.lit(cut))), lookup)
     last_day = high_watermark(stored, "snapshot_date")
-    new = top_selling_products_daily(fct_transactions(transactions), dp, dc)
+    new = _daily_product_revenue(fct_transactions(transactions), lookup)
     if last_day is not None:
         new = new.where(F.col("snapshot_date") > F.lit(last_day))
     return stored.unionByName(new)
