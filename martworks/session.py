@@ -101,5 +101,8 @@ def materialize(df: DataFrame) -> DataFrame:
     both readers then scan the checkpoint files, and a lost executor does not
     send the work back to the parser.
     """
-    work_root(df.sparkSession)
+    spark = df.sparkSession
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
