@@ -160,3 +160,14 @@ def test_bounded_broadcast_checks_rows_and_bytes(spark, capsys):
     assert "BroadcastExchange" in plans["fits"]
     assert "BroadcastExchange" not in plans["too_many_rows"]
     assert "BroadcastExchange" not in plans["too_many_bytes"]
+
+
+def test_materialize_reads_back_from_the_checkpoint(spark, capsys):
+    from martworks.session import materialize
+
+    df = spark.range(50).select("id", (F.col("id") * 2).alias("d"))
+    m = materialize(df)
+    m.explain()
+    plan = capsys.readouterr().out
+    assert "Range" not in plan
+    assert sorted(r["d"] for r in m.collect()) == [2 * i for i in range(50)]
