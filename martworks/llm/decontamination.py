@@ -29,12 +29,13 @@ def _hashed(rows: DataFrame, tokens: str) -> DataFrame:
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8) -> DataFrame:
-    """Pairs of a document and a benchmark item that it holds: doc_id, item_id, ``similarity``.
+    """Pairs of a document and a benchmark item that it holds: doc, doc_id, item_id, ``similarity``.
 
     Spaced-seed hashing: fixed masks over the words ignore some positions, so a mask still
     matches when a word there was replaced. Around each hit the whole item is laid over the
     document at that offset. ``similarity`` is the share of the item's words that agree at
-    their places, and pairs below ``overlap`` are left out.
+    their places, and pairs below ``overlap`` are left out. ``doc`` is the row key of the
+    document's doc_id and text.
 
     Letters A-Z compare without case. Items and documents of fewer than five words, null
     ones among them, match nothing. The item hashes are broadcast if their measured size
@@ -55,11 +56,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, overlap: floa
     same = F.aggregate(F.sequence(F.lit(0), F.size("part") - 1), F.lit(0), lambda n, k: n + F.when(
         F.get("part", k) == F.get("item_words", k + skipped), 1).otherwise(0))
     return (overlaid.join(bounded_broadcast(items), "item")
-            .select("doc_id", "item_id", (same / F.size("item_words")).alias("similarity"))
+            .select("doc", "doc_id", "item_id", (same / F.size("item_words")).alias("similarity"))
             .filter(F.col("similarity") >= overlap)
-            .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
+            .groupBy("doc", "doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
 
 
 def run_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and their similarity."""
-    return find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "similarity")

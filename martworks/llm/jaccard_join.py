@@ -181,12 +181,12 @@ def _compare_groups(width: int, percent: int) -> Callable:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: key, doc_id, ``n_shingles`` and ``component_id``.
+    """One row per document: key, doc_id, ``n_shingles``, ``component_id`` and ``component``.
 
     Two documents are linked if the shingles of ``width`` words that they share are at
     least ``percent`` % of all that either has. ``component_id`` is the smallest doc_id
     that links lead to, the document's own included. ``key`` identifies the row by its
-    doc_id and text.
+    doc_id and text, and ``component`` is a key of the component that is never null.
 
     Letters A-Z compare without case. A text of fewer words is one shingle. Documents
     without words (null, empty or blank) have no shingles and are linked with nothing.
@@ -224,10 +224,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
              .mapInArrow(_compare_groups(width, percent), "a long, b long"))
     linked = connected_components(exact)
     classes = signed.filter("band = 0").select("key", "doc_id", "n_shingles", "item").join(
-        linked.withColumnRenamed("node", "item"), "item", "left").withColumn("class", F.coalesce("component", "item"))
+        linked.select(F.col("node").alias("item"), "component"), "item", "left").withColumn(
+        "class", F.coalesce("component", "item"))
     smallest = classes.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
     return classes.join(smallest, "class", "left").select(
-        "key", "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+        "key", "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"),
+        F.coalesce("class", "key").alias("component"))
 
 
 def run_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
