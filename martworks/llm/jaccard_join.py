@@ -22,7 +22,7 @@ from martworks.session import materialize, ship_package
 from martworks.tables import read_table
 
 #: Limits of the documents, and of their shingles, that are compared with each other in one group.
-TILE_DOCS, TILE_SHINGLES = 1024, 1_000_000
+TILE_DOCS, TILE_SHINGLES = 8192, 4_000_000
 #: 64-bit words of the one-bit-per-shingle sketch that rules out pairs before the exact comparison.
 SKETCH_WORDS = 32
 
@@ -200,11 +200,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     spark = docs.sparkSession
     ship_package(spark)
     keyed = docs.select(row_key("doc_id", "text").alias("key"), "doc_id", "text")
-    signed = materialize(keyed.mapInArrow(
-        _signatures(width, percent), "key long, doc_id long, band int, n_shingles long, item long, "
-        "node long, keys array<long>"))
-    nodes = signed.filter(F.size("keys") > 0)
-    links = (nodes.select("node", F.explode("keys").alias("key")).repartitionByRange("key", "node")
+    hashed = keyed.mapInArrow(_signatures(width, percent), "key long, doc_id long, band int, n_shingles long, "
+                              "item long, node long, keys array<long>")
+    # The keys are many times larger than the rest, and cheaper to hash again than to store.
+    signed = materialize(hashed.withColumn("keys", F.size("keys")))
+    nodes = signed.filter("keys > 0")
+    links = (hashed.select("node", F.explode("keys").alias("key")).repartitionByRange("key", "node")
              .sortWithinPartitions("key", "node").mapInArrow(_link_runs, "a long, b long"))
     groups = connected_components(links)
     members = materialize(nodes.join(groups, "node").groupBy("component", "node").agg(

@@ -101,22 +101,27 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.9, min_contexts: i
         .dropDuplicates(["key"]))
     near = found.select("key", F.explode("near").alias("n")).select("key", "n.entity", "n.context", "n.terms")
     seen = near.groupBy("entity").agg(F.count_distinct("key").alias("entity_docs"))
-    pairs = (near.select("key", "entity", "context", F.explode("terms").alias("t"))
-             .withColumn("term", F.col("t.value"))
-             .groupBy("entity", "term").agg(F.count_distinct("key").alias("together"),
-                                            F.count_distinct("context").alias("contexts"))
-             .filter(F.col("contexts") >= min_contexts))
-    pairs = materialize(pairs.join(seen, "entity"))
+    everything = float(docs.agg(F.count("*").alias("n")).first()["n"])
+
+    def discloses(term_docs: str) -> Column:
+        own = F.log(everything / F.col("entity_docs"))
+        return (own > 0) & (F.log(F.col("together") * everything / (F.col("entity_docs") * F.col(term_docs)))
+                            >= disclosure * own)
+
+    beside = near.select("key", "entity", "context", F.explode("terms").alias("t")).withColumn("term", F.col("t.value"))
+    # A word beside other entities as well is at least as frequent as that, which rules out common words.
+    pairs = materialize(
+        beside.groupBy("entity", "term").agg(F.count_distinct("key").alias("together"),
+                                             F.count_distinct("context").alias("contexts"))
+        .filter(F.col("contexts") >= min_contexts).join(seen, "entity")
+        .join(beside.groupBy("term").agg(F.count_distinct("key").alias("at_least")), "term")
+        .filter(discloses("at_least")))
     wanted = bounded_broadcast(pairs.select("term").distinct())
     uses = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(NAME), F.lit(0))))
                         .alias("term")).join(wanted, "term", "left_semi")
             .groupBy("term").agg(F.count("*").alias("term_docs")))
-    everything = docs.agg(F.count("*").alias("n")).first()["n"]
-    own = F.log(F.lit(float(everything)) / F.col("entity_docs"))
-    shared = F.log(F.col("together") * F.lit(float(everything)) / (F.col("entity_docs") * F.col("term_docs")))
-    telling = pairs.join(uses, "term").filter((own > 0) & (shared >= disclosure * own)).select("entity", "term")
-    terms = (near.select("key", "entity", F.explode("terms").alias("t")).withColumn("term", F.col("t.value"))
-             .join(telling, ["entity", "term"]).groupBy("key").agg(F.array_sort(F.collect_set("t")).alias("terms")))
+    telling = pairs.join(uses, "term").filter(discloses("term_docs")).select("entity", "term")
+    terms = (beside.join(telling, ["entity", "term"]).groupBy("key").agg(F.array_sort(F.collect_set("t")).alias("terms")))
     spans = found.select("key", "entities").join(terms, "key", "left").select(
         "key", F.concat("entities", F.coalesce("terms", F.array().cast(SPAN))).alias("spans"))
     return (docs.select("doc_id", "text", key.alias("key")).join(spans, "key", "left")

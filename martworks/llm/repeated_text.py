@@ -23,7 +23,7 @@ from martworks.session import ship_package
 from martworks.tables import read_table
 
 #: Bytes hashed at a position; the smallest hash of a window is its anchor.
-GRAM = 32
+GRAM = 24
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -111,15 +111,19 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _segments(length: int) -> Callable:
-    """The text of every run with a repeated anchor: (anchor, doc, start, segment)."""
+    """The text of every run with a repeated anchor: (anchor, doc, start, segment).
+
+    Copies of a whole earlier document are passed over: all their windows occur there.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, anchors, starts, parts = [], [], [], []
             for i, data in _texts(batch):
-                if len(data) < length:
+                places = batch.column("places")[i].as_py()
+                if not places or len(data) < length or batch.column("copy")[i].as_py():
                     continue
                 found = Anchors(data, length)
-                first, end = found.runs(np.array(batch.column("places")[i].as_py()))
+                first, end = found.runs(np.array(places))
                 raw = data.tobytes()
                 parts += [raw[a: b + length - 1] for a, b in zip(first.tolist(), end.tolist())]
                 rows.append(np.full(len(first), i))
@@ -180,7 +184,9 @@ def _cut(length: int) -> Callable:
             for i, data in _texts(batch):
                 gone = np.zeros(len(data) + 1, dtype=np.int32)
                 places = batch.column("places")[i].as_py()
-                if places and len(data) >= length:
+                if batch.column("copy")[i].as_py():
+                    gone[0], gone[-1] = 1, -1
+                elif places and len(data) >= length:
                     new = {(r["start"], r["mark"]): r["new"] for r in batch.column("firsts")[i].as_py() or []}
                     for a, b in zip(*(x.tolist() for x in Anchors(data, length).runs(np.array(places)))):
                         bitmap = new and new.get((a, hashlib.blake2b(
@@ -222,14 +228,18 @@ def remove_repeated_text(docs: DataFrame, length: int = 100) -> DataFrame:
               .repartitionByRange("anchor", "doc").sortWithinPartitions("anchor")
               .mapInArrow(_repeated, "doc long, at int")
               .groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("places")))
-    segments = (rows.select("doc", "text").join(places, "doc")
-                .mapInArrow(_segments(length), "anchor long, doc long, start int, segment binary")
+    digests = rows.filter(F.octet_length("text") >= length).select("doc", F.md5("text").alias("digest"))
+    copies = (digests.join(digests.groupBy("digest").agg(F.min("doc").alias("original")), "digest")
+              .filter("doc > original").select("doc", F.lit(True).alias("copy")).distinct())
+    # Both uses of this join read the same shuffled texts.
+    marked = rows.join(places.join(copies, "doc", "left"), "doc", "left").select("doc", "doc_id", "text", "places", "copy")
+    segments = (marked.mapInArrow(_segments(length), "anchor long, doc long, start int, segment binary")
                 .groupBy("anchor", "segment").agg(F.min(F.struct("doc", "start")).alias("first")))
     firsts = (segments.select("anchor", "first.*", "segment").repartition("anchor")
               .sortWithinPartitions("anchor", "doc", "start")
               .mapInArrow(_first_windows(length), "doc long, start int, mark binary, new binary")
               .groupBy("doc").agg(F.collect_list(F.struct("start", "mark", "new")).alias("firsts")))
-    return (rows.join(places, "doc", "left").join(firsts, "doc", "left").select("doc_id", "text", "places", "firsts")
+    return (marked.join(firsts, "doc", "left").select("doc_id", "text", "places", "copy", "firsts")
             .mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
