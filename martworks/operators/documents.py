@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 # Regions an HTML parser does not read as markup.
 _INERT_REGIONS = r"(?is)<!--.*?-->|<script\b.*?</script\s*>|<style\b.*?</style\s*>"
 # An href attribute of an a element, in double, single or no quotes.
-_A_HREF = r"""(?is)<a\s[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+# Other attributes before it are passed over whole, with any ">" in their quotes.
+_VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
+_A_HREF = rf"""(?is)<a(?:\s+(?!href\s*=)[^\s=>"']+(?:\s*=\s*{_VALUE})?)*\s+href\s*=\s*({_VALUE})"""
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode the character references that occur in attribute values."""
-    out = c
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-                    ("&#x27;", "'"), ("&#34;", '"'), ("&nbsp;", " "), ("&amp;", "&")):
+    """Decode numeric character references and the named ones that occur in attribute values."""
+    def decode(text: Column, ref: Column) -> Column:
+        digits = F.regexp_replace(ref, "[&#;xX]", "")
+        code = F.when(ref.rlike("^&#[xX]"), digits).otherwise(F.conv(digits, 10, 16))
+        return F.replace(text, ref, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))
+
+    numeric = F.array_distinct(F.regexp_extract_all(c, F.lit(r"&#(?:[xX][0-9a-fA-F]{1,5}|[0-9]{1,6});"), F.lit(0)))
+    out = F.aggregate(numeric, c, decode)
+    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
+                    ("&nbsp;", " "), ("&amp;", "&")):
         out = F.replace(out, F.lit(ent), F.lit(ch))
     return out
 

@@ -8,6 +8,7 @@ gives the same table in one shuffle.
 
 from __future__ import annotations
 
+import time
 import uuid
 from functools import reduce
 
@@ -65,8 +66,9 @@ def batch_null_report(batches: DataFrame, required: list[str]) -> DataFrame:
 def merge_change_batch(spark: SparkSession, batch: DataFrame, key: str, table_root: str, run_date) -> str:
     """Daily job: stage one batch, upsert it by ``key`` into the raw table, drop the stage.
 
-    Each merge writes a new version ``table_root/version=<run_date>`` of the raw
-    table, partitioned by ``run_date``, so a row moved to a newer batch leaves
+    Each merge writes a version of its own of the raw table, named by the time of the
+    merge, which readers see once it is complete. Merging a date again, or after a
+    stopped merge, starts from the last complete version. A version is partitioned by ``run_date``, so a row moved to a newer batch leaves
     its old partition and emptied partitions simply do not exist in the new
     version. The previous version is read while the new one is written, which a
     single Parquet folder would not allow. Returns the new version's path.
@@ -77,8 +79,8 @@ def merge_change_batch(spark: SparkSession, batch: DataFrame, key: str, table_ro
     current = latest_version(spark, table_root)
     target = spark.read.parquet(current) if current else None
     merged = upsert(target, source, [key]) if target is not None else source
-    out = f"{table_root}/version={run_date}"
-    write_table(merged, out, ["run_date"], [key])
+    out = f"{table_root}/version={time.time_ns()}"
+    write_table(merged, out, ["run_date"], [key], rebalance=True)
     remove_tree(spark, stage)
     return out
 
@@ -327,7 +329,7 @@ def _upsert_job(spark, data_dir, name):
     key, _ = CHANGE_TABLES[name]
     root = new_run_dir(spark, f"raw-{name}")
     table = change_upsert_backfill(read_table(spark, data_dir, name), key)
-    write_table(table, f"{root}/{name}", ["run_date"], [key])
+    write_table(table, f"{root}/{name}", ["run_date"], [key], rebalance=True)
     return spark.read.parquet(f"{root}/{name}").select(*read_table(spark, data_dir, name).columns)
 
 
@@ -369,8 +371,10 @@ def run_change_batch_csv_export(spark, data_dir):
 
 
 def run_commerce_build_with_checks(spark, data_dir):
-    return commerce_build_with_checks(spark, *[read_table(spark, data_dir, t) for t in (
-        "customers", "transactions", "payments", "products")], new_run_dir(spark, "shop-warehouse"))
+    """Merge the change batches into current raw tables, then build and check every layer."""
+    raw = [change_upsert_backfill(read_table(spark, data_dir, t), key) for t, (key, _) in CHANGE_TABLES.items()]
+    return commerce_build_with_checks(spark, *raw, read_table(spark, data_dir, "products"),
+                                      new_run_dir(spark, "shop-warehouse"))
 
 
 def run_change_batch_null_report(spark, data_dir):

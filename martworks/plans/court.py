@@ -14,6 +14,7 @@ other rules are native Spark expressions.
 from __future__ import annotations
 
 import re
+import string
 from typing import Iterator
 
 import pandas as pd
@@ -331,12 +332,22 @@ def strip_boilerplate(text: Column, site: str = DEFAULT_SITE, mail: str = DEFAUL
     The footer rule is greedy: everything from the first disclaimer to the last
     newline after the last clerk address goes, later pages included.
     """
-    out = F.regexp_replace(text, r"(?iu)" + _spaced(WATERMARK), "")
-    out = F.regexp_replace(out, r"(?iu)" + re.escape(site), "")
-    out = F.regexp_replace(out, r"(?ius)Disclaimer\s*.*" + re.escape(mail) + r".*\n", "")
+    out = F.regexp_replace(text, r"(?iuU)" + _spaced(WATERMARK), "")
+    out = _drop_footer(F.regexp_replace(out, r"(?iu)" + re.escape(site), ""), mail)
     return F.regexp_replace(out, r"(?U)\n\s*[a-zA-Z]\s*\n", "\n")
 
 
+def _drop_footer(text: Column, mail: str) -> Column:
+    """Cut from the first disclaimer to the last newline, if the clerk's address lies between them."""
+    small = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    begin = F.instr(small, "disclaimer")
+    address = F.instr(F.substring(small, begin, F.length(small)), mail.lower())
+    end = F.length(text) - F.instr(F.reverse(text), "\n") + 1
+    whole = (begin > 0) & (address > 0) & text.contains("\n") & (end > begin + address + len(mail) - 2)
+    return F.when(whole, F.concat(F.substring(text, F.lit(1), begin - 1),
+                                  F.substring(text, end + 1, F.length(text)))).otherwise(text)
+
+
 def ruling_text(rulings: DataFrame, site: str = DEFAULT_SITE, mail: str = DEFAULT_MAIL) -> DataFrame:
     """Cleaned text of each fully decoded ruling file."""
     files = assemble_rulings(rulings).where(~F.col("failed"))
@@ -362,24 +373,31 @@ FIELD_LABELS = {
     "agama": r"Agama",
     "pekerjaan": r"Pekerjaan",
 }
-# Address: one separator character before the colon, then the shortest text up to the religion line.
-ADDRESS_PATTERN = r"(?iusU)Tempat tinggal[\s*|\w]:\s*(.*?)\s*(?=\d+\.\s*Agama|Agama)"
+
+
+def _after(text: Column, heading: str) -> Column:
+    """What follows the first match of ``heading``; NULL without one."""
+    return F.get(F.split(text, heading, 2), F.lit(1))
 
 
 def _extract(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(pattern), _finish(F.regexp_extract(text, pattern, 1)))
+    return _finish(F.get(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), F.lit(0)))
+
+
+def _address(text: Column) -> Column:
+    """The lines between the address label, with one separator before its colon, and the religion label."""
+    parts = F.split(_after(text, r"(?iuU)Tempat tinggal[\s\w*|]:"), r"(?iuU)(?:\d+\.\s*)?Agama", 2)
+    return F.when(F.size(parts) == 2, _finish(F.get(parts, F.lit(0))))
 
 
 def verdict(text: Column) -> Column:
     """First two clauses after MENGADILI (colon consumed), else after MENETAPKAN (colon kept)."""
-    main = r"(?ius)" + _spaced("MENGADILI") + r"\s*:\s*(.*?;.*?;)"
-    fallback = r"(?ius)" + _spaced("MENETAPKAN") + r"\s*(.*?;.*?;)"
-
-    def tidy(c):
-        return trim_unicode(F.regexp_replace(c, r"(?U)\s+", " "))
+    def clauses(rest: Column) -> Column:
+        two = F.concat(F.substring_index(rest, ";", 2), F.lit(";"))
+        return F.when(F.size(F.split(rest, ";")) > 2, trim_unicode(F.regexp_replace(two, r"(?U)\s+", " ")))
 
-    return (F.when(text.rlike(main), tidy(F.regexp_extract(text, main, 1)))
-            .when(text.rlike(fallback), tidy(F.regexp_extract(text, fallback, 1))))
+    return F.coalesce(clauses(_after(text, r"(?iuU)" + _spaced("MENGADILI") + r"\s*:")),
+                      clauses(_after(text, r"(?iuU)" + _spaced("MENETAPKAN"))))
 
 
 def ruling_fields(texts: DataFrame, keep=()) -> DataFrame:
@@ -388,7 +406,7 @@ def ruling_fields(texts: DataFrame, keep=()) -> DataFrame:
     return texts.select(
         "path", case_number_from_path("path").alias("nomor_putusan"), period_from_path("path").alias("putusan_ym"),
         *[_extract(t, _first_line_after(p)).alias(c) for c, p in FIELD_LABELS.items()],
-        _extract(t, ADDRESS_PATTERN).alias("tempat_tinggal"), *keep)
+        _address(t).alias("tempat_tinggal"), *keep)
 
 
 def ruling_verdict(texts: DataFrame) -> DataFrame:

@@ -21,22 +21,30 @@ COUNTERS = [snake_case(c) for c in COUNTERS_CAMEL]
 BUSINESS_TZ = "Asia/Jakarta"
 # Boundary of the incremental example: days before it form the stored table.
 DEFAULT_CUT = dt.date(2025, 1, 1)
-_NUMBER = r"^-?\d+(\.\d+)?$"
 
 
 def _counter(content: Column, name: str) -> Column:
-    """Value of counter ``name`` (snake case) in the content map, whatever the key's casing style."""
+    """JSON value of counter ``name`` (snake case) in the content map, whatever the key's casing style."""
     hits = F.map_filter(content, lambda k, v: snake_case_expr(k) == F.lit(name))
     return F.get(F.map_values(hits), 0)
 
 
+def _number(value: Column) -> Column:
+    """A JSON number, or a JSON string of digits, as a decimal; NULL for anything else."""
+    text = F.trim(F.try_variant_get(value, "$", "string"))
+    is_text = F.schema_of_variant(value) == "STRING"
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return (F.when(is_text & text.rlike(r"^\d+$"), text.try_cast("decimal(38,6)"))
+            .when(is_number, F.try_variant_get(value, "$", "decimal(38,6)")))
+
+
 def parse_snapshots(responses: DataFrame) -> DataFrame:
-    """Parse each response into the ten counter texts and a ``reject_reason``.
+    """Parse each response into the ten counters and a ``reject_reason``.
 
     Accepted: the body is a JSON object whose ``content`` is an object with all
     ten counters, each an integer, a string of digits or a fractional number.
     """
-    parsed = F.from_json("body", "content map<string,string>")
+    parsed = F.from_json("body", "content map<string,variant>")
     is_object = F.json_object_keys("body").isNotNull()
     out = responses.select("fetch_time", "status_code", is_object.alias("_object"),
                            parsed["content"].alias("_content"))
@@ -45,8 +53,8 @@ def parse_snapshots(responses: DataFrame) -> DataFrame:
     missing = F.lit(False)
     bad = F.lit(False)
     for c in COUNTERS:
-        missing = missing | F.col(f"_{c}").isNull()
-        bad = bad | ~F.trim(F.col(f"_{c}")).rlike(_NUMBER)
+        missing = missing | F.col(f"_{c}").isNull() | F.is_variant_null(F.col(f"_{c}"))
+        bad = bad | _number(F.col(f"_{c}")).isNull()
     reason = (F.when(~F.col("_object"), "not_json")
               .when(F.col("_content").isNull(), "no_content")
               .when(missing, "missing_counter")
@@ -60,7 +68,7 @@ def lending_snapshot_flatten(responses: DataFrame, tz: str = BUSINESS_TZ) -> Dat
     Fractions are truncated toward zero; values beyond 2^31 are kept (bigint).
     """
     parsed = parse_snapshots(responses)
-    typed = [F.trim(F.col(f"_{c}")).cast("decimal(38,6)").cast("bigint").alias(c) for c in COUNTERS]
+    typed = [_number(F.col(f"_{c}")).cast("bigint").alias(c) for c in COUNTERS]
     return select_where(parsed, F.col("reject_reason").isNull(),
                         [*typed, "fetch_time", business_date("fetch_time", tz).alias("data_period")])
 
@@ -176,17 +184,18 @@ def lending_flow(spark, responses: DataFrame, warehouse: str) -> dict:
     """Flatten landed responses into ``warehouse`` and extend the prepared daily series.
 
     The raw table gets every accepted response, partitioned by business day;
-    rejects go to their own table. The prepared table receives whole new days
+    rejects go to their own table, by day of the fetch. Days that are loaded again are replaced. The prepared table receives whole new days
     after its last stored day (dynamic partition overwrite, so stored days are
     never rewritten).
     """
     from martworks.sources.files import write_new_periods
-    from martworks.sources.store import path_exists, write_table
+    from martworks.sources.store import path_exists, with_day, write_table
 
     paths = {n: f"{warehouse}/{n}" for n in ("raw_lending_statistics", "lending_rejects", "prep_lending_statistics")}
     flat = lending_snapshot_flatten(responses)
-    write_table(flat, paths["raw_lending_statistics"], ["data_period"], mode="append")
-    write_table(lending_rejects(responses), paths["lending_rejects"], mode="append")
+    write_table(flat, paths["raw_lending_statistics"], ["data_period"], dynamic=True)
+    write_table(with_day(lending_rejects(responses), "fetch_time"), paths["lending_rejects"], ["fetch_time_day"],
+                dynamic=True)
     prep_path = paths["prep_lending_statistics"]
     last = high_watermark(spark.read.parquet(prep_path), "data_period") if path_exists(spark, prep_path) else None
     new = flat if last is None else flat.where(F.col("data_period") > F.lit(last))

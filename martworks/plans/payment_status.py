@@ -23,8 +23,9 @@ REQUIRED_FIELDS = ["event_id", "event_time", "payment_id", "trx_id", "status"]
 EVENT_SCHEMA = "event_id string, event_time string, payment_id string, trx_id string, status string, reason string"
 EVENT_COLUMNS = ["event_id", "event_time", "payment_id", "trx_id", "status", "reason"]
 
-# ISO-8601 date-time: local part (optional fraction) and an optional zone offset.
-_ISO = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:?\d{2})?$"
+# ISO-8601 date-time: seconds, their fraction and the zone offset (up to 18 hours) are optional.
+_ISO = (r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)"
+        r"(Z|[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?))?$")
 
 
 def parse_event_time(text: Column) -> Column:
@@ -41,11 +42,12 @@ def parse_event_time(text: Column) -> Column:
         return F.substring(local, start, length).cast("int")
 
     stamp = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2),
-                                     F.substring(local, 18, 9).cast("decimal(16,6)"))
+                                     F.when(F.length(local) < 18, F.lit("0")).otherwise(F.substring(local, 18, 9))
+                                     .cast("decimal(16,6)"))
     digits = F.regexp_replace(off, ":", "")
     sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     minutes = F.when((off == "") | (off == "Z"), F.lit(0)).otherwise(
-        sign * (F.substring(digits, 2, 2).cast("int") * 60 + F.substring(digits, 4, 2).cast("int")))
+        sign * (F.substring(digits, 2, 2).cast("int") * 60 + F.coalesce(F.substring(digits, 4, 2).try_cast("int"), F.lit(0))))
     return F.when(local != "", stamp - F.make_dt_interval(F.lit(0), F.lit(0), minutes))
 
 
@@ -58,7 +60,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     fixed = F.make_valid_utf8(text)
     parsed = F.from_json(fixed, EVENT_SCHEMA)
-    is_object = F.try_parse_json(fixed).isNotNull() & F.json_object_keys(fixed).isNotNull()
+    # One object is a one-element array once it is put in brackets, whatever keys it repeats.
+    alone = (F.json_array_length(F.concat(F.lit("["), fixed, F.lit("]"))) == 1) & fixed.rlike(r"\}\s*$")
+    is_object = F.coalesce(alone, F.lit(False)) & F.json_object_keys(fixed).isNotNull()
     out = messages.select("*", F.is_valid_utf8(text).alias("_utf8"), fixed.alias("raw"),
                           is_object.alias("_object"), parsed.alias("_e"))
     out = out.select("*", *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_time"],

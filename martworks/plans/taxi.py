@@ -285,26 +285,30 @@ def trip_data_quality_by_month(trips: DataFrame) -> DataFrame:
 
 
 def zone_demand_forecast(fct: DataFrame, target_month=dt.date(2025, 12, 1), zones: int = 265,
-                         history_days: int = 91, point: str = "median") -> DataFrame:
+                         half_life: int = 45, point: str = "median") -> DataFrame:
     """Daily pickups per zone for ``target_month`` from the periods before it.
 
-    Level: the zone's pickups over the ``history_days`` before the month, per day.
-    Shape: a weekday factor shared by all zones (pickups on that weekday over the
-    same window relative to the weekday average), which keeps sparse zones from
-    being over-fitted. Every zone 1..``zones`` and day of the month gets a row.
+    Level: the zone's pickups per day over all earlier periods; a day counts half as
+    much as one ``half_life`` days later. Shape: a weekday factor shared by all zones
+    (pickups on that weekday, weighted alike, relative to the weekday average), which
+    keeps sparse zones from being over-fitted. Every zone 1..``zones`` and day of the month gets a row.
     The point forecast is the Poisson median of that rate (``point="median"``),
     which minimises absolute error on sparse daily counts, or the rate itself.
     """
     start = F.lit(str(target_month)).cast("date")
     end = F.date_sub(F.add_months(start, 1), 1)
-    hist_start = F.date_sub(start, history_days)
     days = (F.to_date("lpep_pickup_datetime"))
     recent = (fct.where(F.col("data_period") < start)
-              .select(F.col("pickup_location_id"), days.alias("day"))
-              .where((F.col("day") >= hist_start) & (F.col("day") < start)))
+              .select("pickup_location_id", "data_period", days.alias("day")).where(F.col("day") < start))
+    fade = 0.5 ** (1 / half_life)
+    weight = F.pow(F.lit(fade), F.date_diff(start, F.col("day")))
     # One pass over the trips: pickups per (zone, weekday); level and shape are sums of it.
-    zone_dow = recent.groupBy("pickup_location_id", F.dayofweek("day").alias("dow")).agg(F.count(F.lit(1)).alias("n"))
-    level = zone_dow.groupBy("pickup_location_id").agg((F.sum("n") / F.lit(history_days)).alias("level"))
+    zone_dow = recent.groupBy("pickup_location_id", F.dayofweek("day").alias("dow")).agg(
+        F.sum(weight).alias("n"), F.min("data_period").alias("since"))
+    # The summed weights of all days since the first period.
+    all_days = fade * (1 - F.pow(F.lit(fade), F.date_diff(start, F.min("since").over(Window.partitionBy())))) / (1 - fade)
+    zone_dow = zone_dow.withColumn("days", all_days)
+    level = zone_dow.groupBy("pickup_location_id").agg((F.sum("n") / F.first("days")).alias("level"))
     per_dow = zone_dow.groupBy("dow").agg(F.sum("n").alias("n"))
     weekday_factor = per_dow.select("dow", (F.col("n") / (F.sum("n").over(Window.partitionBy()) / 7.0)).alias("g"))
     calendar = (fct.sparkSession.range(1, zones + 1).select(F.col("id").alias("pickup_location_id"))
@@ -416,9 +420,11 @@ def taxi_monthly_run(spark: SparkSession, trips: DataFrame, zones: DataFrame, in
     link = dataset_month_link(latest).where(F.col("month") == month)
     if link.limit(1).count() == 0:
         reject = spark.createDataFrame([(month, "no_link", str(run_date))], "month string, reason string, run_date string")
-        write_table(reject, f"{warehouse}/rejects/taxi_links", mode="append")
+        write_table(reject, f"{warehouse}/rejects/taxi_links", ["run_date"], dynamic=True)
         return _empty_zone_mart(spark)
     staged = taxi_month_clean(trips.where(F.col("file_month") == month))
+    if staged.isEmpty():
+        return _empty_zone_mart(spark)
     write_table(staged, f"{warehouse}/staging/trips", ["data_period"], dynamic=True)
     raw = taxi_month_load(spark.read.parquet(f"{warehouse}/staging/trips").where(F.col("data_period") == F.lit(period)),
                           run_date)
