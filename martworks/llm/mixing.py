@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.llm.rows import WORD, let, row_key, stratum
+from martworks.operators.relational import bounded_broadcast
 from martworks.session import materialize
 from martworks.tables import read_table
 
@@ -105,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     targets = source_targets(sources.drop("_keys"), weights, max_repeat)
     rates = targets.join(sources.select("_stratum", "_keys"), "_stratum").withColumn(
         "_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-    planned = rows.join(rates, "_stratum").withColumn("_whole", F.floor("_rate").cast("int"))
+    planned = rows.join(bounded_broadcast(rates), "_stratum").withColumn("_whole", F.floor("_rate").cast("int"))
     groups = F.ceil(F.col("_keys") / FAN_IN)
     items = planned.filter("words > 0 and _rate > _whole").select(
         "_stratum", F.pmod(F.xxhash64(F.lit(seed), "key"), groups).alias("_group"), "key",
