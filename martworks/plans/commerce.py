@@ -53,10 +53,10 @@ def prep_customers(customers: DataFrame) -> DataFrame:
 
 
 def prep_transactions(transactions: DataFrame) -> DataFrame:
-    """Raw transactions with ``trx_id`` renamed ``transaction_id``."""
+    """Raw transactions with ``trx_id`` renamed ``transaction_id``; a quantity that is no number is NULL."""
     return transactions.select(
         F.col("trx_id").alias("transaction_id"), "customer_id", "product_id", "unit_price",
-        F.col("quantity").cast("bigint").alias("quantity"), "total_amount", "created_at", "updated_at",
+        F.col("quantity").try_cast("bigint").alias("quantity"), "total_amount", "created_at", "updated_at",
         "run_date")
 
 
@@ -67,9 +67,9 @@ def prep_payments(payments: DataFrame) -> DataFrame:
 
 
 def prep_products(products: DataFrame) -> DataFrame:
-    """The product list with its seven declared columns."""
+    """The product list with its seven declared columns; a price that is no number is NULL."""
     return products.select("product_id", "product_name", "category_id", "category_name",
-                           F.col("price").cast("double").alias("price"), "created_at", "updated_at")
+                           F.col("price").try_cast("double").alias("price"), "created_at", "updated_at")
 
 
 # ---------------------------------------------------------------- core layer

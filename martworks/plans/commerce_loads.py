@@ -8,6 +8,7 @@ gives the same table in one shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from functools import reduce
@@ -219,8 +220,11 @@ CSV_OPTIONS = {
 
 
 def write_batches_csv(batches: DataFrame, path: str) -> None:
-    """One CSV folder per run_date (``run_date=<date>``), replacing that date on rerun."""
-    (batches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+    """One CSV folder per run_date (``run_date=<date>``), replacing that date on rerun.
+
+    Rows are regrouped by date first, so a date gets about one file, not one per task.
+    """
+    (batches.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
      .option("emptyValue", '""')
      .partitionBy("run_date").csv(path))
 
@@ -358,6 +362,9 @@ def run_type_by_suffix(spark, data_dir):
 
 
 def run_operational_db_load(spark, data_dir, url: str | None = None):
+    """Load the current rows into the database at ``url``; a local session may use one in memory."""
+    if url is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("give the url of a database that all executors reach")
     url = url or f"jdbc:derby:memory:martworks_{uuid.uuid4().hex[:10]};create=true"
     return operational_db_load(spark, *[read_table(spark, data_dir, t) for t in ("customers", "transactions",
                                                                                  "payments")], url)
@@ -390,11 +397,20 @@ def commerce_daily_run(spark: SparkSession, operational: dict, products: DataFra
                        warehouse: str) -> DataFrame:
     """One day of the shop flow: extract the change window, upsert the raw tables, build and check the models.
 
+    Returns the check report of the layered build.
+    """
+    raw = merge_change_window(spark, operational, start, end, warehouse)
+    return commerce_build_with_checks(spark, raw["customers"], raw["transactions"], raw["payments"], products,
+                                      f"{warehouse}/models")
+
+
+def merge_change_window(spark: SparkSession, operational: dict, start, end, warehouse: str) -> dict:
+    """Merge the rows changed in a window into the raw tables, and return those by name.
+
     ``operational`` maps customers, transactions and payments to DataFrames of
     the operational tables (a JDBC source in production). Each table's rows
     with ``start <= updated_at < end`` become the batch of run date ``end``;
-    the raw tables are versioned folders under ``warehouse/raw``. Returns the
-    check report of the layered build.
+    the raw tables are versioned folders under ``warehouse/raw``.
     """
     from martworks.sources.files import extract_changes
 
@@ -406,5 +422,17 @@ def commerce_daily_run(spark: SparkSession, operational: dict, products: DataFra
         root = f"{warehouse}/raw/{name}"
         merge_change_batch(spark, batch, key, root, end.date().isoformat())
         raw[name] = spark.read.parquet(latest_version(spark, root)).select(*columns, "run_date")
-    return commerce_build_with_checks(spark, raw["customers"], raw["transactions"], raw["payments"], products,
-                                      f"{warehouse}/models")
+    return raw
+
+
+def run_commerce_daily_run(spark, data_dir):
+    """Store the shop's history, then run its newest day on top: extract, merge, build and check every layer."""
+    operational = {name: change_upsert_backfill(read_table(spark, data_dir, name), key)
+                   for name, (key, _) in CHANGE_TABLES.items()}
+    newest = max((t for df in operational.values() if (t := df.agg(F.max("updated_at")).first()[0])),
+                 default=dt.datetime(1970, 1, 1))
+    day = dt.datetime.combine(newest.date(), dt.time())
+    warehouse = new_run_dir(spark, "shop-daily")
+    merge_change_window(spark, operational, dt.datetime(1900, 1, 1), day, warehouse)
+    return commerce_daily_run(spark, operational, read_table(spark, data_dir, "products"),
+                              day, day + dt.timedelta(days=1), warehouse)

@@ -28,7 +28,7 @@ from martworks.operators.documents import (
 from martworks.operators.incremental import merge_since
 from martworks.operators.quality import declared_checks, union_reports
 from martworks.operators.relational import first_per_key, select_where, spread
-from martworks.session import materialize, ship_package
+from martworks.session import materialize, new_run_dir, ship_package
 from martworks.sources.store import completed, write_table
 from martworks.tables import read_table
 
@@ -111,7 +111,7 @@ def listing_case_links(listing: DataFrame) -> DataFrame:
     ship_package(listing.sparkSession)
     latest = first_per_key(listing.select("page", "saved_at", "html"), ["page"], [("saved_at", "desc")])
     valid = latest.where(contains_marker(F.col("html"), BLOCK_MARKERS).isNull())
-    return spread(valid.select("page", "html")).mapInPandas(_listing_links, "page bigint, position int, link string")
+    return valid.select("page", "html").mapInPandas(_listing_links, "page bigint, position int, link string")
 
 
 def pending_listing_pages(listing: DataFrame, base: str = DEFAULT_LISTING_BASE, n: int = 0) -> DataFrame:
@@ -610,3 +610,12 @@ def court_flow(spark: SparkSession, case_pages: DataFrame, rulings: DataFrame, w
     write_table(court_rejects(parsed, rulings).withColumn("recorded_at", F.current_timestamp()),
                 paths["rejects"], mode="append")
     return paths
+
+
+def run_court_case_load(spark, data_dir):
+    """Store cases, rulings and rejects of all pages and texts; returns the stored prepared cases."""
+    from martworks.sources.store import latest_version
+
+    paths = court_flow(spark, read_table(spark, data_dir, "case_pages"), read_table(spark, data_dir, "rulings"),
+                       new_run_dir(spark, "court"))
+    return spark.read.parquet(latest_version(spark, paths["prep_case_details"]))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martworks.functions import business_date, snake_case, snake_case_expr
 from martworks.operators.quality import check_not_null
 from martworks.operators.relational import first_per_key, high_watermark, select_where
+from martworks.session import new_run_dir
 from martworks.tables import read_table
 
 # The ten counters of a response's ``content`` object, as the API names them.
@@ -201,3 +202,9 @@ def lending_flow(spark, responses: DataFrame, warehouse: str) -> dict:
     new = flat if last is None else flat.where(F.col("data_period") > F.lit(last))
     write_new_periods(new.withColumn("processed_at", F.current_timestamp()), prep_path, "data_period")
     return paths
+
+
+def run_lending_daily_load(spark, data_dir):
+    """Store all landed responses, their rejects and the prepared daily series; returns the stored series."""
+    paths = lending_flow(spark, read_table(spark, data_dir, "lending_responses"), new_run_dir(spark, "lending"))
+    return spark.read.parquet(paths["prep_lending_statistics"])

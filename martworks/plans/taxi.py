@@ -109,15 +109,15 @@ def taxi_month_load(clean: DataFrame, run_date=DEFAULT_RUN_DATE, enforce_require
 
 
 def prep_trips(raw: DataFrame, data_period=None) -> DataFrame:
-    """Prepared trips of one period (all when ``data_period`` is None), codes renamed."""
+    """Prepared trips of one period (all when ``data_period`` is None), codes renamed; a code that is no number is NULL."""
     src = raw if data_period is None else raw.where(F.col("data_period") == _period(data_period))
     return src.select(
-        F.col("vendor_id").cast("bigint"), "lpep_pickup_datetime", "lpep_dropoff_datetime",
-        F.col("ratecode_id").cast("bigint"), F.col("pu_location_id").cast("bigint").alias("pickup_location_id"),
-        F.col("do_location_id").cast("bigint").alias("dropoff_location_id"),
-        F.col("passenger_count").cast("bigint"), "trip_distance", "fare_amount", "extra", "mta_tax",
+        F.col("vendor_id").try_cast("bigint").alias("vendor_id"), "lpep_pickup_datetime", "lpep_dropoff_datetime",
+        F.col("ratecode_id").try_cast("bigint").alias("ratecode_id"), F.col("pu_location_id").try_cast("bigint").alias("pickup_location_id"),
+        F.col("do_location_id").try_cast("bigint").alias("dropoff_location_id"),
+        F.col("passenger_count").try_cast("bigint").alias("passenger_count"), "trip_distance", "fare_amount", "extra", "mta_tax",
         "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
-        F.col("payment_type").cast("bigint").alias("payment_id"), F.col("trip_type").cast("bigint").alias("trip_id"),
+        F.col("payment_type").try_cast("bigint").alias("payment_id"), F.col("trip_type").try_cast("bigint").alias("trip_id"),
         "congestion_surcharge", "cbd_congestion_fee", "data_period", "run_date")
 
 

@@ -206,3 +206,9 @@ def test_checks_report_counts_planted_faults(spark, sf001):
     want_dupes = pdf.groupBy("nomor_putusan").count().where("count > 1 AND nomor_putusan IS NOT NULL").count()
     assert rep[("prep_pdf_details", "nomor_putusan", "unique")] == want_dupes
     assert len(rep) == 12 + 1 + 4 + 1
+
+
+def test_stored_cases_are_one_per_number(spark, sf001):
+    stored = court.run_court_case_load(spark, sf001)
+    numbers = court.run_prep_case_details(spark, sf001).select("nomor_putusan").distinct()
+    assert stored.count() == numbers.count() == stored.join(numbers, "nomor_putusan", "left_semi").count()

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from martworks.plans import lending
+from martworks.tables import read_table
 
 CAMEL = lending.COUNTERS_CAMEL
 
@@ -82,3 +83,9 @@ def test_counter_anomalies_report_each_fallen_counter(spark):
                  for r in lending.lending_counter_anomalies(lending.lending_snapshot_flatten(df)).collect())
     assert got == [(2, "disburse_amount_total", 90, 100, 10), (3, "borrower_count_total", 55, 60, 5),
                    (3, "lender_count_total", 8, 9, 1)]
+
+
+def test_stored_series_equals_the_prepared_view(spark, sf001):
+    stored = lending.run_lending_daily_load(spark, sf001)
+    want = lending.lending_snapshot_flatten(read_table(spark, sf001, "lending_responses"))
+    assert sorted(map(str, stored.select(*want.columns).collect())) == sorted(map(str, want.collect()))

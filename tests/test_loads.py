@@ -8,8 +8,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from martworks.plans import commerce as shop
 from martworks.plans import commerce_loads as loads
-from martworks.sources.jdbc import create_table_ddl, type_by_suffix_rows
+from martworks.sources.jdbc import create_table_ddl, probe_query, type_by_suffix_rows
 from martworks.tables import read_table
 from tests.conftest import rows_of
 
@@ -103,3 +104,39 @@ def test_daily_run_extracts_and_builds(spark, sf001, tmp_path):
     assert report and {r["layer"] for r in report} <= {"preparation", "core", "mart"}
     raw = spark.read.parquet(loads.latest_version(spark, str(tmp_path / "wh" / "raw" / "customers")))
     assert raw.where("run_date <> '2025-06-02'").count() == 0
+
+
+def test_daily_run_on_top_of_the_history_equals_one_merge(spark, sf001):
+    report = loads.run_commerce_daily_run(spark, sf001).collect()
+    once = loads.run_commerce_build_with_checks(spark, sf001).collect()
+    assert sorted(map(tuple, report)) == sorted(map(tuple, once)) and "preparation" in {r["layer"] for r in report}
+
+
+def test_merging_a_window_twice_leaves_the_raw_table(spark, sf001, tmp_path):
+    tables = {n: loads.change_upsert_backfill(read_table(spark, sf001, n), k) for n, (k, _) in loads.CHANGE_TABLES.items()}
+    window = dt.datetime(2025, 1, 1), dt.datetime(2025, 3, 1)
+    first, again = (sorted(map(str, loads.merge_change_window(spark, tables, *window, str(tmp_path))["customers"].collect()))
+                    for _ in range(2))
+    assert first and first == again
+
+
+def test_build_reaches_the_marts_on_clean_rows(spark, sf001, tmp_path):
+    raw = {n: loads.change_upsert_backfill(read_table(spark, sf001, n), k).na.drop()
+           for n, (k, _) in loads.CHANGE_TABLES.items()}
+    raw["payments"] = raw["payments"].withColumn("payment_method", F.upper(F.trim("payment_method")))
+    products = read_table(spark, sf001, "products").dropDuplicates(["product_id"]).withColumn(
+        "category_name", F.col("category_id"))  # one name per category
+    report = loads.commerce_build_with_checks(spark, *raw.values(), products, str(tmp_path / "wh")).collect()
+    assert [r for r in report if r["failures"]] == []
+    assert {r["layer"] for r in report} == {"preparation", "core", "mart"}
+
+
+def test_statements_suit_the_database(spark):
+    assert probe_query("jdbc:postgresql://db/shop") == "SELECT 1 AS one"
+    assert probe_query("jdbc:derby:memory:x").endswith("SYSIBM.SYSDUMMY1")
+
+
+def test_prepared_views_turn_unreadable_numbers_into_null(spark, sf001):
+    for table, column, prepare in (("transactions", "quantity", shop.prep_transactions), ("products", "price", shop.prep_products)):
+        rows = read_table(spark, sf001, table).limit(1).withColumn(column, F.lit("x"))  # "x" is made up for the test
+        assert prepare(rows).first()[column] is None
