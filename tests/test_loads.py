@@ -12,7 +12,7 @@ from martworks.plans import commerce as shop
 from martworks.plans import commerce_loads as loads
 from martworks.sources.jdbc import create_table_ddl, probe_query, type_by_suffix_rows
 from martworks.tables import read_table
-from tests.conftest import rows_of
+from tests.conftest import data_root, rows_of
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -120,6 +120,18 @@ def test_merging_a_window_twice_leaves_the_raw_table(spark, sf001, tmp_path):
     assert first and first == again
 
 
+def test_build_reaches_the_marts_on_clean_rows(spark, tmp_path):
+    smallest = f"{data_root()}/sf0.001"
+    raw = {n: loads.change_upsert_backfill(read_table(spark, smallest, n), k).na.drop()
+           for n, (k, _) in loads.CHANGE_TABLES.items()}
+    raw["payments"] = raw["payments"].withColumn("payment_method", F.upper(F.trim("payment_method")))
+    products = read_table(spark, smallest, "products").dropDuplicates(["product_id"]).withColumn(
+        "category_name", F.col("category_id"))  # one name per category
+    report = loads.commerce_build_with_checks(spark, *raw.values(), products, str(tmp_path / "wh")).collect()
+    assert [r for r in report if r["failures"]] == []
+    assert {r["layer"] for r in report} == {"preparation", "core", "mart"}
+
+
 def test_statements_suit_the_database(spark):
     assert probe_query("jdbc:postgresql://db/shop") == "SELECT 1 AS one"
     assert probe_query("jdbc:derby:memory:x").endswith("SYSIBM.SYSDUMMY1")
