@@ -91,13 +91,22 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return RangeHash(data, lower=True)(first, last), np.searchsorted(first, offsets)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``width`` words; a shorter text is one run."""
     if len(words) == 0:
         return words
     width = min(width, len(words))
     n = len(words) - width + 1
+    places = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
     h = np.full(n, width, dtype=np.uint64)
     for k in range(width):
-        h = mix(h * np.uint64(_BASE) + words[k: k + n])
-    return np.unique(h)
+        h += words[k: k + n] * places[k]
+    return distinct(mix(h))

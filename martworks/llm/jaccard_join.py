@@ -23,8 +23,8 @@ from martworks.tables import read_table
 
 #: Limits of the documents, and of their shingles, that are compared with each other in one group.
 TILE_DOCS, TILE_SHINGLES = 8192, 4_000_000
-#: 64-bit words of the one-bit-per-shingle sketch that rules out pairs before the exact comparison.
-SKETCH_WORDS = 32
+#: Bits of the smallest parity sketch that rules out pairs before the exact comparison.
+LEAST_BITS = 512
 
 
 def _bands() -> np.ndarray:
@@ -50,6 +50,7 @@ def band_keys(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndar
     # Twice the share of blocks that are empty for the smallest sets of a band.
     spare = 2 * np.exp(-percent / (100 - percent) / 1.5)
     own = int(np.searchsorted(_FIRST, n, "right")) - 1
+    spread = [mix(shingles)]
     for band in (own, own - 1):
         if band < 0 or (band < own and -(-n * percent // 100) >= _FIRST[band + 1]):
             continue
@@ -59,11 +60,14 @@ def band_keys(shingles: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndar
         blocks = most + 1 + int(most * spare)
         keys = []
         for attempt in range(64):
-            h = mix(shingles + np.uint64(attempt))
+            if attempt == len(spread):
+                spread.append(mix(shingles + np.uint64(attempt)))
+            h = spread[attempt]
             block = ((h >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-            order = np.argsort(block, kind="stable")
+            # Small numbers are sorted by radix, in linear time.
+            order = np.argsort(block.astype(np.uint16) if blocks < 2**16 else block, kind="stable")
             block, h = block[order], h[order]
-            cut = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks + 1)))
+            cut = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
             keys.append(mix(np.bitwise_xor.reduceat(h, cut) + mix(block[cut] + np.uint64((attempt << 8 | band) << 40))))
             if blocks - len(cut) < blocks - most:
                 break
@@ -130,33 +134,48 @@ def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(np.array([key]), np.array([leader]))
 
 
+def _parity_sketches(sets: list[np.ndarray], bits: int) -> np.ndarray:
+    """One row of ``bits`` bits per set: the parity of the shingles that fall on each bit."""
+    rows = [np.packbits(np.bincount((x % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1)
+            for x in sets]
+    return np.stack(rows).view(np.uint64)
+
+
 def linked_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Pairs of sets with intersection/union of at least ``percent`` / 100 that connect all linked ones.
 
-    A pair is skipped if earlier pairs connect it already.
+    A pair is skipped if earlier pairs connect it already. Sets are taken by size. Their
+    parity sketches have at least two bits per shingle, so that the number of differing
+    bits, which is never above the number of differing shingles, rules out most pairs.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
     top = np.arange(len(sets))
-    if len(sets) > 2:
-        sketch = np.zeros((len(sets), SKETCH_WORDS * 64), dtype=bool)
-        for k, i in enumerate(order):
-            sketch[k] = np.bincount(sets[i] % np.uint64(SKETCH_WORDS * 64), minlength=SKETCH_WORDS * 64) & 1
-        sketch = np.packbits(sketch, axis=1).view(np.uint64)
-    for k in range(len(order)):
-        end = int(np.searchsorted(sizes, sizes[k] * 100 // percent, "right"))
-        near = np.arange(k + 1, end)
-        if len(sets) > 2:
+    # Shingles are numbered, so that one set's can be marked and counted in the others.
+    known, numbers = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    members = np.split(numbers, np.cumsum(sizes)[:-1])
+    held = np.zeros(len(known), dtype=bool)
+    first, bits = 0, LEAST_BITS
+    while first < len(sets):
+        stop = int(np.searchsorted(sizes, bits // 2, "right"))
+        if stop > first:
+            reach = int(np.searchsorted(sizes, sizes[stop - 1] * 100 // percent, "right"))
+            sketch = _parity_sketches([sets[i] for i in order[first:reach]], bits)
+        for k in range(first, stop):
+            near = np.arange(k + 1, int(np.searchsorted(sizes, sizes[k] * 100 // percent, "right")))
             near = near[top[near] != top[k]]
-            apart = np.bitwise_count(sketch[near] ^ sketch[k]).sum(axis=1, dtype=np.int64)
+            apart = np.bitwise_count(sketch[near - first] ^ sketch[k - first]).sum(axis=1, dtype=np.int64)
             near = near[apart * (100 + percent) <= (sizes[near] + sizes[k]) * (100 - percent)]
-        for j in near:
-            if top[j] == top[k]:
-                continue
-            both = len(np.intersect1d(sets[order[k]], sets[order[j]], assume_unique=True))
-            if 100 * both >= percent * (sizes[k] + sizes[j] - both):
-                top[top == top[j]] = top[k]
-                yield order[k], order[j]
+            held[members[k]] = True
+            for j in near:
+                if top[j] == top[k]:
+                    continue
+                both = np.count_nonzero(held[members[j]])
+                if 100 * both >= percent * (sizes[k] + sizes[j] - both):
+                    top[top == top[j]] = top[k]
+                    yield order[k], order[j]
+            held[members[k]] = False
+        first, bits = stop, bits * 8
 
 
 def _compare_groups(width: int, percent: int) -> Callable:
@@ -202,10 +221,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     keyed = docs.select(row_key("doc_id", "text").alias("key"), "doc_id", "text")
     hashed = keyed.mapInArrow(_signatures(width, percent), "key long, doc_id long, band int, n_shingles long, "
                               "item long, node long, keys array<long>")
-    # The keys are many times larger than the rest, and cheaper to hash again than to store.
-    signed = materialize(hashed.withColumn("keys", F.size("keys")))
-    nodes = signed.filter("keys > 0")
-    links = (hashed.select("node", F.explode("keys").alias("key")).repartitionByRange("key", "node")
+    signed = materialize(hashed)
+    nodes = signed.filter(F.size("keys") > 0)
+    links = (signed.select("node", F.explode("keys").alias("key")).repartitionByRange("key", "node")
              .sortWithinPartitions("key", "node").mapInArrow(_link_runs, "a long, b long"))
     groups = connected_components(links)
     members = materialize(nodes.join(groups, "node").groupBy("component", "node").agg(
