@@ -41,6 +41,13 @@ class _Node:
         return node is other
 
 
+def _is_marked(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a name or a setting says that the element is hidden or surrounds the article."""
+    names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+    hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
+    return hidden or bool(names and MARKS.search(names))
+
+
 class _Page(HTMLParser):
     """Blocks of text of a page, each with the element that holds it."""
 
@@ -50,12 +57,13 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[_Node, str, int]] = []
         self._parts: list[str] = []
         self._links = self._in_link = 0
+        self._skipped = False
 
     def flush(self) -> None:
         text = " ".join("".join(self._parts).split())
-        if text and not self.node.dropped:
+        if text and not self.node.dropped and not self._skipped:
             self.blocks.append((self.node, text, self._links))
-        self._parts, self._links = [], 0
+        self._parts, self._links, self._skipped = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -64,13 +72,12 @@ class _Page(HTMLParser):
             self._in_link = 1
         elif tag in CONTAINERS:
             self.flush()
-            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
             outer_header = tag == "header" and not self._within("article", "main")
-            marked = tag not in ("html", "body", "main", "article") and bool(names and MARKS.search(names))
-            self.node = _Node(tag, self.node, self.node.dropped or tag in DROPPED or outer_header or marked or hidden)
+            marked = tag not in ("html", "body", "main", "article") and _is_marked(attrs)
+            self.node = _Node(tag, self.node, self.node.dropped or tag in DROPPED or outer_header or marked)
         elif tag in BREAKS:
             self.flush()
+            self._skipped = _is_marked(attrs)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

@@ -84,6 +84,28 @@ def test_similar_documents_match_brute_force(spark, width, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {d: (len(sets[d]), top[d]) for d in sets}
 
 
+def test_linked_sets_match_brute_force():
+    """Sets of very different sizes, so that sketches of several sizes are used."""
+    rng = np.random.default_rng(1)
+    for _ in range(10):
+        sets = [np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)) for n in (1, 5, 40, 300, 3000)]
+        for _ in range(30):
+            part = sets[rng.integers(len(sets))]
+            part = part[rng.random(len(part)) >= rng.choice([0, 0.05, 0.12, 0.2])]
+            sets.append(np.unique(np.append(part, rng.integers(0, 2**63, 1 + len(part) // 20, dtype=np.uint64))))
+        want = {(i, j) for i in range(len(sets)) for j in range(i)
+                if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))}
+        got = {(max(p), min(p)) for p in jaccard_join.linked_pairs(sets, 80)}
+        classes = []
+        for pairs in (want, got):
+            top = list(range(len(sets)))
+            for a, b in pairs:
+                a, b = top[a], top[b]
+                top = [min(a, b) if t in (a, b) else t for t in top]
+            classes.append(top)
+        assert want and got <= want and classes[0] == classes[1]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(90, 5)))]
@@ -164,6 +186,6 @@ def test_words_that_reveal_an_address_are_found(spark):
 def test_article_text():
     html = ("<html><head><title>t</title></head><body><nav><a href='/'>home</a></nav><div class='sidebar'>side, text, here</div>"
             "<article><h1>Head&nbsp;line</h1><p>One,  two &amp; three<br>four<p>Second, longer paragraph, with commas."
-            "<div class='comments'><p>A reader, comments, at length, on this.</p></div></article><footer>foot</footer>")
+            "<p class='advert'>Buy this, now.</p><div class='comments'><p>A reader, comments, at length, on this.</p></div></article><footer>foot</footer>")
     assert html_text.main_text(html) == "Head line\nOne, two & three four\nSecond, longer paragraph, with commas."
     assert html_text.main_text(None) == html_text.main_text("") == ""
