@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -132,6 +133,13 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert {(r["doc_id"], r["item_id"], r["similarity"]) for r in got} == {(0, 7, 1.0), (1, 7, 0.9)}
 
 
+def test_seeds_outlast_every_change_of_a_fifth_of_the_words():
+    for n in range(5, 21):
+        placed = [{at + k for k in mask} for mask in decontamination.SEEDS for at in range(n - mask[-1])]
+        for changed in itertools.combinations(range(n), n // 5):
+            assert any(p.isdisjoint(changed) for p in placed), (n, changed)
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(5)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
