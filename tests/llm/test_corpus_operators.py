@@ -140,6 +140,28 @@ def test_seeds_outlast_every_change_of_a_fifth_of_the_words():
             assert any(p.isdisjoint(changed) for p in placed), (n, changed)
 
 
+def test_benchmark_passages_survive_added_words_and_partial_quotes(spark):
+    item = [f"w{i}" for i in range(40)]
+    short = [f"s{i}" for i in range(15)]
+    five = [f"f{i}" for i in range(5)]
+    around = [f"x{i}" for i in range(30)]
+    texts = {
+        "replaced": [w if i not in (3, 7, 11) else "other" for i, w in enumerate(short)],
+        "added": around + short[:7] + ["more"] + short[7:] + around,
+        "left out": around + [w for i, w in enumerate(short) if i not in (3, 7, 11)],
+        "quoted": around + item[20:34] + around,
+        "short": five[:2] + five[3:],
+        "too little": around + item[20:30] + around,
+        "too many changes": [w if i % 3 else "other" for i, w in enumerate(item)],
+        "out of order": short[8:] + around + short[:8],
+    }
+    docs = spark.createDataFrame([(name, " ".join(t)) for name, t in texts.items()], "doc_id string, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short)), (3, " ".join(five))], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontamination.find_benchmark_passages(docs, benchmark).collect()}
+    assert got == {("replaced", 2): 0.8, ("added", 2): pytest.approx(14 / 15), ("left out", 2): 0.8,
+                   ("quoted", 1): pytest.approx(14 / 17), ("short", 3): 0.8}
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(5)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
