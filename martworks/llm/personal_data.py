@@ -79,16 +79,32 @@ def _nearby_terms(text: Column, entities: Column, reach: int) -> Column:
     return F.transform(entities, near)
 
 
+def _terms(text: Column) -> Column:
+    """The distinct words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(NAME), F.lit(0))), F.lower))
+
+
+def _term_spans(text: Column, terms: Column, entities: Column) -> Column:
+    """Every place of one of the ``terms`` that is in no entity."""
+    places = match_spans(text, NAME, "term", lambda v: F.array_contains(terms, F.lower(v)))
+    free = F.filter(places, lambda t: ~F.exists(entities, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
+    return F.transform(free, lambda t: t.withField("value", F.lower(t["value"])))
+
+
 def find_personal_data(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 3, reach: int = 40) -> DataFrame:
     """One row per document: doc_id, text and ``spans`` of personal data in it.
 
     Patterns find the protected entities: e-mail and IP addresses, card and phone numbers.
-    A word near an entity can reveal it as well, such as a name beside an address. Over
-    the whole corpus, the pointwise mutual information of word and entity, divided by the
-    entity's own information, says how much of the entity the word discloses: 1 if the
-    word occurs nowhere else. Words at or above ``disclosure`` are reported as ``term``
-    beside their entity, if they accompany it in ``min_contexts`` different surroundings,
-    so copies of one document prove nothing.
+    A word can reveal an entity as well, such as the name of its owner. Over the whole
+    corpus, the pointwise mutual information of word and entity, divided by the entity's
+    own information, says how much of the entity the word discloses: 1 if the word occurs
+    in no document without it. Words at or above ``disclosure`` are reported as ``term``
+    wherever they stand, also in documents without the entity.
+
+    Copies of one document prove nothing, so a word must accompany the entity in
+    ``min_contexts`` different surroundings, which are the words within ``reach`` characters
+    of the entity. Every mention counts for the words in its surroundings; for the other
+    words of a document its mentions count once.
 
     A null or empty text has no spans. Equal rows get equal results. Other columns are ignored.
     """
@@ -97,35 +113,44 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.9, min_contexts: i
     found = materialize(
         docs.select(key.alias("key"), text.alias("text"), _entity_spans(text).alias("entities"))
         .filter(F.size("entities") > 0)
-        .select("key", "entities", _nearby_terms(F.col("text"), F.col("entities"), reach).alias("near"))
+        .select("key", "entities", _terms(F.col("text")).alias("words"),
+                _nearby_terms(F.col("text"), F.col("entities"), reach).alias("near"))
         .dropDuplicates(["key"]))
     near = found.select("key", F.explode("near").alias("n")).select("key", "n.entity", "n.context", "n.terms")
-    seen = near.groupBy("entity").agg(F.count_distinct("key").alias("entity_docs"))
     everything = float(docs.agg(F.count("*").alias("n")).first()["n"])
-
-    def discloses(term_docs: str) -> Column:
-        own = F.log(everything / F.col("entity_docs"))
-        return (own > 0) & (F.log(F.col("together") * everything / (F.col("entity_docs") * F.col(term_docs)))
-                            >= disclosure * own)
-
-    beside = near.select("key", "entity", "context", F.explode("terms").alias("t")).withColumn("term", F.col("t.value"))
-    # A word beside other entities as well is at least as frequent as that, which rules out common words.
-    pairs = materialize(
-        beside.groupBy("entity", "term").agg(F.count_distinct("key").alias("together"),
-                                             F.count_distinct("context").alias("contexts"))
-        .filter(F.col("contexts") >= min_contexts).join(seen, "entity")
-        .join(beside.groupBy("term").agg(F.count_distinct("key").alias("at_least")), "term")
-        .filter(discloses("at_least")))
-    wanted = bounded_broadcast(pairs.select("term").distinct())
-    uses = (docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(NAME), F.lit(0))))
-                        .alias("term")).join(wanted, "term", "left_semi")
-            .groupBy("term").agg(F.count("*").alias("term_docs")))
-    telling = pairs.join(uses, "term").filter(discloses("term_docs")).select("entity", "term")
-    terms = (beside.join(telling, ["entity", "term"]).groupBy("key").agg(F.array_sort(F.collect_set("t")).alias("terms")))
-    spans = found.select("key", "entities").join(terms, "key", "left").select(
-        "key", F.concat("entities", F.coalesce("terms", F.array().cast(SPAN))).alias("spans"))
-    return (docs.select("doc_id", "text", key.alias("key")).join(spans, "key", "left")
-            .select("doc_id", "text", F.coalesce("spans", F.array().cast(SPAN)).alias("spans")))
+    own = F.log(F.lit(everything) / F.col("entity_docs"))
+    # A disclosing word occurs in at most this many documents for each that it shares with the entity.
+    spare = F.exp((1 - disclosure) * own) * (1 + 1e-9)
+    seen = materialize(near.groupBy("entity").agg(
+        F.count_distinct("key").alias("entity_docs"), F.count_distinct("context").alias("entity_contexts"))
+        .filter((F.col("entity_contexts") >= min_contexts) & (own > 0))
+        .select("entity", spare.alias("spare"), (spare * F.col("entity_docs")).alias("most")))
+    most = seen.agg(F.max("most").alias("most")).first()["most"] or 0.0
+    mentions = near.join(bounded_broadcast(seen), "entity")
+    # Common words are ruled out by their document counts before they meet the entities.
+    candidates = bounded_broadcast(mentions.select("key").distinct())
+    wanted = found.join(candidates, "key", "left_semi").select(F.explode("words").alias("term")).distinct()
+    uses = materialize(docs.select(F.explode(_terms(text)).alias("term")).groupBy("term")
+                       .agg(F.count("*").alias("term_docs")).filter(F.col("term_docs") <= most)
+                       .join(wanted, "term", "left_semi"))
+    rare = (found.join(candidates, "key", "left_semi").select("key", F.explode("words").alias("term"))
+            .join(uses.filter(F.col("term_docs") >= min_contexts), "term"))
+    anywhere = (mentions.groupBy("key", "entity", "spare", "most").agg(F.min("context").alias("context")).join(rare, "key")
+                .filter(F.col("term_docs") <= F.col("most")))
+    beside = (mentions.select("key", "entity", "spare", "most", "context", F.explode("terms.value").alias("term"))
+              .join(uses, "term").filter(F.col("term_docs") <= F.col("most")))
+    telling = materialize(
+        anywhere.unionByName(beside).groupBy("entity", "term", "spare", "term_docs")
+        .agg(F.count_distinct("key").alias("together"), F.count_distinct("context").alias("contexts"))
+        .filter((F.col("contexts") >= min_contexts) & (F.col("term_docs") <= F.col("together") * F.col("spare")))
+        .select("term").distinct())
+    terms = (docs.select(key.alias("key"), F.explode(_terms(text)).alias("term")).join(bounded_broadcast(telling), "term")
+             .groupBy("key").agg(F.collect_set("term").alias("terms")))
+    none = F.array().cast(SPAN)
+    marked = (docs.select("doc_id", "text", key.alias("key")).join(found.select("key", "entities"), "key", "left")
+              .join(terms, "key", "left").withColumn("entities", F.coalesce("entities", none)))
+    return marked.select("doc_id", "text", F.when(F.col("terms").isNull(), F.col("entities")).otherwise(
+        F.concat("entities", _term_spans(F.col("text"), F.col("terms"), F.col("entities")))).alias("spans"))
 
 
 def sanitise(docs: DataFrame, **settings: float) -> DataFrame:

@@ -213,6 +213,19 @@ def test_words_that_reveal_an_address_are_found(spark):
     assert "<EMAIL>" in {r["doc_id"]: r["text"] for r in personal_data.sanitise(docs).collect()}[1]
 
 
+def test_words_that_reveal_an_address_are_found_far_from_it(spark):
+    # Made-up people and addresses.
+    filler = "today someone writes later maybe now " * 5
+    rows = [(i, f"Zyxwvut {filler} {w} z.y@mail.example {filler} zyxwvut") for i, w in enumerate(["today", "later", "maybe"])]
+    rows += [(i, f"{filler} {i}") for i in range(3, 60)] + [(60, f"Dear Qponmlk, {filler}")]
+    rows += [(i, f"Qponmlk {filler} {w} q.p@mail.example") for i, w in enumerate(["now"] + ["today later"[:n] for n in range(5, 12)], 61)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: [(s["start"], s["value"]) for s in r["spans"] if s["kind"] == "term"]
+             for r in personal_data.find_personal_data(docs).collect()}
+    assert [v for _, v in found[0]] == ["zyxwvut"] * 2 and found[0][0][0] == 0
+    assert found[60] == [(5, "qponmlk")] and not any(found[i] for i in range(3, 60))
+
+
 def test_article_text():
     html = ("<html><head><title>t</title></head><body><nav><a href='/'>home</a></nav><div class='sidebar'>side, text, here</div>"
             "<article><h1>Head&nbsp;line</h1><p>One,  two &amp; three<br>four<p>Second, longer paragraph, with commas."
