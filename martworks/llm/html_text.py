@@ -112,40 +112,34 @@ class _Page(HTMLParser):
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one per line; empty if there is none.
 
-    Every block gives its container points for its length and commas, and half as many
-    to the container around that. Points count less the more of a container's text is in
-    links. The best container is kept, widened to the ``article`` element around it, with
-    those of its siblings that score at least a fifth as high.
+    Every block gives its container points for its length and commas. Points count less the
+    more of a container's text is in links. The article is the lowest element that holds all
+    containers with at least a fifth of the top score, widened to the ``article`` or ``main``
+    around it. On a page without such an element it is the whole page, less the containers
+    whose text is mostly links. Known surroundings are left out everywhere.
     """
     page = _Page()
     page.feed(html or "")
     page.close()
     page.flush()
-    scored: dict[int, _Node] = {}
     for node, text, links in page.blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
-        for share in (1.0, 0.5):
-            if node is None:
-                break
-            node.points += points * share
-            node.text += len(text)
-            node.links += links
-            scored[id(node)] = node
-            node = node.parent
-    if not scored:
+        node.points += 1 + text.count(",") + min(len(text) / 100, 3)
+        node.text += len(text)
+        node.links += links
+    if not page.blocks:
         return ""
 
     def value(node: _Node) -> float:
         return node.points * (1 - min(1.0, node.links / max(1, node.text)))
 
-    best = max(scored.values(), key=value)
-    around: _Node | None = best
-    while around is not None and around.tag != "article":
+    scored = list({id(node): node for node, _, _ in page.blocks}.values())
+    least = 0.2 * max(map(value, scored))
+    good = [node for node in scored if value(node) >= least]
+    around: _Node | None = good[0]
+    while around is not None and not (around.tag in ("article", "main") and all(node.inside(around) for node in good)):
         around = around.parent
-    best = around or best
-    least = 0.2 * max(map(value, scored.values()))
-    kept = [best, *(n for n in scored.values() if n.parent is best.parent and n is not best and value(n) >= least)]
-    return "\n".join(text for node, text, _ in page.blocks if any(node.inside(k) for k in kept))
+    return "\n".join(text for node, text, _ in page.blocks
+                     if (node.inside(around) if around else 2 * node.links <= node.text))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

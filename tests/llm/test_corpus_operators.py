@@ -232,3 +232,11 @@ def test_article_text():
             "<p class='advert'>Buy this, now.</p><div class='comments'><p>A reader, comments, at length, on this.</p></div></article><footer>foot</footer>")
     assert html_text.main_text(html) == "Head line\nOne, two & three four\nSecond, longer paragraph, with commas."
     assert html_text.main_text(None) == html_text.main_text("") == ""
+
+
+@pytest.mark.parametrize("outer", ["main", "div"])
+def test_article_text_in_several_sections(outer):
+    long = "A long, telling, detailed paragraph, with many, many commas. " * 9
+    html = (f"<body><div><a href='/'>Home</a> <a href='/news'>News</a></div><{outer}><section><div><p>{long}</div></section>"
+            f"<section><div><p>{long}</div></section><section><p>Short end.</section></{outer}></body>")
+    assert html_text.main_text(html) == "\n".join([long.strip(), long.strip(), "Short end."])
