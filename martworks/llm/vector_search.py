@@ -14,8 +14,8 @@ from martworks.tables import read_table
 
 #: Vectors of one index block, and queries answered against it in one task.
 BLOCK_ROWS, BLOCK_QUERIES = 32_768, 256
-#: Vectors with a quantised component beyond this are left out, so that scores fit 64 bits.
-LARGEST = 2**26
+#: Least value that neither a quantised component nor a score may reach, so that both fit 64 bits.
+TOO_LARGE = 2.0**62
 
 
 def _slices(values: np.ndarray) -> np.ndarray:
@@ -109,7 +109,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
     Components are quantised to floor(scale * x), and the score is their integer inner
     product. Equal scores go to the smaller vec_id. Rows with a query's own vec_id are not
     its candidates. Vectors meet vectors of their own length only. Null and empty vectors,
-    and those with a null, non-finite or enormous component, take no part.
+    and those with a null or non-finite component, take no part. A ValueError is raised if
+    vectors are so long that a score might not fit 64 bits.
 
     Vectors are dealt to blocks and queries to batches; every block meets every batch in a
     task of its own. There the quantised components are bitmaps, one per bit. Bitmap
@@ -118,10 +119,15 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
     """
     ship_package(vectors.sparkSession)
     quantised = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double") * scale) < LARGEST))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    # No inner product exceeds the product of the two lengths; rounding down adds at most 1 per component.
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x.cast("double") * scale) + 1, 2.0)))
     rows = (vectors.filter(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & F.coalesce(usable, F.lit(False)))
-            .select("vec_id", is_query.alias("query"), quantised.alias("vector")))
-    counts = rows.agg(F.count("*").alias("rows"), F.count_if("query").alias("queries")).first()
+            .select("vec_id", is_query.alias("query"), quantised.alias("vector"), length.alias("length")))
+    counts = rows.agg(F.count("*").alias("rows"), F.count_if("query").alias("queries"), F.max("length").alias("longest"),
+                      F.max(F.when(F.col("query"), F.col("length"))).alias("longest_query")).first()
+    if (counts["longest"] or 0) * max(1, counts["longest_query"] or 0) >= TOO_LARGE:
+        raise ValueError("scores of these vectors may not fit 64 bits; use a smaller scale")
     blocks, batches = -(-counts["rows"] // BLOCK_ROWS) or 1, -(-counts["queries"] // BLOCK_QUERIES) or 1
 
     def every(n: int) -> Column:

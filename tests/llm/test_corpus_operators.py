@@ -122,6 +122,17 @@ def test_nearest_vectors_match_brute_force(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_large_vectors_are_kept_or_refused(spark):
+    def search(size):
+        rows = [(0, [1.0, 0.0]), (1, [size, 1.0]), (2, [2.0, 1.0])]
+        return vector_search.top_inner_products(
+            spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=1).collect()
+
+    assert [tuple(r) for r in search(1e6)] == [(0, 1, 1, 1024 * 1024 * 10**6)]
+    with pytest.raises(ValueError, match="64 bits"):
+        search(1e300)
+
+
 def test_benchmark_passages_survive_replaced_words(spark):
     item = [f"w{i}" for i in range(20)]
     changed = [w if i not in (4, 11) else "other" for i, w in enumerate(item)]
