@@ -21,7 +21,9 @@ from martworks.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and texts without letters."""
-    found = identify_language(docs, learn_languages(docs))
+    # Without any labels, all texts together stand for one language, so that none with letters is lost.
+    learned = learn_languages(docs) or learn_languages(docs.withColumn("lang", F.lit("any")))
+    found = identify_language(docs, learned)
     return found.filter("lang_pred <> 'und'").select(*docs.columns)
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from martworks.llm import (decontamination, html_text, jaccard_join, language, mixing, personal_data, repeated_text,
                            secrets, sharding, vector_search)
 
@@ -185,6 +186,12 @@ def test_languages_are_told_apart(spark):
     assert {(r["lang_pred"], r["score"]) for r in language.identify_language(odd, learned).collect()} == {("und", 0.0)}
 
 
+def test_unlabelled_documents_keep_their_texts_with_letters(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "12 !?", None), (4, "других слов", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_repeated_text_matches_brute_force(spark):
     texts = ["ab" * 90, "ab" * 30 + "x" * 70, None, "", "q" * 19, "x" * 20, "The quick brown fox jumps over it. " * 5,
              "é" * 40, "yyy The quick brown fox jumps over it. The"]
