@@ -1,10 +1,9 @@
 """Removal of long passages that occur earlier in the corpus, byte for byte.
 
-The suffixes of all documents are sorted by induction. Only a sparse set of positions,
-chosen by the text around them, is sorted over the whole corpus. Every string of the
-wanted length contains such a position, and the order of the strings between two of them
-follows from theirs. Strings are compared up to a fixed length, so one level of induction
-is enough, and Spark's external sort, which spills to disk, does the sorting.
+Every string of the wanted length has an anchor: the smallest hash of the short strings
+in it. Equal strings have equal anchors, so only text around anchors that occur more than
+once is compared, by hashes of all its strings of the wanted length. No suffixes are sorted.
+All different texts around one anchor are compared in one task and must fit its memory.
 """
 
 from __future__ import annotations
