@@ -75,9 +75,10 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all lower-cased words in order, and where each text's words begin and end.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words begin and end.
 
+    With ``lower``, A-Z count as lower case.
     Words are maximal runs of bytes other than space and the controls tab to carriage return.
     """
     inside = ~_SPACE[data]
@@ -88,7 +89,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return RangeHash(data, lower=True)(first, last), np.searchsorted(first, offsets)
+    return RangeHash(data, lower)(first, last), np.searchsorted(first, offsets)
 
 
 def distinct(values: np.ndarray) -> np.ndarray:

@@ -6,8 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: A word: a run of characters other than space and the controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,6 +30,16 @@ def words(text: str = "text") -> Column:
     return F.filter(F.split(lower, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
+def whole_row(docs: DataFrame, *without: str) -> Column:
+    """All columns but those named, as one column ``row`` that no other name can clash with."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in without]).alias("row")
+
+
+def row_and(df: DataFrame, rest: str) -> T.StructType:
+    """The schema of the column ``row`` of ``df`` and the columns declared in ``rest``."""
+    return T.StructType([df.schema["row"], *T.StructType.fromDDL(rest)])
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with the value computed once."""
     return F.element_at(F.transform(F.array(value), body), 1)
