@@ -18,11 +18,11 @@ DIMENSIONS, SYMBOLS = 512, 48
 
 
 @lru_cache(maxsize=1)
-def _trigram_vectors() -> np.ndarray:
-    """One +1/-1 vector per trigram: the product of its letters' random vectors, each rotated by its place."""
+def _letter_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """Random +1/-1 vectors of pairs of letters, each rotated by its place, and of single letters."""
     letters = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.int8), (SYMBOLS, DIMENSIONS))
     pairs = np.roll(letters, 2, axis=1)[:, None, :] * np.roll(letters, 1, axis=1)[None, :, :]
-    return (pairs.reshape(-1, 1, DIMENSIONS) * letters).reshape(-1, DIMENSIONS)
+    return pairs.reshape(-1, DIMENSIONS), letters
 
 
 @lru_cache(maxsize=1)
@@ -43,7 +43,8 @@ def profile(text: str | None) -> np.ndarray | None:
         return None
     symbols = symbols[np.append(True, (symbols[1:] | symbols[:-1]) > 0)]
     grams, counts = np.unique((symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:], return_counts=True)
-    bundle = counts.astype(np.float32) @ _trigram_vectors()[grams].astype(np.float32)
+    pairs, letters = _letter_vectors()
+    bundle = counts.astype(np.float32) @ (pairs[grams // SYMBOLS] * letters[grams % SYMBOLS]).astype(np.float32)
     return bundle / max(float(np.linalg.norm(bundle)), 1e-9)
 
 

@@ -86,6 +86,15 @@ def test_similar_documents_match_brute_force(spark, width, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {d: (len(sets[d]), top[d]) for d in sets}
 
 
+@pytest.mark.parametrize("percent, small, large", [(60, 210, 349), (60, 30, 50), (40, 100, 249), (80, 100, 125)])
+def test_similar_sets_of_different_sizes_share_a_key(percent, small, large):
+    rng = np.random.default_rng(small)
+    for _ in range(50):
+        s = np.unique(rng.integers(0, 2**63, large, dtype=np.uint64))
+        a, b = (np.concatenate([k for _, k in jaccard_join.band_keys(x, percent)]) for x in (s, np.sort(rng.permutation(s)[:small])))
+        assert len(np.intersect1d(a, b))
+
+
 def test_linked_sets_match_brute_force():
     """Sets of very different sizes, so that sketches of several sizes are used."""
     rng = np.random.default_rng(1)
