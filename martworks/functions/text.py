@@ -64,3 +64,10 @@ def snake_case(name: str) -> str:
 def snake_case_expr(c) -> Column:
     """The same renaming as :func:`snake_case`, as a column expression (for map keys)."""
     return F.lower(F.regexp_replace(_col(c), r"(?<!^)([A-Z])", "_$1"))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object and nothing else (never NULL)."""
+    # One object is a one-element array once it is put in brackets, whatever keys it repeats.
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & text.rlike(r"\}\s*$")
+    return F.coalesce(alone, F.lit(False)) & F.json_object_keys(text).isNotNull()

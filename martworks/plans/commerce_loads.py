@@ -9,7 +9,6 @@ gives the same table in one shuffle.
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
 from functools import reduce
 
@@ -24,7 +23,8 @@ from martworks.plans import commerce as shop
 from martworks.plans.layouts import LAYOUTS, store_model
 from martworks.session import new_run_dir
 from martworks.sources.jdbc import jdbc_load, type_by_suffix_rows
-from martworks.sources.store import completed, latest_version, remove_tree, write_table
+from martworks.sources.parts import merge_parts, read_parts
+from martworks.sources.store import completed, remove_tree, write_table
 from martworks.tables import read_table
 
 # Raw change tables: key column and the columns the schema declares required.
@@ -64,26 +64,19 @@ def batch_null_report(batches: DataFrame, required: list[str]) -> DataFrame:
     ])).alias("r")).select("run_date", "r.column_name", "r.nulls")
 
 
-def merge_change_batch(spark: SparkSession, batch: DataFrame, key: str, table_root: str, run_date) -> str:
+def merge_change_batch(spark: SparkSession, batch: DataFrame, key: str, table_root: str, run_date) -> list[str]:
     """Daily job: stage one batch, upsert it by ``key`` into the raw table, drop the stage.
 
-    Each merge writes a version of its own of the raw table, named by the time of the
-    merge, which readers see once it is complete. Merging a date again, or after a
-    stopped merge, starts from the last complete version. A version is partitioned by ``run_date``, so a row moved to a newer batch leaves
-    its old partition and emptied partitions simply do not exist in the new
-    version. The previous version is read while the new one is written, which a
-    single Parquet folder would not allow. Returns the new version's path.
+    The table at ``table_root`` is kept in parts by ``run_date`` (:mod:`martworks.sources.parts`).
+    Only the days that the batch brings or takes rows from are rewritten, and these are
+    returned. Merging a date again leaves the same rows.
     """
     stage = f"{table_root}/_staging/{run_date}-{uuid.uuid4().hex[:8]}"
     write_table(batch, stage)
     source = first_per_key(spark.read.parquet(stage), [key], [("updated_at", "desc")])
-    current = latest_version(spark, table_root)
-    target = spark.read.parquet(current) if current else None
-    merged = upsert(target, source, [key]) if target is not None else source
-    out = f"{table_root}/version={time.time_ns()}"
-    write_table(merged, out, ["run_date"], [key], rebalance=True)
+    changed = merge_parts(spark, source, [key], table_root, "run_date")
     remove_tree(spark, stage)
-    return out
+    return changed
 
 
 def replay_customer_batches(spark: SparkSession, customers: DataFrame, root: str, dates: list) -> DataFrame:
@@ -410,7 +403,7 @@ def merge_change_window(spark: SparkSession, operational: dict, start, end, ware
     ``operational`` maps customers, transactions and payments to DataFrames of
     the operational tables (a JDBC source in production). Each table's rows
     with ``start <= updated_at < end`` become the batch of run date ``end``;
-    the raw tables are versioned folders under ``warehouse/raw``.
+    the raw tables are kept in parts by run date under ``warehouse/raw``.
     """
     from martworks.sources.files import extract_changes
 
@@ -421,7 +414,8 @@ def merge_change_window(spark: SparkSession, operational: dict, start, end, ware
         batch = extract_changes(src, columns, start, end)
         root = f"{warehouse}/raw/{name}"
         merge_change_batch(spark, batch, key, root, end.date().isoformat())
-        raw[name] = spark.read.parquet(latest_version(spark, root)).select(*columns, "run_date")
+        stored = read_parts(spark, root)
+        raw[name] = (batch.limit(0) if stored is None else stored).select(*columns, "run_date")
     return raw
 
 

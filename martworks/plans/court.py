@@ -29,6 +29,7 @@ from martworks.operators.incremental import merge_since
 from martworks.operators.quality import declared_checks, union_reports
 from martworks.operators.relational import first_per_key, select_where, spread
 from martworks.session import materialize, new_run_dir, ship_package
+from martworks.sources.parts import merge_parts, read_parts
 from martworks.sources.store import completed, write_table
 from martworks.tables import read_table
 
@@ -564,31 +565,33 @@ def court_flow(spark: SparkSession, case_pages: DataFrame, rulings: DataFrame, w
                load_time=None) -> dict:
     """Run the court flow into ``warehouse`` and return the paths of its tables.
 
-    1. Parse decision pages; store the case rows one folder per decision month
-       (a month is replaced on rerun) and append them to the raw case table,
-       partitioned by month of the decision date.
+    1. Parse decision pages; store the case rows in parts by decision month and
+       rebuild the raw case table from them, partitioned by month of the decision
+       date. A page fetched later joins the stored ones of its month, and a fetch
+       that lands again replaces itself.
     2. Merge the rows at or after the stored decision-date watermark into the
        prepared case table (newest ingestion per number wins).
     3. Assemble and clean ruling texts, extract their fields and merge the files
        of months after the stored one into the prepared ruling table.
-    4. Append everything that gave no record to the reject table.
+    4. Store everything that gave no record in the reject table, once per page or file.
 
     Prepared tables are versioned folders (``version=<n>``): a merge reads the
     current version while writing the next, and a failed run leaves the
     current version in place.
     """
     from martworks.plans.layouts import store_model
-    from martworks.sources.files import write_by_month
     from martworks.sources.store import latest_version
 
     stamp = F.lit(load_time).cast("timestamp") if load_time is not None else F.current_timestamp()
-    parsed = parse_case_pages(case_pages)
+    parsed = materialize(parse_case_pages(case_pages))
     fields = case_detail_fields(parsed)
     stored = case_details_by_month(fields, stamp)
     paths = {name: f"{warehouse}/{name}" for name in
              ("case_details_by_month", "raw_case_details", "prep_case_details", "prep_pdf_details", "rejects")}
-    write_by_month(stored, paths["case_details_by_month"])
-    months = spark.read.parquet(paths["case_details_by_month"])
+    merge_parts(spark, stored, ["url", "scrape_timestamp"], paths["case_details_by_month"], "putusan_ym")
+    months = read_parts(spark, paths["case_details_by_month"])
+    if months is None:
+        months = stored.limit(0)
     store_model(months.select(*stored.columns), "case_details", paths["raw_case_details"], dynamic=False)
 
     def next_version(root):
@@ -604,11 +607,11 @@ def court_flow(spark: SparkSession, case_pages: DataFrame, rulings: DataFrame, w
 
     cur, nxt = next_version(paths["prep_pdf_details"])
     pdf = prep_pdf_details(ruling_text(rulings), stamp)
-    target = spark.read.parquet(cur).select(*pdf.columns) if cur else None
+    target = spark.read.schema(pdf.schema).parquet(cur) if cur else None
     store_model(merge_pdf_details(target, pdf), "prep_pdf_details", nxt)
 
-    write_table(court_rejects(parsed, rulings).withColumn("recorded_at", F.current_timestamp()),
-                paths["rejects"], mode="append")
+    merge_parts(spark, court_rejects(parsed, rulings).withColumn("recorded_at", F.current_timestamp()),
+                ["source", "item"], paths["rejects"], "source")
     return paths
 
 

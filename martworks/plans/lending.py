@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martworks.functions import business_date, snake_case, snake_case_expr
+from martworks.functions import business_date, is_json_object, snake_case, snake_case_expr
 from martworks.operators.quality import check_not_null
 from martworks.operators.relational import first_per_key, high_watermark, select_where
 from martworks.session import new_run_dir
+from martworks.sources.files import write_new_periods
+from martworks.sources.parts import merge_parts
+from martworks.sources.store import path_exists, with_day
 from martworks.tables import read_table
 
 # The ten counters of a response's ``content`` object, as the API names them.
@@ -32,7 +35,7 @@ def _counter(content: Column, name: str) -> Column:
 
 def _number(value: Column) -> Column:
     """A JSON number, or a JSON string of digits, as a decimal; NULL for anything else."""
-    text = F.trim(F.try_variant_get(value, "$", "string"))
+    text = F.try_variant_get(value, "$", "string")
     is_text = F.schema_of_variant(value) == "STRING"
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
     return (F.when(is_text & text.rlike(r"^\d+$"), text.try_cast("decimal(38,6)"))
@@ -46,7 +49,7 @@ def parse_snapshots(responses: DataFrame) -> DataFrame:
     ten counters, each an integer, a string of digits or a fractional number.
     """
     parsed = F.from_json("body", "content map<string,variant>")
-    is_object = F.json_object_keys("body").isNotNull()
+    is_object = is_json_object(F.col("body"))
     out = responses.select("fetch_time", "status_code", is_object.alias("_object"),
                            parsed["content"].alias("_content"))
     out = out.select("fetch_time", "status_code", "_object", "_content",
@@ -184,19 +187,17 @@ def run_lending_rejects(spark, data_dir):
 def lending_flow(spark, responses: DataFrame, warehouse: str) -> dict:
     """Flatten landed responses into ``warehouse`` and extend the prepared daily series.
 
-    The raw table gets every accepted response, partitioned by business day;
-    rejects go to their own table, by day of the fetch. Days that are loaded again are replaced. The prepared table receives whole new days
-    after its last stored day (dynamic partition overwrite, so stored days are
-    never rewritten).
+    The raw table gets every accepted response, in parts by business day, and rejects
+    go to their own table, by day of the fetch (:mod:`martworks.sources.parts`). A
+    response stands for its fetch time: landed again, it replaces itself, and a later one
+    of a stored day is added. The prepared table receives whole new days after its last
+    stored day (dynamic partition overwrite, so stored days are never rewritten).
     """
-    from martworks.sources.files import write_new_periods
-    from martworks.sources.store import path_exists, with_day, write_table
-
     paths = {n: f"{warehouse}/{n}" for n in ("raw_lending_statistics", "lending_rejects", "prep_lending_statistics")}
     flat = lending_snapshot_flatten(responses)
-    write_table(flat, paths["raw_lending_statistics"], ["data_period"], dynamic=True)
-    write_table(with_day(lending_rejects(responses), "fetch_time"), paths["lending_rejects"], ["fetch_time_day"],
-                dynamic=True)
+    merge_parts(spark, flat, ["fetch_time"], paths["raw_lending_statistics"], "data_period")
+    merge_parts(spark, with_day(lending_rejects(responses), "fetch_time"), ["fetch_time"], paths["lending_rejects"],
+                "fetch_time_day")
     prep_path = paths["prep_lending_statistics"]
     last = high_watermark(spark.read.parquet(prep_path), "data_period") if path_exists(spark, prep_path) else None
     new = flat if last is None else flat.where(F.col("data_period") > F.lit(last))
@@ -204,6 +205,58 @@ def lending_flow(spark, responses: DataFrame, warehouse: str) -> dict:
     return paths
 
 
+LOG_COLUMNS = "data_period date, responses bigint, accepted bigint, rejected bigint, status string"
+
+
+def lending_run_log(responses: DataFrame, tz: str = BUSINESS_TZ, since: dt.date | None = None) -> DataFrame:
+    """Per calendar date, how many responses came and how many gave statistics; dates without any are 'missing'.
+
+    The log runs from the first date with a response, or from ``since`` if that is earlier, to the last.
+    """
+    parsed = parse_snapshots(responses).select(
+        business_date("fetch_time", tz).alias("data_period"), F.col("reject_reason").isNull().alias("_good"))
+    counts = parsed.groupBy("data_period").agg(F.count("*").alias("responses"), F.count_if("_good").alias("accepted"))
+    span = counts.agg(F.least(F.min("data_period"), F.lit(since).cast("date")).alias("a"), F.max("data_period").alias("b"))
+    span = span.where("b is not null")
+    days = span.select(F.explode(F.sequence("a", "b")).alias("data_period"))
+    return days.join(counts, "data_period", "left").select(
+        "data_period", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("responses", "accepted")],
+        F.coalesce(F.col("responses") - F.col("accepted"), F.lit(0)).cast("bigint").alias("rejected"),
+        F.when(F.col("accepted") > 0, "loaded").when(F.col("responses") > 0, "rejected").otherwise("missing").alias("status"))
+
+
+def lending_daily_run(spark, responses: DataFrame, warehouse: str, first: dt.date | None = None,
+                      last: dt.date | None = None, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Load whole days of responses into the stored tables and log what each day brought; returns the log.
+
+    Without ``first``, the run goes on at the day after the last one logged. All days due are
+    loaded in one pass, each into its own partition of the raw, reject and prepared tables.
+    The log is written last, so a stopped run loads its days again, and a day loaded again
+    replaces itself. Give all responses of the days to load.
+    """
+    paths = {n: f"{warehouse}/{n}" for n in ("raw", "rejects", "prepared", "log")}
+    stored = spark.read.schema(LOG_COLUMNS).parquet(paths["log"]) if path_exists(spark, paths["log"]) else None
+    logged = None if stored is None else high_watermark(stored, "data_period")
+    if first is None and logged is not None:
+        first = logged + dt.timedelta(days=1)
+    day = business_date("fetch_time", tz)
+    due = responses if first is None else responses.where(day >= F.lit(first))
+    due = due if last is None else due.where(day <= F.lit(last))
+    flat = lending_snapshot_flatten(due, tz)
+    write_new_periods(flat, paths["raw"], "data_period")
+    write_new_periods(lending_rejects(due).withColumn("data_period", day), paths["rejects"], "data_period")
+    write_new_periods(flat.withColumn("processed_at", F.current_timestamp()), paths["prepared"], "data_period")
+    # Days without responses since the last one logged are due as well.
+    log = lending_run_log(due, tz, None if logged is None else logged + dt.timedelta(days=1))
+    write_new_periods(log.coalesce(1), paths["log"], "data_period")
+    return spark.read.schema(LOG_COLUMNS).parquet(paths["log"])
+
+
+def run_lending_daily_run(spark, data_dir):
+    """The run log of loading all landed days into a new warehouse."""
+    return lending_daily_run(spark, read_table(spark, data_dir, "lending_responses"), new_run_dir(spark, "lending-days"))
+
+
 def run_lending_daily_load(spark, data_dir):
     """Store all landed responses, their rejects and the prepared daily series; returns the stored series."""
     paths = lending_flow(spark, read_table(spark, data_dir, "lending_responses"), new_run_dir(spark, "lending"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.functions import is_json_object
 from martworks.operators.quality import check_accepted
 from martworks.operators.relational import select_where, sort_key_of, spread
 from martworks.plans.commerce import fct_payments
@@ -60,9 +61,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     fixed = F.make_valid_utf8(text)
     parsed = F.from_json(fixed, EVENT_SCHEMA)
-    # One object is a one-element array once it is put in brackets, whatever keys it repeats.
-    alone = (F.json_array_length(F.concat(F.lit("["), fixed, F.lit("]"))) == 1) & fixed.rlike(r"\}\s*$")
-    is_object = F.coalesce(alone, F.lit(False)) & F.json_object_keys(fixed).isNotNull()
+    is_object = is_json_object(fixed)
     out = messages.select("*", F.is_valid_utf8(text).alias("_utf8"), fixed.alias("raw"),
                           is_object.alias("_object"), parsed.alias("_e"))
     out = out.select("*", *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_time"],

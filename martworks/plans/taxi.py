@@ -386,7 +386,7 @@ def dataset_month_link(index: DataFrame, first_month: str = "2019-01", last_mont
     links = links.withColumn("link", F.regexp_replace("link", r"(?U)^\s+|\s+$", ""))
     cand = links.where(F.col("link").contains(kind) & F.col("link").endswith(".parquet"))
     months = cand.select("fetched_at", "pos", "link",
-                         F.explode(F.array_distinct(F.regexp_extract_all("link", F.lit(r"(?=(\d{4}-\d{2}))"), 1)))
+                         F.explode(F.array_distinct(F.regexp_extract_all("link", F.lit(r"(?=(\d{4}-(?:0[1-9]|1[0-2])))"), 1)))
                          .alias("month"))
     months = months.where((F.col("month") >= first_month) & (F.col("month") <= last_month))
     return months.groupBy("fetched_at", "month").agg(F.max_by("link", "pos").alias("link"))

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from martworks.plans import court
+from martworks.sources.parts import read_parts
 from martworks.tables import read_table
 
 @pytest.mark.parametrize("text, want", [  # made-up texts, one rule each
@@ -140,10 +141,23 @@ def test_court_flow_is_rerunnable(spark, sf001, tmp_path):
     assert prep1.count() == prep2.count() == prep1.select("nomor_putusan").distinct().count()
     assert prep2.count() == court.prep_case_details(court.case_details_by_month(court.case_detail_fields(
         court.parse_case_pages(pages)))).count()
-    months = spark.read.parquet(first["case_details_by_month"])
+    months = read_parts(spark, first["case_details_by_month"])
     assert months.count() == court.case_details_by_month(court.case_detail_fields(court.parse_case_pages(pages))).count()
     pdf = spark.read.parquet(latest_version(spark, first["prep_pdf_details"]))
     assert pdf.count() == court.ruling_text(rulings).count()
+    rejects = read_parts(spark, first["rejects"])
+    assert rejects.count() == court.court_rejects(court.parse_case_pages(pages), rulings).count()
+
+
+def test_pages_of_a_month_may_land_in_parts(spark, sf001, tmp_path):
+    pages = read_table(spark, sf001, "case_pages").where("hash(url) % 20 = 0").cache()
+    rulings = read_table(spark, sf001, "rulings").limit(0)
+    for half in (pages.where("hash(url) % 40 = 0"), pages.where("hash(url) % 40 <> 0"), pages.where("hash(url) % 40 = 0")):
+        paths = court.court_flow(spark, half, rulings, str(tmp_path / "wh"), dt.datetime(2026, 1, 1))
+    want = court.case_details_by_month(court.case_detail_fields(court.parse_case_pages(pages)))
+    keys = ["url", "scrape_timestamp"]
+    for stored in (read_parts(spark, paths["case_details_by_month"]), spark.read.parquet(paths["raw_case_details"])):
+        assert sorted(map(tuple, stored.select(*keys).collect())) == sorted(map(tuple, want.select(*keys).collect()))
 
 
 def py_refetch_changes(records: list[dict]) -> dict:

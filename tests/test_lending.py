@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from martworks.plans import lending
+from martworks.sources.parts import read_parts
 from martworks.tables import read_table
 
 CAMEL = lending.COUNTERS_CAMEL
@@ -27,6 +28,8 @@ def test_flatten_accepts_and_rejects(spark):
         (t + dt.timedelta(days=4), 502, "<html><body>Bad gateway</body></html>"),
         (t + dt.timedelta(days=5), 200, json.dumps({"content": {k: 1 for k in CAMEL[:-1]}})),
         (t + dt.timedelta(days=6), 200, _body(borrowerCountMonth=-2.7)),
+        (t + dt.timedelta(days=7), 200, _body(lenderCountMonth=" 7 ")),
+        (t + dt.timedelta(days=8), 200, _body() + " and more"),
     ]
     df = spark.createDataFrame(rows, "fetch_time timestamp_ntz, status_code int, body string")
     flat = sorted(lending.lending_snapshot_flatten(df).collect(), key=lambda r: r["fetch_time"])
@@ -36,7 +39,7 @@ def test_flatten_accepts_and_rejects(spark):
     assert flat[1]["lender_count_year"] == 12060 and flat[1]["borrower_count_month"] == 55
     assert flat[2]["borrower_count_month"] == -2
     reasons = sorted(r["reason"] for r in lending.lending_rejects(df).collect())
-    assert reasons == ["bad_counter", "missing_counter", "no_content", "not_json"]
+    assert reasons == ["bad_counter", "bad_counter", "missing_counter", "no_content", "not_json", "not_json"]
 
 
 def test_incremental_days_and_deltas(spark):
@@ -67,6 +70,36 @@ def test_lending_flow_appends_only_new_days(spark, tmp_path):
     assert got == [(dt.date(2025, 1, 2), 1), (dt.date(2025, 1, 3), 2), (dt.date(2025, 1, 4), 3)]
 
 
+def _responses(spark, *times):
+    return spark.createDataFrame([(t, 200 if ok else 502, _body() if ok else "<html>") for t, ok in times],
+                                 "fetch_time timestamp_ntz, status_code int, body string")
+
+
+def test_all_responses_of_a_day_are_stored_once(spark, tmp_path):
+    early, late = ((dt.datetime(2025, 1, 1, h), True) for h in (1, 5))
+    bad = (dt.datetime(2025, 1, 1, 3), False)
+    for landed in ([early, bad], [late], [early, early, bad]):  # a repeated response counts as often as it landed last
+        paths = lending.lending_flow(spark, _responses(spark, *landed), str(tmp_path))
+    raw = read_parts(spark, paths["raw_lending_statistics"])
+    assert sorted(r["fetch_time"].hour for r in raw.collect()) == [1, 1, 5]
+    assert read_parts(spark, paths["lending_rejects"]).count() == 1
+
+
+def test_daily_run_logs_every_day_and_resumes(spark, tmp_path):
+    day = lambda d, ok=True: (dt.datetime(2025, 1, d, 1), ok)
+    every = _responses(spark, day(1), day(1), day(2, False), day(4), day(4, False), day(7))
+    log = {r["data_period"].day: tuple(r)[1:] for r in
+           lending.lending_daily_run(spark, every, str(tmp_path), last=dt.date(2025, 1, 2)).collect()}
+    assert log == {1: (2, 2, 0, "loaded"), 2: (1, 0, 1, "rejected")}
+    want = log | {3: (0, 0, 0, "missing"), 4: (2, 1, 1, "loaded"), 5: (0, 0, 0, "missing"), 6: (0, 0, 0, "missing"),
+                  7: (1, 1, 0, "loaded")}
+    for first in (None, None, dt.date(2025, 1, 4)):  # resume, nothing due, run stored days again
+        got = lending.lending_daily_run(spark, every, str(tmp_path), first=first)
+        assert {r["data_period"].day: tuple(r)[1:] for r in got.collect()} == want
+        stored = spark.read.parquet(f"{tmp_path}/prepared").groupBy("data_period").count().collect()
+        assert {r["data_period"].day: r["count"] for r in stored} == {d: r[1] for d, r in want.items() if r[1]}
+
+
 def test_counter_anomalies_report_each_fallen_counter(spark):
     totals = {1: (100, 50, 9), 2: (90, 60, 9), 3: (95, 55, 8), 5: (95, 55, 8)}
     rows = []

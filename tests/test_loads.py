@@ -64,15 +64,14 @@ def test_daily_merges_equal_backfill(spark, odd, tmp_path):
     root = str(tmp_path / "raw_payments")
     for d in dates:
         loads.merge_change_batch(spark, payments.where(F.col("run_date") == F.lit(d)), "payment_id", root, d)
-    last = loads.latest_version(spark, root)
-    daily = spark.read.parquet(last).select(*payments.columns)
+    daily = loads.read_parts(spark, root).select(*payments.columns)
     backfill = loads.change_upsert_backfill(payments.where(F.col("run_date").isin(dates)), "payment_id")
     cols = payments.columns
     assert rows_of([r.asDict() for r in daily.collect()], cols) == rows_of([r.asDict() for r in backfill.collect()], cols)
     # re-applying the last batch leaves the table unchanged
-    again = loads.merge_change_batch(spark, payments.where(F.col("run_date") == F.lit(dates[-1])), "payment_id",
-                                     root, str(dates[-1]) + "-again")
-    assert sorted(map(tuple, spark.read.parquet(again).select(*cols).collect()), key=str) == \
+    loads.merge_change_batch(spark, payments.where(F.col("run_date") == F.lit(dates[-1])), "payment_id",
+                             root, str(dates[-1]) + "-again")
+    assert sorted(map(tuple, loads.read_parts(spark, root).select(*cols).collect()), key=str) == \
         sorted(map(tuple, daily.collect()), key=str)
 
 
@@ -102,7 +101,7 @@ def test_daily_run_extracts_and_builds(spark, sf001, tmp_path):
     report = loads.commerce_daily_run(spark, ops, read_table(spark, sf001, "products"),
                                       dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 2), str(tmp_path / "wh")).collect()
     assert report and {r["layer"] for r in report} <= {"preparation", "core", "mart"}
-    raw = spark.read.parquet(loads.latest_version(spark, str(tmp_path / "wh" / "raw" / "customers")))
+    raw = loads.read_parts(spark, str(tmp_path / "wh" / "raw" / "customers"))
     assert raw.where("run_date <> '2025-06-02'").count() == 0
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from martworks.operators.documents import href_values
 from martworks.plans import commerce_loads, lending, payment_status, taxi
-from martworks.sources.store import latest_version
+from martworks.sources.parts import read_parts
 
 
 @pytest.mark.parametrize("value, want", [
@@ -59,7 +59,7 @@ def test_merging_a_date_twice_changes_nothing(spark, tmp_path):
     root = str(tmp_path / "raw")
     for batch in (rows, rows, rows[:1]):
         commerce_loads.merge_change_batch(spark, spark.createDataFrame(batch, schema), "id", root, "2025-01-01")
-        stored = spark.read.parquet(latest_version(spark, root)).select("id", "updated_at", "run_date")
+        stored = read_parts(spark, root).select("id", "updated_at", "run_date")
         assert sorted(map(tuple, stored.collect())) == rows
 
 

@@ -144,3 +144,9 @@ def test_checks_report_counts_planted_faults(spark, sf001):
     assert rep[("dim_vendors", "vendor_name", "accepted_values")] == 0
     assert ("prep_trips", "processed_at", "not_null") not in rep
     assert len(rep) == 13 + 12 + 4 * 2 + 2 * 3 + 8 + 9
+
+
+def test_only_real_months_are_linked(spark):
+    html = "".join(f'<a href="green_{m}.parquet">x</a>' for m in ("2024-45", "2023-2024", "2024-05", "2024-13"))
+    index = spark.createDataFrame([(dt.datetime(2025, 1, 1), html)], "fetched_at timestamp_ntz, html string")
+    assert [r["month"] for r in taxi.dataset_month_link(index).collect()] == ["2024-05"]
