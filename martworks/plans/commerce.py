@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from martworks.functions import age_group, normalize_phone, tenure_status
 from martworks.operators.incremental import latest_per_key_across_batches, merge_since
+from martworks.operators.history import equal_runs
 from martworks.operators.quality import (
     check_accepted, check_foreign_key, check_not_null, check_unique, union_reports,
 )
 from martworks.operators.relational import bounded_broadcast, first_per_key, high_watermark
+from martworks.session import materialize, new_run_dir
+from martworks.sources.parts import merge_parts, read_parts, replace_parts
 from martworks.tables import read_table
 
 # Run date the marts are computed as of, unless a caller passes its own.
@@ -34,6 +37,10 @@ CUSTOMER_COLUMNS = ["customer_id", "customer_name", "email", "birth_date", "phon
                     "join_date", "created_at", "updated_at"]
 TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "product_id", "unit_price", "quantity",
                        "total_amount", "created_at", "updated_at"]
+#: What makes two versions of a customer different states.
+STATE_COLUMNS = ["customer_name", "email", "birth_date", "phone_number", "address", "join_date"]
+#: What daily product revenue is compared by.
+REVENUE_KEY = ["product_id", "category_name", "snapshot_date"]
 PAYMENT_COLUMNS = ["payment_id", "transaction_id", "amount", "payment_method", "created_at", "updated_at"]
 
 
@@ -229,6 +236,50 @@ def top_selling_products_daily_append(transactions: DataFrame, products: DataFra
     return stored.unionByName(new)
 
 
+def revenue_differences(stored: DataFrame, full: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Where stored daily product revenue differs from its recomputation ``full``.
+
+    ``problem`` is 'missing' for a product and day that only ``full`` has, 'extra' for one that
+    only ``stored`` has, and 'changed' where the revenues differ by more than ``tolerance``
+    or just one is NULL. Both sides are grouped together, so rows meet in one shuffle.
+    """
+    sides = [df.select(*REVENUE_KEY, "total_revenue", F.lit(name).alias("_side"))
+             for df, name in ((stored, "stored"), (full, "full"))]
+    on = {name: F.col("_side") == name for name in ("stored", "full")}
+    both = sides[0].unionByName(sides[1]).groupBy(*REVENUE_KEY).agg(
+        *[F.sum(F.when(side, F.col("total_revenue"))).alias(f"{name}_revenue") for name, side in on.items()],
+        *[F.max(side).alias(f"_{name}") for name, side in on.items()])
+    apart = F.abs(F.col("stored_revenue") - F.col("full_revenue")) > tolerance
+    one_null = F.col("stored_revenue").isNull() != F.col("full_revenue").isNull()
+    problem = F.when(~F.col("_stored"), "missing").when(~F.col("_full"), "extra").when(one_null | apart, "changed")
+    return both.select(*REVENUE_KEY, "stored_revenue", "full_revenue", problem.alias("problem")).where("problem is not null")
+
+
+def repair_daily_revenue(spark, full: DataFrame, root: str) -> DataFrame:
+    """Replace the stored days at ``root`` that differ from ``full``, and return the differences found.
+
+    The table is kept in parts by ``snapshot_date``; right days keep their files.
+    """
+    stored = read_parts(spark, root)
+    found = materialize(revenue_differences(full.limit(0) if stored is None else stored, full))
+    days = [str(r[0]) for r in found.select("snapshot_date").distinct().collect()]
+    replace_parts(spark, full, days, root, "snapshot_date")
+    return found
+
+
+def customer_history(customers: DataFrame) -> DataFrame:
+    """Every state of each customer with the time span in which it held; the last one is current.
+
+    Versions that differ in no value of :data:`STATE_COLUMNS` are one state. A state's span
+    ends where the next one begins, so spans neither overlap nor leave gaps.
+    """
+    versions = prep_customers(first_per_key(customers, ["customer_id", "updated_at"], [("run_date", "desc")]))
+    states = equal_runs(versions, ["customer_id"], [F.col("updated_at")], STATE_COLUMNS).where("changed")
+    end = F.lead("updated_at").over(Window.partitionBy("customer_id").orderBy("updated_at"))
+    return states.select("customer_id", *STATE_COLUMNS, F.col("updated_at").alias("valid_from"), end.alias("valid_to"),
+                         end.isNull().alias("is_current"))
+
+
 def customer_lifetime_value(dim_cust: DataFrame, fct_tx: DataFrame) -> DataFrame:
     """Orders, revenue, average order value and first/last purchase per current customer."""
     per_customer = fct_tx.groupBy("customer_id").agg(
@@ -473,6 +524,18 @@ def run_top_selling_products_daily_append(spark, data_dir, cut=DEFAULT_CUT):
                                              _t(spark, data_dir, "products"), cut)
 
 
+def run_daily_revenue_repair(spark, data_dir, cut=DEFAULT_CUT):
+    """Store daily product revenue as the append-only load leaves it, repair its wrong days and report them."""
+    root = f"{new_run_dir(spark, 'daily-revenue')}/top_selling_products_daily"
+    merge_parts(spark, run_top_selling_products_daily_append(spark, data_dir, cut), ["snapshot_date"], root, "snapshot_date")
+    return repair_daily_revenue(spark, run_top_selling_products_daily(spark, data_dir), root)
+
+
+def run_customer_history(spark, data_dir):
+    """All states that customers have had, from every landed change batch."""
+    return customer_history(_t(spark, data_dir, "customers"))
+
+
 def run_customer_lifetime_value(spark, data_dir):
     return customer_lifetime_value(
         dim_customers(_t(spark, data_dir, "customers"), []),

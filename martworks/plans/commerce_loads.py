@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martworks.operators.history import daily_changes
 from martworks.operators.incremental import latest_per_key_across_batches, upsert
 from martworks.operators.quality import declared_checks, union_reports
 from martworks.operators.relational import first_per_key
@@ -56,6 +57,11 @@ def change_upsert_backfill(batches: DataFrame, key: str) -> DataFrame:
     return latest_per_key_across_batches(batches, [key], "run_date", "updated_at")
 
 
+def stage_change_windows(changes: DataFrame, path: str) -> None:
+    """Store each day's changes in a folder of its own; a day staged again replaces its folder only."""
+    write_table(changes, path, ["run_date"], dynamic=True, rebalance=True)
+
+
 def batch_null_report(batches: DataFrame, required: list[str]) -> DataFrame:
     """Per run_date batch, the NULL count of each required column (one pass, one row per batch and column)."""
     counts = batches.groupBy("run_date").agg(*[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c in required])
@@ -342,6 +348,14 @@ def run_payments_change_upsert(spark, data_dir):
     return _upsert_job(spark, data_dir, "payments")
 
 
+def run_change_window_extract(spark, data_dir, table: str = "payments"):
+    """The daily change batches of an operational table, rebuilt from all its landed versions and staged by day."""
+    history = read_table(spark, data_dir, table)
+    path = f"{new_run_dir(spark, 'change-windows')}/{table}"
+    stage_change_windows(daily_changes(history, CHANGE_TABLES[table][0]), path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def run_products_catalog_load(spark, data_dir):
     root = new_run_dir(spark, "products")
     table = f"products_{uuid.uuid4().hex[:10]}"

@@ -249,7 +249,7 @@ def lending_daily_run(spark, responses: DataFrame, warehouse: str, first: dt.dat
     # Days without responses since the last one logged are due as well.
     log = lending_run_log(due, tz, None if logged is None else logged + dt.timedelta(days=1))
     write_new_periods(log.coalesce(1), paths["log"], "data_period")
-    return spark.read.schema(LOG_COLUMNS).parquet(paths["log"])
+    return spark.read.schema(LOG_COLUMNS).parquet(paths["log"]).select("data_period", "responses", "accepted", "rejected", "status")
 
 
 def run_lending_daily_run(spark, data_dir):

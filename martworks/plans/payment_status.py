@@ -8,12 +8,13 @@ projection shared by the batch analyses here and the stream in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions import is_json_object
+from martworks.operators.history import equal_runs
 from martworks.operators.quality import check_accepted
-from martworks.operators.relational import select_where, sort_key_of, spread
+from martworks.operators.relational import first_per_key, select_where, sort_key_of, spread
 from martworks.plans.commerce import fct_payments
 from martworks.tables import read_table
 
@@ -143,6 +144,33 @@ def payment_status_latest(accepted: DataFrame) -> DataFrame:
     return picked.select("payment_id", "_latest.status", "_latest.reason", "_latest.event_time", "events")
 
 
+def payment_status_transitions(accepted: DataFrame) -> DataFrame:
+    """Each change of a payment's status from one event to the next, with how long the old status had lasted.
+
+    Redelivered copies of an event count once, as last published. ``seconds_between`` is the
+    time since the event just before, ``seconds_in_status`` since the first event in a row
+    with the old status. Both are whole seconds, rounded down.
+    """
+    events = first_per_key(accepted.select("payment_id", "event_id", "event_time", "status", "publish_time", "message_id"),
+                           ["payment_id", "event_id"], [("publish_time", "desc"), ("message_id", "asc")])
+    order = [F.col("event_time"), F.col("publish_time"), F.col("message_id").desc()]
+    by_payment = Window.partitionBy("payment_id").orderBy(*order)
+    runs = equal_runs(events, ["payment_id"], order, ["status"]).withColumn(
+        "_since", F.last(F.when(F.col("changed"), F.col("event_time")), ignorenulls=True).over(by_payment))
+    steps = runs.select("payment_id", "changed", F.lag("status").over(by_payment).alias("from_status"),
+                        F.col("status").alias("to_status"), F.lag("_since").over(by_payment).alias("from_since"),
+                        F.col("event_time").alias("changed_at"), F.lag("event_time").over(by_payment).alias("_before"),
+                        (F.sum(F.col("changed").cast("int")).over(by_payment) - 1).cast("int").alias("change_no"))
+
+    def seconds(since: str) -> Column:
+        micros = [F.unix_micros(F.col(c).cast("timestamp")) for c in ("changed_at", since)]
+        return F.floor((micros[0] - micros[1]) / 1_000_000)
+
+    return steps.where("changed and change_no > 0").select(
+        "payment_id", "change_no", "from_status", "to_status", "from_since", "changed_at",
+        seconds("_before").alias("seconds_between"), seconds("from_since").alias("seconds_in_status"))
+
+
 def status_failure_reasons_daily(accepted: DataFrame) -> DataFrame:
     """Distinct failed and pending events per event day, status and reason."""
     return (accepted.where(F.col("status").isin("FAILED", "PENDING"))
@@ -200,6 +228,11 @@ def run_payment_status_latest(spark, data_dir):
     return payment_status_latest(_accepted(spark, data_dir))
 
 
+def run_payment_status_transitions(spark, data_dir):
+    """How payments moved from one status to the next."""
+    return payment_status_transitions(_accepted(spark, data_dir))
+
+
 def run_status_failure_reasons_daily(spark, data_dir):
     return status_failure_reasons_daily(_accepted(spark, data_dir))
 

@@ -371,6 +371,30 @@ def taxi_checks_report(fct: DataFrame, zones: DataFrame, spark: SparkSession) ->
     return union_reports(frames)
 
 
+# ---------------------------------------------------------------- implausible distances
+
+def trip_distance_outliers(fct: DataFrame, factor: float = 10) -> DataFrame:
+    """Trips much longer than the median trip between their two zones (in that direction, NULL being a zone).
+
+    The exact median is kept as a count per different distance, combined before the
+    shuffle, so the trips of a busy pair never meet in one task.
+    """
+    pair = ["pickup_location_id", "dropoff_location_id"]
+    usual = fct.groupBy(*pair).agg(F.median("trip_distance").alias("median_distance"))
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"m.{c}")) for c in pair]
+    far = F.col("trip_distance") > factor * F.col("median_distance") + 0.001
+    return fct.alias("t").join(usual.alias("m"), same[0] & same[1] & far).select(
+        "data_period", "vendor_id", *[f"t.{c}" for c in pair], "lpep_pickup_datetime", "trip_distance", "fare_amount",
+        "median_distance")
+
+
+def run_trip_distance_outliers(spark, data_dir):
+    """Trips whose recorded distance distorts revenue per mile."""
+    return trip_distance_outliers(_fact(spark, data_dir).select(
+        "data_period", "vendor_id", "pickup_location_id", "dropoff_location_id", "lpep_pickup_datetime", "trip_distance",
+        "fare_amount"))
+
+
 # ---------------------------------------------------------------- dataset index
 
 def dataset_month_link(index: DataFrame, first_month: str = "2019-01", last_month: str = "2025-12",

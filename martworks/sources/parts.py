@@ -51,10 +51,23 @@ def merge_parts(spark: SparkSession, rows: DataFrame, keys: Sequence[str], root:
         touched |= {r[0] for r in held.select("_part").distinct().collect()}
     if not touched:
         return []
+    _rewrite(spark, upsert(read_parts(spark, root, touched), rows, keys), touched, root, part_column, keys)
+    return sorted(touched)
+
+
+def replace_parts(spark: SparkSession, rows: DataFrame, parts: Collection[str], root: str, part_column: str) -> None:
+    """Put those of ``rows`` that belong to ``parts`` in place of what these parts held; others keep their files.
+
+    A part is named by the text of its ``part_column``. One that gets no rows goes.
+    """
+    if parts:
+        _rewrite(spark, rows.where(_label(part_column).isin(sorted(parts))), set(parts), root, part_column, ())
+
+
+def _rewrite(spark: SparkSession, rows: DataFrame, parts: set[str], root: str, part_column: str,
+             cluster_by: Sequence[str]) -> None:
     now = time.time_ns()
-    merged = upsert(read_parts(spark, root, touched), rows, keys)
-    write_table(merged.withColumn("part", _label(part_column)), f"{root}/rows={now}", ["part"], keys, rebalance=True)
-    folders = {part: folder for part, folder in current.items() if part not in touched}
-    folders |= {part: f"rows={now}/part={part}" for part in touched if path_exists(spark, f"{root}/rows={now}/part={part}")}
+    folders = {part: folder for part, folder in current_parts(spark, root).items() if part not in parts}
+    write_table(rows.withColumn("part", _label(part_column)), f"{root}/rows={now}", ["part"], cluster_by, rebalance=True)
+    folders |= {part: f"rows={now}/part={part}" for part in parts if path_exists(spark, f"{root}/rows={now}/part={part}")}
     write_table(spark.createDataFrame(sorted(folders.items()), "part string, folder string").coalesce(1), f"{root}/version={now}")
-    return sorted(touched)
