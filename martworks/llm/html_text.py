@@ -12,40 +12,50 @@ from pyspark.sql import DataFrame, SparkSession
 from martworks.session import ship_package
 from martworks.tables import read_table
 
-#: Elements whose text is never part of an article.
-DROPPED = frozenset("head title script style noscript template nav footer aside form button select textarea iframe "
-                    "svg object canvas dialog menu".split())
+#: Elements whose text is never read, and those that mostly stand around an article.
+UNREAD = frozenset("head title script style noscript template select button textarea iframe svg object canvas dialog".split())
+AROUND = frozenset("nav footer aside form menu".split())
 #: Elements that hold blocks of text. Others that break lines are in BREAKS; the rest are inline.
 CONTAINERS = frozenset("html body main article section div header blockquote table tbody thead tfoot tr td th ul ol dl "
-                       "li dd dt figure figcaption details center".split()) | DROPPED
+                       "li dd dt figure figcaption details center".split()) | UNREAD | AROUND
 BREAKS = frozenset("p h1 h2 h3 h4 h5 h6 pre hr address summary caption legend".split())
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in a class, id or role that mark what surrounds an article.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|popup|modal|"
-                   r"newsletter|subscribe|share|social|sidebar|side|related|recommend\w*|menu|navbar|nav|navigation|"
-                   r"breadcrumbs?|pagination|pager|footer|masthead|comments?|disqus|replies|respond|complementary|"
-                   r"contentinfo|search)(?:$|[\s_-])", re.IGNORECASE)
+#: A class, id or role names surroundings if it has a word of the first list, or one that begins
+#: like those of the second, and all its other words are in the third.
+MARKS = frozenset("ad ads banner cookie cookies consent notice popup modal newsletter subscribe share sharing social sidebar "
+                  "side related menu navbar nav navigation breadcrumb breadcrumbs pagination pager footer masthead comment "
+                  "comments disqus replies respond complementary contentinfo search".split())
+MARK_STEMS = ("advert", "sponsor", "promo", "recommend")
+FILLERS = frozenset("area bar block bottom box container content form group inner item items left link links list main module "
+                    "outer page panel post posts primary right row secondary section site slot text top unit widget widgets "
+                    "wrap wrapper".split())
+#: What a block in marked surroundings counts, compared with one outside.
+MARKED_WEIGHT = 0.2
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "dropped", "points", "text", "links")
+    """An element: the points and text of its own blocks, and later those of all blocks in it."""
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.points, self.text, self.links = 0.0, 0, 0
+    __slots__ = ("tag", "parent", "unread", "marked", "weight", "own", "own_text", "own_links", "points", "text", "links",
+                 "good", "open", "kept")
 
-    def inside(self, other: _Node) -> bool:
-        node: _Node | None = self
-        while node is not None and node is not other:
-            node = node.parent
-        return node is other
+    def __init__(self, tag: str, parent: _Node | None, unread: bool = False, marked: bool = False):
+        self.tag, self.parent, self.unread, self.marked = tag, parent, unread, marked
+        self.weight = (parent.weight if parent else 1.0) * (MARKED_WEIGHT if marked else 1.0)
+        self.own = self.points = 0.0
+        self.own_text = self.own_links = self.text = self.links = self.good = 0
+        self.open = self.kept = False
+
+
+def _names_surroundings(name: str) -> bool:
+    words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+    marks = [w in MARKS or w.startswith(MARK_STEMS) for w in words]
+    return any(marks) and all(mark or w in FILLERS for mark, w in zip(marks, words))
 
 
 def _is_marked(attrs: list[tuple[str, str | None]]) -> bool:
     """Whether a name or a setting says that the element is hidden or surrounds the article."""
-    names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-    hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-    return hidden or bool(names and MARKS.search(names))
+    return any(k == "hidden" or (k == "aria-hidden" and v == "true")
+               or (k in ("class", "id", "role") and any(map(_names_surroundings, (v or "").split()))) for k, v in attrs)
 
 
 class _Page(HTMLParser):
@@ -53,17 +63,21 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.node = _Node("", None, False)
-        self.blocks: list[tuple[_Node, str, int]] = []
+        self.node = _Node("", None)
+        self.nodes = [self.node]
+        self.blocks: list[tuple[_Node, str, bool]] = []
         self._parts: list[str] = []
         self._links = self._in_link = 0
-        self._skipped = False
+        self._skipped = self._title = False
 
     def flush(self) -> None:
         text = " ".join("".join(self._parts).split())
-        if text and not self.node.dropped and not self._skipped:
-            self.blocks.append((self.node, text, self._links))
-        self._parts, self._links, self._skipped = [], 0, False
+        if text and not self.node.unread and not self._skipped:
+            self.blocks.append((self.node, text, self._title))
+            self.node.own += (1 + text.count(",") + min(len(text) / 100, 3)) * self.node.weight
+            self.node.own_text += len(text)
+            self.node.own_links += self._links
+        self._parts, self._links, self._skipped, self._title = [], 0, False, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -72,12 +86,13 @@ class _Page(HTMLParser):
             self._in_link = 1
         elif tag in CONTAINERS:
             self.flush()
-            outer_header = tag == "header" and not self._within("article", "main")
-            marked = tag not in ("html", "body", "main", "article") and _is_marked(attrs)
-            self.node = _Node(tag, self.node, self.node.dropped or tag in DROPPED or outer_header or marked)
+            page_header = tag == "header" and self.node.tag in ("", "html", "body")
+            marked = tag in AROUND or page_header or (tag not in ("html", "body", "main") and _is_marked(attrs))
+            self.node = _Node(tag, self.node, self.node.unread or tag in UNREAD, marked)
+            self.nodes.append(self.node)
         elif tag in BREAKS:
             self.flush()
-            self._skipped = _is_marked(attrs)
+            self._skipped, self._title = _is_marked(attrs), tag == "h1"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -98,48 +113,64 @@ class _Page(HTMLParser):
             self.flush()
 
     def handle_data(self, data: str) -> None:
-        if not self.node.dropped:
+        if not self.node.unread:
             self._parts.append(data)
             self._links += len(data) * self._in_link
 
-    def _within(self, *tags: str) -> bool:
-        node: _Node | None = self.node
-        while node is not None and node.tag not in tags:
-            node = node.parent
-        return node is not None
+
+def _unlinked(points: float, links: int, text: int) -> float:
+    return points * (1 - min(1.0, links / max(1, text)))
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one per line; empty if there is none.
 
-    Every block gives its container points for its length and commas. Points count less the
-    more of a container's text is in links. The article is the lowest element that holds all
-    containers with at least a fifth of the top score, widened to the ``article`` or ``main``
-    around it. On a page without such an element it is the whole page, less the containers
-    whose text is mostly links. Known surroundings are left out everywhere.
+    Every block gives its element points for its length and commas, and every element passes
+    half of its points on to the one around it. Points count less the more of an element's
+    text is in links, and in surroundings such as menus, forms or what a class name calls a
+    sidebar. The element with the most points is part of the article, whatever stands around
+    it. All other surroundings are left out.
+
+    The article is the lowest element that holds all elements whose own text has at least a
+    fifth of the most points, widened to the ``article`` or ``main`` around it. If there is
+    neither, a main heading just beside it is kept, and lists of links in it are not.
     """
     page = _Page()
     page.feed(html or "")
     page.close()
     page.flush()
-    for node, text, links in page.blocks:
-        node.points += 1 + text.count(",") + min(len(text) / 100, 3)
-        node.text += len(text)
-        node.links += links
-    if not page.blocks:
+    # An element comes after the one around it, so one pass goes up the tree and one goes down.
+    for node in reversed(page.nodes):
+        node.points += node.own
+        node.text += node.own_text
+        node.links += node.own_links
+        if node.parent:
+            node.parent.points += node.points / 2
+            node.parent.text += node.text
+            node.parent.links += node.links
+    best: _Node | None = max(page.nodes, key=lambda n: _unlinked(n.points, n.links, n.text))
+    while best:
+        best.open, best = True, best.parent
+    for node in page.nodes:
+        node.kept = (node.open or not node.marked) and (node.parent is None or node.parent.kept)
+
+    holders = [node for node in page.nodes if node.kept and node.own_text]
+    if not holders:
         return ""
-
-    def value(node: _Node) -> float:
-        return node.points * (1 - min(1.0, node.links / max(1, node.text)))
-
-    scored = list({id(node): node for node, _, _ in page.blocks}.values())
-    least = 0.2 * max(map(value, scored))
-    good = [node for node in scored if value(node) >= least]
-    around: _Node | None = good[0]
-    while around is not None and not (around.tag in ("article", "main") and all(node.inside(around) for node in good)):
-        around = around.parent
-    return "\n".join(text for node, text, _ in page.blocks
-                     if (node.inside(around) if around else 2 * node.links <= node.text))
+    least = 0.2 * max(_unlinked(n.own, n.own_links, n.own_text) for n in holders)
+    for node in holders:
+        node.good = int(_unlinked(node.own, node.own_links, node.own_text) >= least)
+    total = sum(node.good for node in holders)
+    for node in reversed(page.nodes[1:]):
+        node.parent.good += node.good
+    around = next(node for node in reversed(page.nodes) if node.good == total)
+    article: _Node | None = around
+    while article and article.tag not in ("article", "main"):
+        article = article.parent
+    for node in page.nodes:
+        node.open = node is (article or around) or node.parent is not None and node.parent.open
+    return "\n".join(text for node, text, title in page.blocks if node.kept and (
+        node.open and (article or 2 * node.own_links <= node.own_text) or not article and title and node is around.parent))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

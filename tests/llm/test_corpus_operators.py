@@ -267,3 +267,31 @@ def test_article_text_in_several_sections(outer):
     html = (f"<body><div><a href='/'>Home</a> <a href='/news'>News</a></div><{outer}><section><div><p>{long}</div></section>"
             f"<section><div><p>{long}</div></section><section><p>Short end.</section></{outer}></body>")
     assert html_text.main_text(html) == "\n".join([long.strip(), long.strip(), "Short end."])
+
+
+ARTICLE = "<p>A telling paragraph, with commas, and more than a few words in it.</p><p>Another one, which ends the text.</p>"
+ARTICLE_TEXT = "A telling paragraph, with commas, and more than a few words in it.\nAnother one, which ends the text."
+
+
+@pytest.mark.parametrize("page", [
+    "<body><div class='content-sidebar-wrap'><article>{}</article><div class='sidebar'>Read this, that, and those.</div></div>",
+    "<body><div class='site has-sidebar'><nav><a href='/'>Home</a></nav><article>{}</article></div>",
+    "<body><form id='aspnetForm'><div class='menu'>All pages</div><article>{}</article></form>",
+    "<body class='search'><div id='page'><header>My site</header><div class='post'>{}</div><div>Copyright 2024</div></div>",
+    "<body><div>My site</div><div class='text'>{}</div><footer>Copyright 2024</footer>",
+    "<body><div><a href='/'>Home</a> <a href='/b'>Blog</a></div><section><div>{}</div></section><div id='comments'><p>Nice, "
+    "very nice, one of the best, and so on, and on, and on, if you ask me, which you did not, I know.</p></div>",
+    "<body><aside>{}</aside>",
+])
+def test_article_in_common_layouts(page):
+    assert html_text.main_text(page.format(ARTICLE)) == ARTICLE_TEXT
+
+
+def test_parts_of_an_article_with_telling_names_stay():
+    html = (f"<article><h1>Title</h1>{ARTICLE}<div class='side-by-side'><p>Left, and right.</p></div>"
+            "<section id='related-work'><p>Others did this.</p></section><div class='related-links'>More news</div></article>")
+    assert html_text.main_text(html) == f"Title\n{ARTICLE_TEXT}\nLeft, and right.\nOthers did this."
+
+
+def test_heading_beside_the_text_stays():
+    assert html_text.main_text(f"<body><div>Site</div><div><h1>Title</h1><div>{ARTICLE}</div></div>") == f"Title\n{ARTICLE_TEXT}"
