@@ -27,8 +27,9 @@ from martworks.operators.documents import (
 )
 from martworks.operators.incremental import merge_since
 from martworks.operators.quality import declared_checks, union_reports
-from martworks.operators.relational import first_per_key, select_where, spread
+from martworks.operators.relational import after_watermark, first_per_key, high_watermark, select_where, spread
 from martworks.session import materialize, new_run_dir, ship_package
+from martworks.sources.files import write_by_month
 from martworks.sources.parts import merge_parts, read_parts
 from martworks.sources.store import completed, write_table
 from martworks.tables import read_table
@@ -462,6 +463,32 @@ def court_rejects(parsed: DataFrame, rulings: DataFrame) -> DataFrame:
     return pages.unionByName(failed)
 
 
+def court_rulings_monthly_run(spark, cases: DataFrame, details: DataFrame, warehouse: str) -> DataFrame:
+    """Store ruling details by month and merge those due into the stored table, which is returned.
+
+    A month is merged once it has both cases and rulings, together with the months before
+    it that were still waiting. Rulings after the last such month wait for a later run. A
+    decision filed under several months keeps the row of the latest one merged.
+
+    All months due are merged in one step that leaves the table as it was if it is stopped
+    (:mod:`martworks.sources.parts`). Running stored months again changes nothing, and an
+    input without rows is no error. ``cases`` has ``putusan_ym`` as text, ``details`` as a date.
+    """
+    raw, target = f"{warehouse}/raw_pdf_details", f"{warehouse}/prep_pdf_details"
+    write_by_month(details.where("putusan_ym is not null"), raw)
+    loaded = spark.read.schema(details.schema).parquet(raw).select(*details.columns)
+    stored = read_parts(spark, target)
+    merged = None if stored is None else high_watermark(stored, "putusan_ym")
+    complete = loaded.select("putusan_ym").distinct().join(
+        cases.select(F.to_date(F.concat("putusan_ym", F.lit("-01"))).alias("putusan_ym")), "putusan_ym", "left_semi")
+    last = high_watermark(complete, "putusan_ym")
+    if last is not None:
+        due = after_watermark(loaded, "putusan_ym", merged, inclusive=False).where(F.col("putusan_ym") <= F.lit(last))
+        merge_parts(spark, first_per_key(due, ["nomor_putusan"], [("putusan_ym", "desc")]), ["nomor_putusan"], target, "putusan_ym")
+        stored = read_parts(spark, target)
+    return loaded.limit(0) if stored is None else stored.select(*details.columns)
+
+
 def court_decision_lag(cases: DataFrame, files: DataFrame) -> DataFrame:
     """Days from register to reading and from reading to publication, per court and month of reading.
 
@@ -646,3 +673,9 @@ def run_court_case_load(spark, data_dir):
 def run_court_decision_lag(spark, data_dir):
     """How long courts take to read decisions and to publish them."""
     return court_decision_lag(prep_case_details(_stored(spark, data_dir)), read_table(spark, data_dir, "ruling_files"))
+
+
+def run_court_rulings_monthly_run(spark, data_dir):
+    """Load all ruling months into a new warehouse; returns the merged details."""
+    details = prep_pdf_details(_texts(spark, data_dir))
+    return court_rulings_monthly_run(spark, _stored(spark, data_dir), details, new_run_dir(spark, "court-rulings"))

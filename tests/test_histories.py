@@ -108,3 +108,24 @@ def test_decision_lags(spark):
         spark.createDataFrame([(p, dt.datetime.combine(d, dt.time(5))) for p, d in files], "path string, published_at timestamp_ntz"))
     assert {r[0]: tuple(r)[2:] for r in got.collect()} == {
         "PN A": (3, 15.0, 15.0, 2, 1.5, 1.5), None: (1, -3.0, -3.0, 0, None, None), "PN B": (1, None, None, 0, None, None)}
+
+
+def test_rulings_wait_for_a_month_with_cases(spark, tmp_path):
+    rng = random.Random(3)
+    rulings = {(f"{rng.randrange(15)}/Pid", rng.choice([1, 2, 3, 5, 6, 8])): str(i) for i in range(40)}
+    cases = [1, 3, 4, 6, 7]
+    loop, raw = {}, {}
+    for month in range(1, 9):
+        raw |= {k: v for k, v in rulings.items() if k[1] == month}
+        if month in cases and any(m == month for _, m in rulings):
+            mark = max((m for m, _ in loop.values()), default=0)
+            loop |= {number: (m, name) for (number, m), name in sorted(raw.items(), key=lambda r: r[0][1]) if m > mark}
+    rows = [(number, dt.date(2025, m, 1), name) for (number, m), name in rulings.items()]
+    schema = "nomor_putusan string, putusan_ym date, nama_lengkap string"
+    months = lambda last: spark.createDataFrame([(f"2025-{m:02d}",) for m in cases if m <= last], "putusan_ym string")
+    for last in (1, 4, 8, 8):  # in three runs, and once more
+        due = spark.createDataFrame([r for r in rows if r[1].month <= last], schema)
+        got = court.court_rulings_monthly_run(spark, months(last), due, str(tmp_path))
+    assert {r[0]: (r[1].month, r[2]) for r in got.collect()} == loop and max(m for m, _ in loop.values()) == 6
+    nothing = court.court_rulings_monthly_run(spark, months(0), due.limit(0), str(tmp_path / "new"))
+    assert nothing.count() == 0
