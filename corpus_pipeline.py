@@ -1,7 +1,9 @@
 """From raw documents to training shards: one stage after the other, each over all that the last one kept.
 
 Each stage takes (spark, docs, data_dir) and returns the documents that stay, with the
-same columns. The last one adds the shard and the slot of each.
+same columns. The last one adds the shard and the slot of each. Null and blank texts go in
+the first stage. Rows that share doc_id and text count as one document from the second stage
+on. Every stage returns an empty result for an empty table.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from martworks.llm.decontamination import find_benchmark_passages
 from martworks.llm.jaccard_join import near_duplicates
 from martworks.llm.language import identify_language, learn_languages
 from martworks.llm.mixing import mix_sources
-from martworks.llm.rows import row_key
+from martworks.llm.rows import row_key, whole_row
 from martworks.llm.sharding import shard_documents
 from martworks.session import materialize
 from martworks.tables import read_table
@@ -46,8 +48,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources share the words 5:2:1; at most three copies of one."""
-    mixed = mix_sources(docs)
-    return mixed.withColumn("_copy", F.explode(F.expr("array_repeat(0, copies)"))).select(*docs.columns)
+    used = ["doc_id", "source", "text"]
+    mixed = mix_sources(docs.select(*used, whole_row(docs, *used)))
+    return mixed.select(*used, "row.*", F.explode(F.expr("array_repeat(0, copies)"))).select(*docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
