@@ -12,12 +12,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.sources.store import path_exists, write_table
+from martworks.sources.store import completed, path_exists, write_table
 
 
 # ---------------------------------------------------------------- change extracts
@@ -95,9 +96,18 @@ def write_new_periods(df: DataFrame, path: str, period_col: str) -> None:
     write_table(df, path, [period_col], dynamic=True)
 
 
+#: Time units by which a declared table may be partitioned, with the type of the column that holds them.
+TIME_UNITS = {"hour": "timestamp_ntz", "day": "date", "month": "date", "year": "date"}
+
+
 @dataclass
 class TableSpec:
-    """A declared warehouse table: columns (type, required, description), layout and keys."""
+    """A declared warehouse table: columns (type, required, description), layout and keys.
+
+    ``partition_by`` names columns, or times cut to a unit, such as ``month(created_at)``.
+    These are stored in a column of their own, here ``created_at_month``. Partition columns
+    come last in the table.
+    """
 
     name: str
     columns: dict
@@ -105,10 +115,22 @@ class TableSpec:
     cluster_by: list[str] = field(default_factory=list)
     dedup_keys: list[str] = field(default_factory=list)
 
+    def time_parts(self) -> dict[str, tuple[str, str]]:
+        """Unit and source column of each partition column that is cut from a time."""
+        found = [re.fullmatch(rf"({'|'.join(TIME_UNITS)})\((\w+)\)", p) for p in self.partition_by]
+        return {f"{m[2]}_{m[1]}": (m[1], m[2]) for m in found if m}
+
+    def partition_columns(self) -> list[str]:
+        cut = {f"{unit}({source})": name for name, (unit, source) in self.time_parts().items()}
+        return [cut.get(p, p) for p in self.partition_by]
+
     def ddl(self, location: str) -> str:
-        cols = ", ".join(f"`{c}` {t.upper()}{' NOT NULL' if req else ''} COMMENT '{doc}'"
-                         for c, (t, req, doc) in self.columns.items())
-        part = f" PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        declared = self.columns | {name: (TIME_UNITS[unit], False, f"{unit.capitalize()} of {source}")
+                                   for name, (unit, source) in self.time_parts().items()}
+        texts = {c: doc.replace("\\", "\\\\").replace("'", "\\'") for c, (_, _, doc) in declared.items()}
+        cols = ", ".join(f"`{c}` {t.upper()}{' NOT NULL' if req else ''} COMMENT '{texts[c]}'"
+                         for c, (t, req, _) in declared.items())
+        part = f" PARTITIONED BY ({', '.join(self.partition_columns())})" if self.partition_by else ""
         return f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet{part} LOCATION '{location}'"
 
 
@@ -125,7 +147,10 @@ def conform_to(df: DataFrame, spec: TableSpec) -> DataFrame:
         if required:
             v = F.coalesce(v, F.raise_error(F.lit(f"NULL in required column {c}")).cast(t))
         out.append(v.alias(c))
-    return df.select(*out)
+    rows = df.select(*out).withColumns({name: F.date_trunc(unit, source).cast(TIME_UNITS[unit])
+                                        for name, (unit, source) in spec.time_parts().items()})
+    last = spec.partition_columns()
+    return rows.select(*[c for c in rows.columns if c not in last], *last)
 
 
 def append_conformed(spark: SparkSession, df: DataFrame, spec: TableSpec, location: str) -> None:
@@ -133,18 +158,36 @@ def append_conformed(spark: SparkSession, df: DataFrame, spec: TableSpec, locati
     create_table(spark, spec, location)
     rows = conform_to(df, spec)
     if spec.partition_by or spec.cluster_by:
-        rows = rows.sortWithinPartitions(*spec.partition_by, *spec.cluster_by)
+        rows = rows.sortWithinPartitions(*spec.partition_columns(), *spec.cluster_by)
     rows.write.mode("append").insertInto(spec.name)
 
 
-def refresh(df: DataFrame, name: str, materialized: str = "view", location: str | None = None) -> DataFrame:
-    """Expose a model as a temporary view, or rebuild it whole as a table at ``location``."""
+def column_descriptions(df: DataFrame) -> dict[str, str]:
+    """The description of each column that has one."""
+    return {f.name: f.metadata["comment"] for f in df.schema.fields if f.metadata.get("comment")}
+
+
+def describe(df: DataFrame, descriptions: dict[str, str]) -> DataFrame:
+    """Give columns a description, which Parquet files keep; names that ``df`` lacks are ignored."""
+    for f in df.schema.fields:
+        if f.name in descriptions:
+            df = df.withMetadata(f.name, {**f.metadata, "comment": descriptions[f.name]})
+    return df
+
+
+def refresh(df: DataFrame, name: str, materialized: str = "view", location: str | None = None,
+            descriptions: dict[str, str] | None = None) -> DataFrame:
+    """Expose a model as a temporary view, or rebuild it whole as a table at ``location``.
+
+    A table keeps the column descriptions it had, unless ``descriptions`` or ``df`` has others.
+    """
     spark = df.sparkSession
     if materialized == "view":
         df.createOrReplaceTempView(name)
         return spark.table(name)
     if location is None:
         raise ValueError("a table needs a location")
-    write_table(df, location)
+    known = column_descriptions(spark.read.parquet(location)) if completed(spark, location) else {}
+    write_table(describe(df, known | column_descriptions(df) | (descriptions or {})), location)
     spark.read.parquet(location).createOrReplaceTempView(name)
     return spark.table(name)

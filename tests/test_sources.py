@@ -10,7 +10,7 @@ import pytest
 from martworks.operators.documents import decode_documents
 from martworks.plans import court
 from martworks.sources.files import (
-    TableSpec, append_conformed, extract_changes, refresh, scan_documents, scan_optional_period, write_by_month,
+    TableSpec, append_conformed, column_descriptions, extract_changes, refresh, scan_documents, scan_optional_period, write_by_month,
 )
 
 
@@ -74,6 +74,25 @@ def test_declared_table_append_and_refresh(spark, tmp_path):
     assert table.count() == 2
 
 
+def test_tables_partitioned_by_time_units(spark, tmp_path):
+    at = dt.datetime(2025, 3, 4, 5, 6)
+    for unit, value in {"hour": dt.datetime(2025, 3, 4, 5), "day": dt.date(2025, 3, 4), "month": dt.date(2025, 3, 1),
+                        "year": dt.date(2025, 1, 1)}.items():
+        spec = TableSpec(f"t_{uuid.uuid4().hex[:8]}", {"at": ("timestamp_ntz", True, "the row's time"), "k": ("string", True, "key")},
+                         partition_by=[f"{unit}(at)"])
+        append_conformed(spark, spark.createDataFrame([("a", at)], "k string, at timestamp_ntz"), spec, str(tmp_path / unit))
+        assert [tuple(r) for r in spark.table(spec.name).collect()] == [(at, "a", value)]
+        assert spark.table(spec.name).schema["at"].metadata["comment"] == "the row's time"
+
+
+def test_descriptions_survive_rebuilds(spark, tmp_path):
+    model, name = spark.createDataFrame([(1, 2)], "a int, b int"), f"m_{uuid.uuid4().hex[:6]}"
+    refresh(model, name, "table", str(tmp_path / "m"), {"a": "first", "gone": "x"})
+    for want in ({"a": "first"}, {"a": "first"}):
+        assert column_descriptions(refresh(model, name, "table", str(tmp_path / "m"))) == want
+    assert column_descriptions(refresh(model, name, "table", str(tmp_path / "m"), {"b": "second"})) == {"a": "first", "b": "second"}
+
+
 def test_whole_table_write_keeps_one_file_per_partition_value(spark, sf001, tmp_path):
     import glob
 
