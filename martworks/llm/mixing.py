@@ -14,6 +14,8 @@ from martworks.tables import read_table
 
 #: Documents rounded together in one step of the reduction tree.
 FAN_IN = 64
+#: Documents of each size class (powers of two) that a source keeps back to even out its last words.
+KEPT_BACK = 4
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat: int = 3) -> DataFrame:
@@ -80,6 +82,21 @@ def _round_groups(items: DataFrame, seed: int) -> DataFrame:
     return listed.select("_stratum", "_group", folded.alias("state")).select("_stratum", "_group", "state.*")
 
 
+def _settle_last(items: DataFrame) -> DataFrame:
+    """Round the last documents of each source, long ones first; each hands the words gained or lost to the next."""
+    start = F.struct(F.array().cast("array<struct<key:bigint,extra:int>>").alias("done"), F.lit(0.0).alias("owed"))
+
+    def settle(state: Column, item: Column) -> Column:
+        wanted = state["owed"] + item["share"] * item["size"]
+        extra = (2 * wanted >= item["size"]).cast("int")
+        return F.struct(F.concat(state["done"], F.array(F.struct(item["key"].alias("key"), extra.alias("extra")))).alias("done"),
+                        (wanted - extra * item["size"]).alias("owed"))
+
+    listed = items.groupBy("_stratum").agg(
+        F.sort_array(F.collect_list(F.struct("size", "key", "share")), asc=False).alias("items"))
+    return listed.select(F.explode(F.aggregate("items", start, settle)["done"]).alias("d")).select("d.*")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat: int = 3,
                 seed: int = 0) -> DataFrame:
     """Add to every row how often the mix takes it (``copies``, 0 to ``max_repeat``).
@@ -89,8 +106,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     target / source_size. Its whole part is certain. The fractions are settled by pivotal
     dependent rounding: documents are paired and one gives words to the other until its
     own fraction is 0 or 1. The survivors of each group of about 64 go on to the next
-    level of a reduction tree. The last one is rounded to the nearer side, so a source's
-    words meet its target to within half a document.
+    level of a reduction tree. The last survivor is often a long document. A few documents
+    of every size are therefore kept back, and settled after it from the longest to the
+    shortest, each to the side that brings the source nearer to its target. What is missing
+    in the end is about half a short document, where a source has short ones.
 
     Rows with equal doc_id, source and text get the same number of copies. Documents
     without words (null, empty or blank) get the whole part only, and none if their
@@ -111,13 +130,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     items = planned.filter("words > 0 and _rate > _whole").select(
         "_stratum", F.pmod(F.xxhash64(F.lit(seed), "key"), groups).alias("_group"), "key",
         (F.col("words") * F.col("rows")).cast("double").alias("size"), (F.col("_rate") - F.col("_whole")).alias("share"))
+    draw = F.xxhash64(F.lit(seed), F.lit("kept back"), "key")
+    kept_back = materialize(
+        items.groupBy("_stratum", F.floor(F.log2("size")).alias("_class"), F.pmod(draw, F.lit(KEPT_BACK)).alias("_draw"))
+        .agg(F.min(F.struct(draw.alias("draw"), "key", "size", "share")).alias("item"))
+        .select("_stratum", "item.key", "item.size", "item.share"))
+    items = items.join(kept_back, ["_stratum", "key"], "left_anti")
     level = materialize(_round_groups(items, seed))
     settled = level.select(F.explode("done").alias("d")).select("d.*")
     largest = sources.agg(F.max("_keys")).first()[0] or 1
     for _ in range(math.ceil(math.log(max(1, math.ceil(largest / FAN_IN)), FAN_IN) + 1e-9)):
         level = _round_groups(level.select("_stratum", F.floor(F.col("_group") / FAN_IN).alias("_group"), "rest.*"), seed)
         settled = settled.unionByName(level.select(F.explode("done").alias("d")).select("d.*"))
-    last = level.select("rest.key", (F.col("rest.share") >= 0.5).cast("int").alias("extra"))
+    last = _settle_last(level.select("_stratum", "rest.key", "rest.size", "rest.share").unionByName(kept_back))
     plan = (planned.join(settled.unionByName(last), "key", "left")
             .select(F.col("key").alias("_key"), F.col("words").alias("size"), "source_size", "target",
                     (F.col("_whole") + F.coalesce("extra", F.lit(0))).alias("copies")))

@@ -61,6 +61,16 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(empty(spark)).count() == 0
 
 
+def test_one_book_does_not_decide_a_source(spark):
+    rng = random.Random(3)
+    sizes = [20_000, 9_000] + [int(rng.lognormvariate(4, 1)) + 1 for _ in range(600)]
+    docs = spark.createDataFrame([(i, " ".join(["w"] * n), "ab"[i % 2]) for i, n in enumerate(sizes)],
+                                 "doc_id long, text string, source string")
+    for seed in range(3):
+        for _, part in mixing.mix_sources(docs, seed=seed).toPandas().groupby("source"):
+            assert abs((part["copies"] * part["size"]).sum() - part["target"].iloc[0]) <= part["size"].median()
+
+
 def test_targets_stop_at_the_limit(spark):
     sizes = spark.createDataFrame([("=a", 10), ("=b", 100), ("", 890)], "_stratum string, source_size long")
     got = {r["_stratum"]: r["target"] for r in mixing.source_targets(sizes).collect()}
