@@ -16,6 +16,8 @@ from martworks.tables import read_table
 FAN_IN = 64
 #: Documents of each size class (powers of two) that a source keeps back to even out its last words.
 KEPT_BACK = 4
+#: A document with more than this share of its source's words is settled before all others.
+LONG_SHARE = 1 / 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat: int = 3) -> DataFrame:
@@ -82,8 +84,12 @@ def _round_groups(items: DataFrame, seed: int) -> DataFrame:
     return listed.select("_stratum", "_group", folded.alias("state")).select("_stratum", "_group", "state.*")
 
 
-def _settle_last(items: DataFrame) -> DataFrame:
-    """Round the last documents of each source, long ones first; each hands the words gained or lost to the next."""
+def _settle_in_turn(items: DataFrame) -> DataFrame:
+    """Round a source's documents to the nearer side, the longest first.
+
+    Each hands the words gained or lost to the next. Returns ``done`` and the words still
+    ``owed``, one row per source.
+    """
     start = F.struct(F.array().cast("array<struct<key:bigint,extra:int>>").alias("done"), F.lit(0.0).alias("owed"))
 
     def settle(state: Column, item: Column) -> Column:
@@ -94,7 +100,7 @@ def _settle_last(items: DataFrame) -> DataFrame:
 
     listed = items.groupBy("_stratum").agg(
         F.sort_array(F.collect_list(F.struct("size", "key", "share")), asc=False).alias("items"))
-    return listed.select(F.explode(F.aggregate("items", start, settle)["done"]).alias("d")).select("d.*")
+    return listed.select("_stratum", F.aggregate("items", start, settle).alias("state")).select("_stratum", "state.*")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat: int = 3,
@@ -102,14 +108,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     """Add to every row how often the mix takes it (``copies``, 0 to ``max_repeat``).
 
     Also adds ``size`` (words), ``source_size`` and ``target`` (words of the row's source,
-    there and wanted). A source's documents all have the same expected number of copies,
+    there and wanted). A source's documents all share the same wanted number of copies,
     target / source_size. Its whole part is certain. The fractions are settled by pivotal
     dependent rounding: documents are paired and one gives words to the other until its
     own fraction is 0 or 1. The survivors of each group of about 64 go on to the next
-    level of a reduction tree. The last survivor is often a long document. A few documents
-    of every size are therefore kept back, and settled after it from the longest to the
-    shortest, each to the side that brings the source nearer to its target. What is missing
-    in the end is about half a short document, where a source has short ones.
+    level of a reduction tree.
+
+    Chance would let one long document decide a source's words. Documents with more than
+    1/32 of them are therefore settled first, each to the side that brings the source nearer
+    to its target, and the words gained or lost are spread over the shares of all others. A
+    few documents of every size are kept back and settled last in the same way. A source
+    with many short documents so meets its target to within about one of them.
 
     Rows with equal doc_id, source and text get the same number of copies. Documents
     without words (null, empty or blank) get the whole part only, and none if their
@@ -129,7 +138,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     groups = F.ceil(F.col("_keys") / FAN_IN)
     items = planned.filter("words > 0 and _rate > _whole").select(
         "_stratum", F.pmod(F.xxhash64(F.lit(seed), "key"), groups).alias("_group"), "key",
-        (F.col("words") * F.col("rows")).cast("double").alias("size"), (F.col("_rate") - F.col("_whole")).alias("share"))
+        (F.col("words") * F.col("rows")).cast("double").alias("size"), (F.col("_rate") - F.col("_whole")).alias("share"),
+        (F.col("words") * F.col("rows") > F.col("source_size") * LONG_SHARE).alias("_long"))
+    long = materialize(_settle_in_turn(items.filter("_long")))
+    others = items.filter("not _long").drop("_long")
+    moved = (others.groupBy("_stratum").agg(F.sum("size").alias("_words")).join(long, "_stratum")
+             .select("_stratum", (F.col("owed") / F.col("_words")).alias("_moved")))
+    items = others.join(bounded_broadcast(moved), "_stratum", "left").withColumn(
+        "share", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("share") + F.coalesce("_moved", F.lit(0.0))))).drop("_moved")
     draw = F.xxhash64(F.lit(seed), F.lit("kept back"), "key")
     kept_back = materialize(
         items.groupBy("_stratum", F.floor(F.log2("size")).alias("_class"), F.pmod(draw, F.lit(KEPT_BACK)).alias("_draw"))
@@ -142,7 +158,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     for _ in range(math.ceil(math.log(max(1, math.ceil(largest / FAN_IN)), FAN_IN) + 1e-9)):
         level = _round_groups(level.select("_stratum", F.floor(F.col("_group") / FAN_IN).alias("_group"), "rest.*"), seed)
         settled = settled.unionByName(level.select(F.explode("done").alias("d")).select("d.*"))
-    last = _settle_last(level.select("_stratum", "rest.key", "rest.size", "rest.share").unionByName(kept_back))
+    last = _settle_in_turn(level.select("_stratum", "rest.key", "rest.size", "rest.share").unionByName(kept_back))
+    last = last.unionByName(long).select(F.explode("done").alias("d")).select("d.*")
     plan = (planned.join(settled.unionByName(last), "key", "left")
             .select(F.col("key").alias("_key"), F.col("words").alias("size"), "source_size", "target",
                     (F.col("_whole") + F.coalesce("extra", F.lit(0))).alias("copies")))
