@@ -12,6 +12,10 @@ from martworks.tables import read_table
 #: Positions hashed in a window of words. Four words in a row, or with one left out between
 #: them, stay whole in every passage of five or more words with at most a fifth changed.
 SEEDS = ((0, 1, 2, 3), (0, 2, 3, 4), (0, 1, 3, 4), (0, 1, 2, 4))
+#: Where a mask begins and ends each of its words. Two texts that share a seed stand side by side there.
+EDGES = [[k + after for k in mask for after in (0, 1)] for mask in SEEDS]
+#: Matches are compared from every fifth place of an item only. Each seed has such a place inside or at its ends.
+STRIDE = 5
 #: Least words of a passage; shorter items must be there as a whole.
 PASSAGE = 13
 #: Most words judged at once. A longer passage holds one of 13 to 25 words that agrees as well.
@@ -28,10 +32,30 @@ def _seed_hashes(tokens: Column, at: Column) -> Column:
 
 
 def _hashed(rows: DataFrame, tokens: str) -> DataFrame:
-    """One row per position and mask, with ``at`` and ``seed``."""
-    starts = F.sequence(F.lit(0), F.size(tokens) - len(SEEDS[0]))
-    return (rows.filter(F.size(tokens) >= len(SEEDS[0])).withColumn("at", F.explode(starts))
-            .withColumn("seed", F.explode(_seed_hashes(F.col(tokens), F.col("at")))).filter("seed is not null"))
+    """One row per position and mask, with ``at``, ``mask`` and ``seed``."""
+    # A text of fewer words has one position, without seeds. A filter on its size would split every text twice.
+    starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - len(SEEDS[0]), F.lit(0)))
+    return (rows.withColumn("at", F.explode(starts))
+            .select("*", F.posexplode(_seed_hashes(F.col(tokens), F.col("at"))).alias("mask", "seed")).filter("seed is not null"))
+
+
+def _pick(numbers: list[list[int]], row: Column, column: Column) -> Column:
+    return F.get(F.array(*[F.lit(n) for r in numbers for n in r]), row * len(numbers[0]) + column)
+
+
+def shared_places(rows: DataFrame, items: DataFrame, reach: int) -> DataFrame:
+    """Places where a document and an item share a seed: doc, doc_id, item, at, item_at and the words around (``part``).
+
+    All seeds that two texts share along the same words lead to one place in five words.
+    """
+    step = F.pmod(-F.col("at"), F.lit(STRIDE))
+    edge = _pick([[edges.index(k) for k in range(STRIDE)] for edges in EDGES], F.col("mask"), step)
+    seeds = (_hashed(items, "item_words").select("seed", "item", (F.col("at") + step).alias("item_at"), edge.alias("edge"))
+             .distinct())
+    at = F.col("at") + _pick(EDGES, F.col("mask"), F.col("edge"))
+    return (_hashed(rows, "doc_words").join(bounded_broadcast(seeds), "seed")
+            .select("doc", "doc_id", "item", at.alias("at"), "item_at", _around("doc_words", at, reach).alias("part"))
+            .groupBy("doc", "doc_id", "item", "at", "item_at").agg(F.first("part").alias("part")))
 
 
 def _around(tokens: str, at: Column, reach: int) -> Column:
@@ -68,8 +92,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, overlap: floa
     doc_id and text.
 
     Spaced-seed hashing: fixed masks over the words ignore some positions, so a mask still
-    matches when a word there was changed. From each match, item and document are compared
-    in both directions by edit distance. No passage is missed with an ``overlap`` of 0.8 or more.
+    matches when a word there was changed. From places in the matches, item and document are
+    compared in both directions by edit distance. No passage is missed with an ``overlap`` of 0.8 or more.
 
     Letters A-Z compare without case. Items and documents of fewer than four words, null
     ones among them, match nothing. The item hashes are broadcast if their measured size
@@ -78,12 +102,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, overlap: floa
     most = int((1 - overlap) * LONGEST + 1e-9)
     items = benchmark.select("item_id", words().alias("item_words")).distinct().withColumn(
         "item", F.xxhash64("item_id", "item_words"))
-    seeds = (_hashed(items, "item_words").select("seed", "item", F.col("at").alias("item_at"))
-             .dropDuplicates(["seed", "item", "item_at"]))
     rows = docs.select("doc_id", row_key("doc_id", "text").alias("doc"), words().alias("doc_words"))
-    matches = (_hashed(rows, "doc_words").join(bounded_broadcast(seeds), "seed")
-               .select("doc", "doc_id", "item", "at", "item_at", _around("doc_words", F.col("at"), LONGEST + most).alias("part"))
-               .groupBy("doc", "doc_id", "item", "at", "item_at").agg(F.first("part").alias("part")))
+    # A few matches take long to compare, so they are dealt to all tasks however small they are.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    matches = shared_places(rows, items, LONGEST + most).repartition(parts)
     least = F.least(F.size("item_words"), F.lit(PASSAGE))
 
     def joined(a: Column, b: Column) -> Column:

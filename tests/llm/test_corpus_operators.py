@@ -193,6 +193,47 @@ def test_benchmark_passages_survive_added_words_and_partial_quotes(spark):
                    ("quoted", 1): pytest.approx(14 / 17), ("short", 3): 0.8}
 
 
+def test_a_copied_passage_is_compared_from_one_place_in_five_words(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    words = F.split(F.lit(text), " ")
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(1).alias("doc"), words.alias("doc_words"))
+    items = spark.range(1).select(F.col("id").alias("item"), words.alias("item_words"))
+    places = decontamination.shared_places(docs, items, 30).select("at", "item_at").collect()
+    assert sorted(map(tuple, places)) == [(i, i) for i in range(0, 41, 5)]
+
+
+def _most_alike(item: list[str], doc: list[str]) -> tuple | None:
+    """Longest passage of the item and its similarity, by comparing every passage with every part of the document."""
+    best = None
+    for first in range(len(item)):
+        cost = [0] * (len(doc) + 1)
+        for n, word in enumerate(item[first:first + 25], 1):
+            new = [n]
+            for j, other in enumerate(doc):
+                new.append(min(cost[j] + (word != other), cost[j + 1] + 1, new[j] + 1))
+            cost = new
+            if n >= min(len(item), 13) and (n - min(cost)) / n >= 0.8:
+                best = max(best or (0, 0), (n, (n - min(cost)) / n))
+    return best
+
+
+def test_benchmark_passages_equal_those_of_a_full_comparison(spark):
+    rng = random.Random(3)
+    items = [[f"{k}-{rng.randrange(60)}" for _ in range(size)] for k, size in enumerate((5, 9, 13, 15, 20, 34))]
+    docs = []
+    for i in range(90):
+        part = list(items[i % len(items)])
+        for _ in range(rng.randrange(len(part) // 4 + 2)):
+            at = rng.randrange(len(part))
+            part[at:at + 1] = rng.choice([[], ["new"], [part[at], "new"]])
+        docs.append(["x"] * rng.randrange(4) + part + ["y"] * rng.randrange(4))
+    got = decontamination.find_benchmark_passages(
+        spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")).collect()
+    want = {(i, k): best[1] for i, d in enumerate(docs) for k, t in enumerate(items) if (best := _most_alike(t, d))}
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in got} == pytest.approx(want) and len(want) > 40
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(5)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
