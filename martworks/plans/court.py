@@ -18,12 +18,13 @@ import string
 from typing import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martworks.functions import blank_to_null, case_number_from_path, parse_local_date, period_from_path, trim_unicode
 from martworks.operators.documents import (
-    contains_marker, first_link, has_element, labelled_rows, parse_html, selector_links,
+    contains_marker, first_link, has_element, labelled_rows, parse_html, release, selector_links,
 )
 from martworks.operators.incremental import merge_since
 from martworks.operators.quality import declared_checks, union_reports
@@ -133,23 +134,32 @@ def pending_listing_pages(listing: DataFrame, base: str = DEFAULT_LISTING_BASE,
 _PAIRS = "array<struct<label:string,value:string>>"
 
 
-def _case_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        titled, pairs, links = [], [], []
-        for html in pdf["html"]:
-            root = parse_html(html)
-            t = has_element(root, "span", "title_pihak")
-            titled.append(t)
-            pairs.append([{"label": a, "value": b} for a, b in labelled_rows(root)] if t else [])
-            links.append(first_link(root, "pdf", "download_file") if t else None)
-        yield pd.DataFrame({"url": pdf["url"], "fetched_at": pdf["fetched_at"], "titled": titled,
-                            "pairs": pairs, "pdf_link": links})
+#: Pages parsed before their rows are handed on, so that a task's memory does not grow with the input.
+PAGES_AT_ONCE = 64
+
+
+def _case_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs_type = pa.list_(pa.struct([("label", pa.string()), ("value", pa.string())]))
+    for whole in batches:
+        for start in range(0, whole.num_rows, PAGES_AT_ONCE):
+            batch = whole.slice(start, PAGES_AT_ONCE)
+            titled, pairs, links = [], [], []
+            for html in batch.column("html"):
+                root = parse_html(html.as_py())
+                t = has_element(root, "span", "title_pihak")
+                titled.append(t)
+                pairs.append([{"label": a, "value": b} for a, b in labelled_rows(root)] if t else [])
+                links.append(first_link(root, "pdf", "download_file") if t else None)
+                release(root)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("url"), batch.column("fetched_at"), pa.array(titled, pa.bool_()), pa.array(pairs, pairs_type),
+                 pa.array(links, pa.string())], ["url", "fetched_at", "titled", "pairs", "pdf_link"])
 
 
 def parse_case_pages(case_pages: DataFrame) -> DataFrame:
     """Parse every page once: ``titled``, its label/value pairs and its first PDF link."""
     ship_package(case_pages.sparkSession)
-    return spread(case_pages.select("url", "fetched_at", "html")).mapInPandas(
+    return spread(case_pages.select("url", "fetched_at", "html")).mapInArrow(
         _case_rows, f"url string, fetched_at timestamp_ntz, titled boolean, pairs {_PAIRS}, pdf_link string")
 
 

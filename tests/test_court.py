@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from martworks.plans import court
@@ -226,3 +228,19 @@ def test_stored_cases_are_one_per_number(spark, sf001):
     stored = court.run_court_case_load(spark, sf001)
     numbers = court.run_prep_case_details(spark, sf001).select("nomor_putusan").distinct()
     assert stored.count() == numbers.count() == stored.join(numbers, "nomor_putusan", "left_semi").count()
+
+
+def test_parsing_many_pages_takes_no_more_memory_than_a_few():
+    page = "<span id='title_pihak'>x</span><table>" + "<tr><td class='text-right'>Amar</td><td>text</td></tr>" * 20 + "</table>"
+
+    def peak(n: int) -> int:
+        pages = pa.RecordBatch.from_pydict({"url": ["u"] * n, "fetched_at": [dt.datetime(2026, 1, 1)] * n, "html": [page] * n})
+        tracemalloc.start()
+        rows = sum(out.num_rows for out in court._case_rows(iter([pages])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == n
+        return most
+
+    peak(10)
+    assert peak(1000) < 1.5 * peak(100)
