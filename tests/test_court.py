@@ -7,6 +7,7 @@ import tracemalloc
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from martworks.plans import court
 from martworks.sources.parts import read_parts
@@ -244,3 +245,15 @@ def test_parsing_many_pages_takes_no_more_memory_than_a_few():
 
     peak(10)
     assert peak(1000) < 1.5 * peak(100)
+
+
+def test_rejects_of_many_pages_keep_their_page_and_reason(spark):
+    titled = "<span id='title_pihak'>x</span>"
+    html = ["<p>gone</p>", titled, titled + "<a href='/download_file/pdf/1'>PDF</a>"]
+    pages = spark.range(0, 150, 1, 1).select(
+        F.col("id").cast("string").alias("url"), F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz").alias("fetched_at"),
+        F.get(F.array(*map(F.lit, html)), F.col("id") % 3).alias("html"))
+    rulings = spark.createDataFrame([], "path string, page int, text string")
+    got = sorted((int(r["item"]), r["reason"]) for r in court.court_rejects(court.parse_case_pages(pages), rulings).collect())
+    reasons = [["no_record"], ["missing_required", "no_pdf"], ["missing_required"]]
+    assert got == [(i, reason) for i in range(150) for reason in reasons[i % 3]]
