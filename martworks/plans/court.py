@@ -663,7 +663,7 @@ def court_flow(spark: SparkSession, case_pages: DataFrame, rulings: DataFrame, w
 
     cur, nxt = next_version(paths["prep_pdf_details"])
     pdf = prep_pdf_details(ruling_text(rulings), stamp)
-    target = spark.read.schema(pdf.schema).parquet(cur) if cur else None
+    target = spark.read.schema(pdf.schema).parquet(cur).select(*pdf.columns) if cur else None
     store_model(merge_pdf_details(target, pdf), "prep_pdf_details", nxt)
 
     merge_parts(spark, court_rejects(parsed, rulings).withColumn("recorded_at", F.current_timestamp()),
