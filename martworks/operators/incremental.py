@@ -58,15 +58,16 @@ def append_after(target: DataFrame | None, source: DataFrame, column: str) -> Da
 
 
 def latest_per_key_across_batches(batches: DataFrame, keys: Sequence[str], batch_col: str,
-                                  time_col: str = "updated_at") -> DataFrame:
+                                  time_col: str = "updated_at", keep: Sequence[str] | None = None) -> DataFrame:
     """Result of merging every batch in ascending ``batch_col`` order, in one pass.
 
     Applying batches one after another, each deduplicated to its newest
     ``time_col`` per key and upserted, leaves per key the row of its last batch
     with the greatest ``time_col`` there. That is a single grouped selection, so a
     backfill over many batches costs one shuffle instead of one merge per batch.
+    ``keep`` names the columns to return besides the keys, by default all.
     """
-    return first_per_key(batches, keys, [(batch_col, "desc"), (time_col, "desc")])
+    return first_per_key(batches, keys, [(batch_col, "desc"), (time_col, "desc")], keep)
 
 
 def stamp(df: DataFrame, **values) -> DataFrame:

@@ -45,9 +45,13 @@ def sort_key_of(df: DataFrame, name: str, direction: str, schema: T.StructType |
     return F.struct(c.isNull().alias("n"), key.alias("k"))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]],
+                  keep: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per ``keys``: the first in ``order`` (a list of ``(column, 'asc'|'desc')``).
 
+    ``keep`` names the columns to return besides the keys, by default all. Only they and
+    the order are shuffled; Catalyst cannot leave out columns of the picked row by itself.
+
     Rows equal in every order column are expected to be identical (as for
     copies of a change row); among such ties the pick is arbitrary. Pass every
     deciding column in ``order`` when ties can differ.
@@ -55,9 +59,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str,
     keys = list(keys)
     schema = df.schema
     sort_struct = F.struct(*[sort_key_of(df, c, d, schema).alias(f"o{i}") for i, (c, d) in enumerate(order)])
-    payload = F.struct(*[F.col(c) for c in schema.names if c not in keys])
+    names = [c for c in schema.names if keep is None or c in keys or c in keep]
+    if keep is not None and set(names) == set(keys):
+        return df.select(*names).distinct()
+    payload = F.struct(*[F.col(c) for c in names if c not in keys])
     picked = df.groupBy(*keys).agg(F.min_by(payload, sort_struct).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*schema.names)
+    return picked.select(*keys, "_row.*").select(*names)
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

@@ -84,13 +84,11 @@ def prep_products(products: DataFrame) -> DataFrame:
 def current_rows(batches: DataFrame, key: str, keep: list[str] | None = None) -> DataFrame:
     """The current row per key of a change extract: greatest run_date, then greatest updated_at.
 
-    ``keep`` narrows the carried columns before the shuffle. The current-row
-    selection is an aggregate, which Catalyst cannot prune through, so callers
-    that need a few columns pass them here.
+    ``keep`` names the columns to return besides the key, by default all. The current-row
+    selection is an aggregate, which Catalyst cannot prune through, so callers that need a
+    few columns pass them here.
     """
-    if keep is not None:
-        batches = batches.select(*dict.fromkeys([key, "run_date", "updated_at", *keep]))
-    return latest_per_key_across_batches(batches, [key], "run_date", "updated_at")
+    return latest_per_key_across_batches(batches, [key], "run_date", "updated_at", keep)
 
 
 # Raw names of renamed model columns.

@@ -64,6 +64,18 @@ def test_first_per_key_mixed_order(spark):
     assert got == [("a", 1, "b"), ("b", 3, "y"), ("c", None, None)]
 
 
+def test_current_rows_carry_only_the_columns_asked_for(spark):
+    rows = [*_batches(3), (None, dt.date(2025, 1, 1), T0, "no key"), (None, None, T0, "no key, no day"),
+            ("no times", None, None, None), ("no times", None, T0, "newer than none")]
+    df = spark.createDataFrame(sorted({r[:3]: r for r in rows}.values(), key=str),
+                               "k string, run_date date, updated_at timestamp_ntz, v string")
+    whole = commerce.current_rows(df, "k")
+    for keep in ([], ["v"], ["updated_at", "v"]):
+        got = commerce.current_rows(df, "k", keep)
+        assert got.columns == ["k", *keep]
+        assert sorted(map(str, got.collect())) == sorted(map(str, whole.select("k", *keep).collect()))
+
+
 def test_upsert_is_idempotent_and_keeps_keys_unique(spark):
     rows = _batches(7)
     df = spark.createDataFrame(rows, "k string, run_date date, updated_at timestamp_ntz, v string")
