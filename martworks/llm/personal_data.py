Leave texts out of the last shuffle of the personal data search

Symptom: op10_personal_data shuffles 799 MB over 0.51 GB of documents.
Evidence: Its last join sent every text through the shuffle, about 570 MB, to mark telling words that only 6419 of 256410 documents hold.
Fix: Telling words are looked up where the texts are read, and only texts that hold one are shuffled, each once. The last join moves ids and places; texts go along only if the caller selects them. Words of a text are found once in this step.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 724 -> 712 s, shuffle 0.89 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 78 -> 78 MB; at 6 GB of input CPU 4462 -> 3661 s, shuffle 8.42 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 24.16 -> 24.15 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 0.6 GB of input CPU 416 -> 366 s, shuffle 0.29 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -84,11 +84,23 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(NAME), F.lit(0))), F.lower))
 
 
-def _term_spans(text: Column, terms: Column, entities: Column) -> Column:
-    """Every place of one of the ``terms`` that is in no entity."""
-    places = match_spans(text, NAME, "term", lambda v: F.array_contains(terms, F.lower(v)))
-    free = F.filter(places, lambda t: ~F.exists(entities, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-    return F.transform(free, lambda t: t.withField("value", F.lower(t["value"])))
+def _telling_places(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """The places of ``telling`` words by ``key``, for each document (key, text) that has any."""
+    lookup = bounded_broadcast(telling)
+    # explode() would add a filter on the size of the list, for which Spark finds all words twice.
+    words = (docs.withColumn("words", _terms(F.col("text")))
+             .select("key", "text", F.explode_outer("words").alias("term")).join(lookup, "term"))
+    if lookup is telling:
+        held = (docs.join(words.groupBy("key").agg(F.collect_set("term").alias("terms")), "key")
+                .dropDuplicates(["key"]))
+    else:
+        # Words are looked up where texts are read, so only texts with a telling word are shuffled.
+        # Each text is kept once, not with every word; before collect_set Spark would leave this step out.
+        held = (words.groupingSets([["key", "text"], ["key", "term"]], "key", "text", "term").agg(F.count("*"))
+                .groupBy("key").agg(F.max("text").alias("text"), F.collect_list("term").alias("terms")))
+    places = match_spans(F.col("text"), NAME, "term", lambda v: F.array_contains("terms", F.lower(v)))
+    return materialize(held.select("key", F.transform(
+        places, lambda t: t.withField("value", F.lower(t["value"]))).alias("places")))
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = 0.9, min_contexts: int = 3, reach: int = 40) -> DataFrame:
@@ -144,13 +156,12 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.9, min_contexts: i
         .agg(F.count_distinct("key").alias("together"), F.count_distinct("context").alias("contexts"))
         .filter((F.col("contexts") >= min_contexts) & (F.col("term_docs") <= F.col("together") * F.col("spare")))
         .select("term").distinct())
-    terms = (docs.select(key.alias("key"), F.explode(_terms(text)).alias("term")).join(bounded_broadcast(telling), "term")
-             .groupBy("key").agg(F.collect_set("term").alias("terms")))
+    places = _telling_places(docs.select(key.alias("key"), text.alias("text")), telling)
     none = F.array().cast(SPAN)
     marked = (docs.select("doc_id", "text", key.alias("key")).join(found.select("key", "entities"), "key", "left")
-              .join(terms, "key", "left").withColumn("entities", F.coalesce("entities", none)))
-    return marked.select("doc_id", "text", F.when(F.col("terms").isNull(), F.col("entities")).otherwise(
-        F.concat("entities", _term_spans(F.col("text"), F.col("terms"), F.col("entities")))).alias("spans"))
+              .join(places, "key", "left").withColumn("entities", F.coalesce("entities", none)))
+    free = F.filter("places", lambda t: ~F.exists("entities", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
+    return marked.select("doc_id", "text", F.concat("entities", F.coalesce(free, none)).alias("spans"))
 
 
 def sanitise(docs: DataFrame, **settings: float) -> DataFrame:

@@ -304,6 +304,22 @@ def test_words_that_reveal_an_address_are_found_far_from_it(spark):
     assert found[60] == [(5, "qponmlk")] and not any(found[i] for i in range(3, 60))
 
 
+def test_telling_words_are_found_without_shuffling_all_texts(spark, monkeypatch, capsys):
+    # Made-up people and addresses.
+    rows = [(i, f"{['today', 'later', 'maybe'][i % 3]} Zyxwvut writes from z.y@mail.example now") for i in range(12)]
+    rows += [(i, f"today someone writes later maybe now {i}") for i in range(12, 60)]
+    rows += [(60, "Dear Zyxwvut")] * 2 + [(None, "ZYXWVUT, zyxwvut z.y@mail.example"), (61, None), (None, None), (62, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = personal_data.find_personal_data(docs)
+    got = sorted(map(str, found.collect()))
+    assert len(got) == len(rows) and sum("zyxwvut'" in r for r in got) == 15
+    found.select("doc_id", "spans").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning", capsys.readouterr().out)
+    assert shuffled and not any("text" in columns for columns in shuffled)
+    monkeypatch.setattr(personal_data, "bounded_broadcast", lambda table: table)
+    assert sorted(map(str, personal_data.find_personal_data(docs).collect())) == got
+
+
 def test_article_text():
     html = ("<html><head><title>t</title></head><body><nav><a href='/'>home</a></nav><div class='sidebar'>side, text, here</div>"
             "<article><h1>Head&nbsp;line</h1><p>One,  two &amp; three<br>four<p>Second, longer paragraph, with commas."
